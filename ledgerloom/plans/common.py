@@ -22,3 +22,17 @@ def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_store(spark: SparkSession, data_dir: str) -> Store:
     """The store a job over ``data_dir`` writes to, under the session's warehouse."""
     return session_store(spark, os.path.basename(data_dir.rstrip("/")) or "default")
+
+
+def statement(name: str) -> str:
+    """The SQL text stating what the query ``name`` returns, kept beside the plans."""
+    from importlib import resources
+
+    return resources.files("ledgerloom.plans").joinpath("sql", f"{name}.sql").read_text()
+
+
+def statement_names() -> list[str]:
+    from importlib import resources
+
+    folder = resources.files("ledgerloom.plans").joinpath("sql")
+    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
