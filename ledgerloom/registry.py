@@ -7,6 +7,7 @@ keys from large estates never overflow.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import types as T
@@ -25,8 +26,19 @@ class TableSpec:
         return [f.name for f in self.schema.fields]
 
 
-def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+_SIMPLE_TYPES = {"bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(),
+                 "timestamp": T.TimestampType()}
+
+
+def _type(name: str) -> T.DataType:
+    m = re.fullmatch(r"decimal\((\d+),\s*(\d+)\)", name)
+    return T.DecimalType(int(m.group(1)), int(m.group(2))) if m else _SIMPLE_TYPES[name]
+
+
+def _schema(columns: str) -> T.StructType:
+    """A schema from ``name type, name type, ...`` using the registry's column types."""
+    pairs = re.findall(r"(\w+) (\w+(?:\(\d+,\s*\d+\))?)", columns)
+    return T.StructType([T.StructField(n, _type(t), True) for n, t in pairs])
 
 
 # Declared column order and types of the ten bank tables, as the exports carry them.

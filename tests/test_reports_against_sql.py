@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerloom.plans import approx, quality, reports, silver
+from ledgerloom.plans import activity, quality, reports, silver
 from ledgerloom.plans.common import statement, statement_names
 from tests.compare import assert_same, duck, duck_rows, spark_rows
 from tests.conftest import data_root
@@ -36,6 +36,10 @@ JOBS = {
     "orphan_accounts": quality.orphan_accounts,
     "transactions_exact_dedup": quality.transactions_exact_dedup,
     "transaction_id_conflicts": quality.transaction_id_conflicts,
+    "account_sessions": activity.account_sessions,
+    "transaction_velocity_alerts": activity.transaction_velocity_alerts,
+    "rolling_30_day_spend": activity.rolling_30_day_spend,
+    "running_balance_breaks": activity.running_balance_breaks,
 }
 SQL_JOBS = sorted(set(JOBS) & set(statement_names()))
 
