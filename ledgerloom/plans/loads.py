@@ -326,16 +326,19 @@ def merged_table_sections(spark: SparkSession, data_dir: str, table: str = "tran
 
 
 def load_dynamic_feed(spark: SparkSession, lines: DataFrame, store: Store,
-                      block_lines: int = DEFAULT_BLOCK_LINES, load_id: str | None = None) -> dict[str, int]:
+                      block_lines: int = DEFAULT_BLOCK_LINES, load_id: str | None = None,
+                      detect_types: bool = True) -> dict[str, int]:
     """Bind every section by its own column line, detect types and append each table.
 
     Returns rows appended per table.  With ``load_id`` each table's rows land
-    in their own load folder, so a stopped load leaves nothing behind.
+    in their own load folder, so a stopped load leaves nothing behind.  With
+    ``detect_types=False`` every column is appended as the bound text, which
+    suits loads that see one file at a time and cannot know later values.
     """
     records = dynamic_records(lines, block_lines)
     staged_path = _stage(records.select("table_name", "feed_file", "line_no", "record"), store, "table_name")
     staged = spark.read.parquet(staged_path)
-    types = {(r["table_name"], r["column_name"]): r["detected_type"]
+    types = {(r["table_name"], r["column_name"]): r["detected_type"] if detect_types else "string"
              for r in infer_column_types(staged).collect()}
     columns = table_columns(lines, block_lines=block_lines)
     appended: dict[str, int] = {}

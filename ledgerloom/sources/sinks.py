@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 @dataclass(frozen=True)
@@ -86,13 +87,27 @@ def align_to_table(df: DataFrame, target_schema) -> DataFrame:
     not have is an error, so a drifting feed cannot silently lose data.
     """
     have = {c.lower(): c for c in df.columns}
+    source_types = {c.lower(): t for c, t in df.dtypes}
     extra = sorted(set(have) - {f.name.lower() for f in target_schema.fields})
     if extra:
         raise ValueError(f"columns not in the target table: {extra}")
-    return df.select(*[
-        (F.col(have[f.name.lower()]) if f.name.lower() in have else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in target_schema.fields
-    ])
+
+    def fit(f):
+        key = f.name.lower()
+        if key not in have:
+            return F.lit(None).cast(f.dataType)
+        c = F.col(have[key])
+        if source_types[key] == "string" and not isinstance(f.dataType, T.StringType):
+            # Blank text from a column detected as text is a missing value in a typed column.
+            c = F.when(F.trim(c) != "", c)
+        return c.cast(f.dataType)
+
+    return df.select(*[fit(f).alias(f.name) for f in target_schema.fields])
+
+
+def load_exists(spark: SparkSession, store: Store, table: str, load: str) -> bool:
+    fs, p = _fs(spark, f"{store.path(table)}/load={load}")
+    return bool(fs.exists(p))
 
 
 def sink_append(df: DataFrame, store: Store, table: str, partition: str | None = None) -> int:
@@ -100,10 +115,13 @@ def sink_append(df: DataFrame, store: Store, table: str, partition: str | None =
 
     The first append fixes the table's schema.  With ``partition`` the rows
     land in their own ``load=<partition>`` folder, moved into place by one
-    rename, so a load stopped part way leaves nothing in the table and a load
-    can be recognised later.  Returns the number of rows appended.
+    rename, so a load stopped part way leaves nothing in the table; a load
+    already present is not written again (the call returns -1), which makes
+    replays of the same load harmless.  Returns the number of rows appended.
     """
     spark = df.sparkSession
+    if partition is not None and load_exists(spark, store, table, partition):
+        return -1
     exists = table_exists(spark, store, table)
     out = df
     if exists:
@@ -112,22 +130,19 @@ def sink_append(df: DataFrame, store: Store, table: str, partition: str | None =
         out = align_to_table(df, schema)
     obs = Observation(f"rows_{table}_{uuid.uuid4().hex[:8]}")
     observed = out.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if partition is None:
-        if exists:
-            observed.write.format(store.fmt).mode("append").save(store.path(table))
-        else:
-            staged = store.staging(table)
-            observed.write.format(store.fmt).save(staged)
-            _move_into_place(spark, store, table, staged)
-        return int(obs.get["rows"])
     staged = store.staging(table)
+    if partition is None and exists:
+        observed.write.format(store.fmt).mode("append").save(store.path(table))
+        return int(obs.get["rows"])
     observed.write.format(store.fmt).save(staged)
     rows = int(obs.get["rows"])
+    jvm = spark.sparkContext._jvm
+    if partition is None:
+        _move_into_place(spark, store, table, staged)
+        return rows
     fs, target = _fs(spark, f"{store.path(table)}/load={partition}")
-    if fs.exists(target):
-        raise FileExistsError(f"load {partition} is already in {table}")
     fs.mkdirs(target.getParent())
-    if not fs.rename(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staged), target):
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staged), target):
         raise OSError(f"could not move staged data into {table}")
     return rows
 
