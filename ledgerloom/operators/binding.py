@@ -42,6 +42,20 @@ def bind_by_header(fields: Column, names: Column) -> Column:
     return F.map_from_entries(last_of_name)
 
 
-def bind_line(line: Column, names: Column) -> Column:
-    """Split a line on every pipe (no quoting) and bind it by ``names``."""
-    return bind_by_header(split_fields(line), names)
+def bind_line(line: Column, names: Column, repeated_names: Column | None = None) -> Column:
+    """Split a line on every pipe (no quoting) and bind it by ``names``.
+
+    ``repeated_names`` (a per-section flag) selects the slower last-wins
+    binding only for sections whose column line repeats a name; the others
+    pair positions directly.
+    """
+    fields = split_fields(line)
+    if repeated_names is None:
+        return bind_by_header(fields, names)
+    n = F.least(F.size(fields), F.size(names))
+    direct = F.map_from_arrays(F.slice(names, 1, n), F.slice(fields, 1, n))
+    return F.when(repeated_names, bind_by_header(fields, names)).otherwise(direct)
+
+
+def has_repeated_names(names: Column) -> Column:
+    return F.size(F.array_distinct(names)) < F.size(names)

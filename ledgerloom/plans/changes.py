@@ -57,22 +57,34 @@ def _export_dates(snapshots: DataFrame) -> DataFrame:
 
 
 def day_diff(snapshots: DataFrame, columns: list[str], key: str) -> DataFrame:
-    """Classify every key of each export date against the previous export date."""
+    """Classify every key of each export date against the previous export date.
+
+    Each snapshot row is read once and sent twice: as the current row of its
+    own date and as the previous row of the next export date; one grouping by
+    (date, key) then pairs them, so no full outer join reads the snapshots
+    twice.
+    """
     others = [c for c in columns if c != key]
-    dates = F.broadcast(_export_dates(snapshots))
-    cur = snapshots.join(dates.where(F.col("prev_date").isNotNull()), "feed_date").select(
-        "feed_date", key, *[F.col(c).alias(f"c_{c}") for c in others], F.lit(True).alias("_cur"))
-    prev = snapshots.select(F.col("feed_date").alias("prev_date"), key,
-                            *[F.col(c).alias(f"p_{c}") for c in others]) \
-        .join(dates, "prev_date").select("feed_date", key, *[f"p_{c}" for c in others], F.lit(True).alias("_prev"))
-    j = cur.join(prev, ["feed_date", key], "full")
-    differs = [(c, ~F.col(f"c_{c}").eqNullSafe(F.col(f"p_{c}"))) for c in others]
+    dates = _export_dates(snapshots)
+    following = F.broadcast(dates.where(F.col("prev_date").isNotNull()).select(
+        F.col("prev_date").alias("_d"), F.col("feed_date").alias("_next")))
+    vals = F.struct(*[F.col(c) for c in others])
+    tagged = snapshots.join(following, snapshots["feed_date"] == following["_d"], "left").select(
+        key, F.explode(F.array(
+            F.struct(F.col("feed_date").alias("d"), F.lit(True).alias("cur"), vals.alias("v")),
+            F.struct(F.col("_next").alias("d"), F.lit(False).alias("cur"), vals.alias("v")),
+        )).alias("e")).where(F.col("e.d").isNotNull())
+    later = F.broadcast(dates.where(F.col("prev_date").isNotNull()).select(F.col("feed_date").alias("_day")))
+    paired = tagged.join(later, F.col("e.d") == F.col("_day")).groupBy(F.col("e.d").alias("feed_date"), key).agg(
+        F.max(F.when(F.col("e.cur"), F.col("e.v"))).alias("_c"),
+        F.max(F.when(~F.col("e.cur"), F.col("e.v"))).alias("_p"))
+    differs = [(c, ~F.col(f"_c.{c}").eqNullSafe(F.col(f"_p.{c}"))) for c in others]
     names = F.filter(F.array(*[F.when(d, F.lit(c)) for c, d in differs]), lambda x: x.isNotNull())
-    both = F.col("_cur").isNotNull() & F.col("_prev").isNotNull()
-    change = (F.when(F.col("_prev").isNull(), "new").when(F.col("_cur").isNull(), "absent")
+    cur, prev = F.col("_c").isNotNull(), F.col("_p").isNotNull()
+    change = (F.when(~prev, "new").when(~cur, "absent")
               .when(F.size(names) > 0, "changed").otherwise("unchanged"))
-    return j.select("feed_date", key, change.alias("change"),
-                    F.when(both, names).otherwise(F.array().cast("array<string>")).alias("changed_columns"))
+    return paired.select("feed_date", key, change.alias("change"),
+                         F.when(cur & prev, names).otherwise(F.array().cast("array<string>")).alias("changed_columns"))
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:

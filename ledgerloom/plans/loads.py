@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ledgerloom.functions.casts import cast_fails, conform_to_schema
 from ledgerloom.functions.text import split_fields
-from ledgerloom.operators.binding import CSV_OPTIONS, bind_line, split_delimited_rows
+from ledgerloom.operators.binding import CSV_OPTIONS, bind_line, has_repeated_names, split_delimited_rows
 from ledgerloom.operators.sections import (
     DEFAULT_BLOCK_LINES,
     feed_sections,
@@ -41,22 +41,30 @@ def typed_sections(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES,
     return keep_last_section(feed_sections(lines, "typed", block_lines, broadcast_limit))
 
 
-def typed_kept_rows(lines: DataFrame, registry: dict[str, TableSpec] | None = None,
-                    block_lines: int = DEFAULT_BLOCK_LINES,
-                    broadcast_limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Data lines the typed load keeps: registered sections, last one per table per file.
-
-    Columns: ``feed_file, line_no, section, target_table, line``.
-    """
+def typed_kept_sections(lines: DataFrame, registry: dict[str, TableSpec] | None = None,
+                        block_lines: int = DEFAULT_BLOCK_LINES,
+                        broadcast_limit: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, int]:
+    """Registered sections the typed load keeps (the last per table per file), persisted, and their count."""
     registry = registry or bank_registry()
     sections = typed_sections(lines, block_lines, broadcast_limit)
     kept = filter_known_tables(sections, list(registry)).where("kept")
     targets = F.create_map(*[x for s in registry.values() for x in (F.lit(s.section), F.lit(s.target))])
-    kept, n = materialize_small(kept.select(
-        "feed_file", "hdr_line", "table_name", "column_line", "data_end",
+    return materialize_small(kept.select(
+        "feed_file", "hdr_line", "table_name", "column_line", "data_end", "data_lines",
         targets[F.col("table_name")].alias("target_table"),
     ))
-    rows = section_data_lines(lines, kept, "typed", block_lines, broadcast_limit, n)
+
+
+def typed_kept_rows(lines: DataFrame, registry: dict[str, TableSpec] | None = None,
+                    block_lines: int = DEFAULT_BLOCK_LINES,
+                    broadcast_limit: int = DEFAULT_BROADCAST_ROWS,
+                    kept: tuple[DataFrame, int] | None = None) -> DataFrame:
+    """Data lines the typed load keeps: registered sections, last one per table per file.
+
+    Columns: ``feed_file, line_no, section, target_table, line``.
+    """
+    sections, n = kept or typed_kept_sections(lines, registry, block_lines, broadcast_limit)
+    rows = section_data_lines(lines, sections.drop("data_lines"), "typed", block_lines, broadcast_limit, n)
     return rows.select("feed_file", "line_no", F.col("table_name").alias("section"), "target_table", "line")
 
 
@@ -86,10 +94,11 @@ def load_typed_feed(spark: SparkSession, lines: DataFrame, store: Store,
     contents.  Returns rows written per target table.
     """
     registry = registry or bank_registry()
-    rows = typed_kept_rows(lines, registry, block_lines)
+    kept = typed_kept_sections(lines, registry, block_lines)
+    present = {r["table_name"] for r in kept[0].where(F.col("data_lines") > 0).select("table_name").distinct().collect()}
+    rows = typed_kept_rows(lines, registry, block_lines, kept=kept)
     staged_path = _stage(rows.select("section", "line"), store, "section")
     staged = spark.read.parquet(staged_path)
-    present = {r["section"] for r in staged.select("section").distinct().collect()}
     written: dict[str, int] = {}
     for spec in registry.values():
         if spec.section not in present:
@@ -277,13 +286,22 @@ def rejected_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # Dynamic dialect
 
 
+def dynamic_sections(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES,
+                     broadcast_limit: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, int]:
+    """Dynamic sections with their column lists, persisted, and their count."""
+    return materialize_small(feed_sections(lines, "dynamic", block_lines, broadcast_limit).select(
+        "feed_file", "hdr_line", "table_name", "columns", "column_line", "data_end",
+        F.coalesce(has_repeated_names(F.col("columns")), F.lit(False)).alias("repeated_names")))
+
+
 def dynamic_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES,
-                    broadcast_limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                    broadcast_limit: int = DEFAULT_BROADCAST_ROWS,
+                    sections: tuple[DataFrame, int] | None = None) -> DataFrame:
     """Every bound data line: ``feed_file, line_no, table_name, record``."""
-    sections, n = materialize_small(feed_sections(lines, "dynamic", block_lines, broadcast_limit).select(
-        "feed_file", "hdr_line", "table_name", "columns", "column_line", "data_end"))
-    rows = section_data_lines(lines, sections, "dynamic", block_lines, broadcast_limit, n)
-    return rows.select("feed_file", "line_no", "table_name", bind_line(F.col("line"), F.col("columns")).alias("record"))
+    secs, n = sections or dynamic_sections(lines, block_lines, broadcast_limit)
+    rows = section_data_lines(lines, secs, "dynamic", block_lines, broadcast_limit, n)
+    record = bind_line(F.col("line"), F.col("columns"), F.col("repeated_names"))
+    return rows.select("feed_file", "line_no", "table_name", record.alias("record"))
 
 
 def named_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,20 +314,21 @@ def detected_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_column_types(dynamic_records(feed_lines(spark, data_dir)))
 
 
-def table_columns(lines: DataFrame, table: str | None = None,
-                  block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+def table_columns(sections: DataFrame, table: str | None = None) -> DataFrame:
     """Column names of each dynamic table in order of first appearance (file, then position)."""
-    s = feed_sections(lines, "dynamic", block_lines).where(F.col("columns").isNotNull())
+    s = sections.where(F.col("columns").isNotNull())
     if table is not None:
         s = s.where(F.col("table_name") == table)
     cols = s.select("table_name", "feed_file", "hdr_line", F.posexplode("columns").alias("pos", "column_name"))
-    first = cols.groupBy("table_name", "column_name").agg(F.min(F.struct("feed_file", "hdr_line", "pos")).alias("_at"))
-    return first.select("table_name", "column_name", "_at")
+    return cols.groupBy("table_name", "column_name").agg(F.min(F.struct("feed_file", "hdr_line", "pos")).alias("_at"))
 
 
-def _ordered_names(columns: DataFrame, table: str) -> list[str]:
-    rows = columns.where(F.col("table_name") == table).orderBy("_at").select("column_name").collect()
-    return [r["column_name"] for r in rows]
+def ordered_columns(columns: DataFrame) -> dict[str, list[str]]:
+    """All tables' column names in order, collected in one job (metadata only)."""
+    out: dict[str, list[str]] = {}
+    for r in columns.orderBy("table_name", "_at").select("table_name", "column_name").collect():
+        out.setdefault(r["table_name"], []).append(r["column_name"])
+    return out
 
 
 def merge_table_sections(records: DataFrame, table: str, names: list[str]) -> DataFrame:
@@ -321,8 +340,9 @@ def merge_table_sections(records: DataFrame, table: str, names: list[str]) -> Da
 def merged_table_sections(spark: SparkSession, data_dir: str, table: str = "transactions") -> DataFrame:
     """All sections of one table (default transactions) unioned by column name."""
     lines = feed_lines(spark, data_dir)
-    names = _ordered_names(table_columns(lines, table), table)
-    return merge_table_sections(dynamic_records(lines), table, names)
+    sections = dynamic_sections(lines)
+    names = ordered_columns(table_columns(sections[0], table)).get(table, [])
+    return merge_table_sections(dynamic_records(lines, sections=sections), table, names)
 
 
 def load_dynamic_feed(spark: SparkSession, lines: DataFrame, store: Store,
@@ -335,15 +355,16 @@ def load_dynamic_feed(spark: SparkSession, lines: DataFrame, store: Store,
     ``detect_types=False`` every column is appended as the bound text, which
     suits loads that see one file at a time and cannot know later values.
     """
-    records = dynamic_records(lines, block_lines)
+    sections = dynamic_sections(lines, block_lines)
+    records = dynamic_records(lines, block_lines, sections=sections)
     staged_path = _stage(records.select("table_name", "feed_file", "line_no", "record"), store, "table_name")
     staged = spark.read.parquet(staged_path)
     types = {(r["table_name"], r["column_name"]): r["detected_type"] if detect_types else "string"
              for r in infer_column_types(staged).collect()}
-    columns = table_columns(lines, block_lines=block_lines)
+    columns = ordered_columns(table_columns(sections[0]))
     appended: dict[str, int] = {}
     for table in sorted({t for t, _ in types}):
-        names = _ordered_names(columns, table)
+        names = columns[table]
         rec = staged.where(F.col("table_name") == table)
         out = rec.select(*[cast_detected(F.col("record").getItem(n), types.get((table, n), "string")).alias(n)
                            for n in names])
