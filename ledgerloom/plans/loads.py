@@ -96,9 +96,11 @@ def load_typed_feed(spark: SparkSession, lines: DataFrame, store: Store,
     registry = registry or bank_registry()
     kept = typed_kept_sections(lines, registry, block_lines)
     present = {r["table_name"] for r in kept[0].where(F.col("data_lines") > 0).select("table_name").distinct().collect()}
-    rows = typed_kept_rows(lines, registry, block_lines, kept=kept)
-    staged_path = _stage(rows.select("section", "line"), store, "section")
-    staged = spark.read.parquet(staged_path)
+    if not present:
+        return {}
+    rows = typed_kept_rows(lines, registry, block_lines, kept=kept).select("section", "line")
+    staged_path = _stage(rows, store, "section")
+    staged = spark.read.schema(rows.schema).parquet(staged_path)
     written: dict[str, int] = {}
     for spec in registry.values():
         if spec.section not in present:
@@ -356,9 +358,10 @@ def load_dynamic_feed(spark: SparkSession, lines: DataFrame, store: Store,
     suits loads that see one file at a time and cannot know later values.
     """
     sections = dynamic_sections(lines, block_lines)
-    records = dynamic_records(lines, block_lines, sections=sections)
-    staged_path = _stage(records.select("table_name", "feed_file", "line_no", "record"), store, "table_name")
-    staged = spark.read.parquet(staged_path)
+    records = dynamic_records(lines, block_lines, sections=sections).select("table_name", "feed_file", "line_no",
+                                                                            "record")
+    staged_path = _stage(records, store, "table_name")
+    staged = spark.read.schema(records.schema).parquet(staged_path)
     types = {(r["table_name"], r["column_name"]): r["detected_type"] if detect_types else "string"
              for r in infer_column_types(staged).collect()}
     columns = ordered_columns(table_columns(sections[0]))
