@@ -223,3 +223,52 @@ def keep_last_section(sections: DataFrame) -> DataFrame:
 def filter_known_tables(sections: DataFrame, names: list[str]) -> DataFrame:
     """Keep sections whose name is registered, matched case-sensitively."""
     return sections.where(F.col("table_name").isin(list(names)))
+
+
+def tag_sections(lines: DataFrame, dialect: str, block_lines: int = DEFAULT_BLOCK_LINES,
+                 broadcast_limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Every line after an opening line, with its section's ``hdr_line`` and ``table_name``.
+
+    Lines before the first opening line of a file are dropped.  Footer lines
+    are kept and flagged (``is_ftr``) so that :func:`apply_footers` can apply
+    the dialect's footer rule.
+    """
+    norm = normalize_lines(lines, dialect)
+    marked = mark_lines(norm, dialect)
+    bounds, n = materialize_small(_section_bounds(lines, marked))
+    return attach_ranges(marked.where(~F.col("is_hdr")).drop("table_name", "is_hdr"),
+                         bounds, "hdr_line", "end_line", block_lines, broadcast_limit, n).drop("end_line")
+
+
+def apply_footers(tagged: DataFrame, dialect: str) -> DataFrame:
+    """Remove footer lines; in the dynamic dialect also every line after a section's first footer.
+
+    The first footer per section comes from one aggregation over footer lines
+    only, joined back on the section.
+    """
+    _check_dialect(dialect)
+    if dialect == "typed":
+        return tagged.where(~F.col("is_ftr"))
+    first = tagged.where("is_ftr").groupBy("feed_file", "hdr_line").agg(F.min("line_no").alias("_ftr"))
+    j = tagged.join(first, ["feed_file", "hdr_line"], "left")
+    return j.where(~F.col("is_ftr") & (F.col("_ftr").isNull() | (F.col("line_no") < F.col("_ftr")))).drop("_ftr")
+
+
+def extract_column_headers(tagged: DataFrame, dialect: str) -> tuple[DataFrame, DataFrame]:
+    """Split tagged lines (footers applied) into the section table and the data rows.
+
+    The first remaining line of a section is its column line: returned in the
+    section table with its split ``columns``; the rows are the lines after it
+    (blank lines dropped).
+    """
+    first = tagged.groupBy("feed_file", "hdr_line", "table_name").agg(
+        F.min(F.struct("line_no", "line")).alias("_c"))
+    columns = split_fields(F.col("_c.line"))
+    if dialect == "dynamic":
+        columns = F.transform(columns, lambda c: strip(c))
+    sections = first.select("feed_file", "hdr_line", "table_name", F.col("_c.line_no").alias("column_line"),
+                            columns.alias("columns"))
+    keyed = sections.select("feed_file", "hdr_line", "column_line")
+    rows = tagged.join(keyed, ["feed_file", "hdr_line"]).where(
+        (F.col("line_no") > F.col("column_line")) & ~is_blank(F.col("line"))).drop("column_line")
+    return sections, rows

@@ -28,7 +28,7 @@ from ledgerloom.operators.sizing import DEFAULT_BROADCAST_ROWS, materialize_smal
 from ledgerloom.operators.typing import cast_detected, infer_column_types
 from ledgerloom.plans.common import feed_lines, job_store
 from ledgerloom.registry import TableSpec, bank_registry
-from ledgerloom.sources.sinks import Store, _fs, scan_table, sink_append, sink_overwrite
+from ledgerloom.sources.sinks import Store, _fs, scan_table, sink_overwrite, sink_route_tables
 
 
 # ---------------------------------------------------------------------------
@@ -101,12 +101,9 @@ def load_typed_feed(spark: SparkSession, lines: DataFrame, store: Store,
     rows = typed_kept_rows(lines, registry, block_lines, kept=kept).select("section", "line")
     staged_path = _stage(rows, store, "section")
     staged = spark.read.schema(rows.schema).parquet(staged_path)
-    written: dict[str, int] = {}
-    for spec in registry.values():
-        if spec.section not in present:
-            continue
-        typed = typed_table(staged, spec, on_error)
-        written[spec.target] = sink_overwrite(typed, store, spec.target)
+    tables = {spec.target: typed_table(staged, spec, on_error) for spec in registry.values()
+              if spec.section in present}
+    written = sink_route_tables(tables, store, "overwrite")
     _drop_staged(spark, staged_path)
     return written
 
@@ -365,13 +362,12 @@ def load_dynamic_feed(spark: SparkSession, lines: DataFrame, store: Store,
     types = {(r["table_name"], r["column_name"]): r["detected_type"] if detect_types else "string"
              for r in infer_column_types(staged).collect()}
     columns = ordered_columns(table_columns(sections[0]))
-    appended: dict[str, int] = {}
+    tables = {}
     for table in sorted({t for t, _ in types}):
-        names = columns[table]
         rec = staged.where(F.col("table_name") == table)
-        out = rec.select(*[cast_detected(F.col("record").getItem(n), types.get((table, n), "string")).alias(n)
-                           for n in names])
-        appended[table] = sink_append(out, store, table, partition=load_id)
+        tables[table] = rec.select(*[cast_detected(F.col("record").getItem(n), types.get((table, n), "string")).alias(n)
+                                     for n in columns[table]])
+    appended = sink_route_tables(tables, store, "append", load_id)
     _drop_staged(spark, staged_path)
     return appended
 

@@ -147,6 +147,25 @@ def sink_append(df: DataFrame, store: Store, table: str, partition: str | None =
     return rows
 
 
+def sink_route_tables(tables: dict[str, DataFrame], store: Store, mode: str = "overwrite",
+                      load_id: str | None = None) -> dict[str, int]:
+    """Send each table of one feed to its own destination; returns rows written per table.
+
+    ``mode`` is ``"overwrite"`` (atomic replace) or ``"append"`` (by column
+    name, optionally under a load folder).  Tables are written one after
+    another; each write is atomic on its own.
+    """
+    if mode not in ("overwrite", "append"):
+        raise ValueError(f"mode must be overwrite or append, got {mode!r}")
+    written = {}
+    for name, df in tables.items():
+        if mode == "overwrite":
+            written[name] = sink_overwrite(df, store, name)
+        else:
+            written[name] = sink_append(df, store, name, partition=load_id)
+    return written
+
+
 def skip_empty_tables(rows: DataFrame, sections: DataFrame, keys: list[str]) -> DataFrame:
     """Keep only sections that have at least one row, so an empty one writes nothing."""
     return sections.join(rows.select(*keys).distinct(), keys, "left_semi")

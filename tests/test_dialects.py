@@ -93,3 +93,14 @@ def test_failed_cast_can_stop_the_load(spark):
     assert typed_table(rows, SPEC, on_error="null").collect()[0]["id"] is None
     with pytest.raises(Exception, match="does not fit column id"):
         typed_table(rows, SPEC, on_error="fail").collect()
+
+
+@pytest.mark.parametrize("dialect", ["typed", "dynamic"])
+def test_step_operators_compose_to_the_same_rows(spark, dialect):
+    from ledgerloom.operators.sections import apply_footers, extract_column_headers, tag_sections
+
+    lines = feed(spark, ["junk"] + H + ["1|a", "FTR|X", "2|b", "", "3|c"] + H + ["4|d"], "f.txt")
+    _, rows = extract_column_headers(apply_footers(tag_sections(lines, dialect), dialect), dialect)
+    got = sorted(r["line"] for r in rows.collect())
+    want = ["1|a", "2|b", "3|c", "4|d"] if dialect == "typed" else ["1|a", "4|d"]
+    assert got == want
