@@ -112,3 +112,21 @@ def test_block_size_and_join_strategy_do_not_change_sections(spark):
     base = rows(loads.typed_kept_rows(lines), ["feed_file", "line_no", "section", "line"])
     small = loads.typed_kept_rows(lines, block_lines=3)
     assert rows(small, ["feed_file", "line_no", "section", "line"]) == base
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_rejected_rows(spark, folder):
+    d = f"{data_root()}/{folder}"
+    want = Counter()
+    for k in walk.typed_kept(walk.load_lines(d), set(BANK_SCHEMAS)):
+        schema = _schema(k["table_name"])
+        fields = walk.csv_fields(k["line"])
+        target = "bronze_" + k["table_name"].lower()
+        for v, (name, t) in zip(fields, schema):
+            if t != "string" and v is not None and v.strip(" ") != "" and walk.cast_text(v, t) is None:
+                want[(k["feed_file"], k["line_no"], target, name, v, "cast")] += 1
+        if len(fields) != len(schema):
+            reason = "short" if len(fields) < len(schema) else "long"
+            want[(k["feed_file"], k["line_no"], target, None, None, reason)] += 1
+    got = Counter(tuple(r) for r in loads.rejected_rows_of(loads.typed_kept_rows(feed_lines(spark, d))).collect())
+    assert got == want
