@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerloom.plans import activity, quality, reports, silver
+from ledgerloom.plans import activity, loads, quality, reports, silver
 from ledgerloom.plans.common import statement, statement_names
 from tests.compare import assert_same, duck, duck_rows, spark_rows
 from tests.conftest import data_root
@@ -40,6 +40,12 @@ JOBS = {
     "transaction_velocity_alerts": activity.transaction_velocity_alerts,
     "rolling_30_day_spend": activity.rolling_30_day_spend,
     "running_balance_breaks": activity.running_balance_breaks,
+    "tagged_data_lines": loads.tagged_data_lines,
+    "last_section_per_table": loads.last_section_per_table,
+    "footer_audit": loads.footer_audit,
+    "feed_sections": loads.feed_sections_report,
+    "typed_feed_load": loads.typed_feed_load,
+    "load_summary": loads.load_summary,
 }
 SQL_JOBS = sorted(set(JOBS) & set(statement_names()))
 
@@ -54,8 +60,4 @@ def test_query_matches_sql(spark, name, folder):
 
 
 def test_every_statement_has_a_job():
-    assert set(statement_names()) <= set(JOBS) | set(_feed_statements())
-
-
-def _feed_statements():
-    return [n for n in statement_names() if n not in JOBS]
+    assert set(statement_names()) <= set(JOBS)
