@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Keys holding at least this share of a sample of the large side are joined by broadcast.
+HOT_KEY_SHARE = 0.01
+HOT_KEY_SAMPLE = 0.02
+
 # Silver columns in output order: (source alias, source column, output name).
 SILVER_COLUMNS: list[tuple[str, str, str]] = [
     ("t", "TransactionID", "TransactionID"),
@@ -68,6 +72,44 @@ def accounts_with_customers(accounts: DataFrame, customers: DataFrame) -> DataFr
     return a.join(c, a["a_CustomerID"] == c["c_CustomerID"], "inner")
 
 
+def hot_keys(big: DataFrame, key: str, share: float = HOT_KEY_SHARE, fraction: float = HOT_KEY_SAMPLE,
+             seed: int = 17) -> list:
+    """Keys that hold at least ``share`` of a seeded sample of ``big``'s rows.
+
+    Keys are counted within the sample with a threshold of half the share, so
+    at most ``2 / share`` keys can be returned: the list has a size bound that
+    does not grow with the data.
+    """
+    sample = big.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
+    counts = sample.groupBy(key).count()
+    total = sample.count()
+    if total == 0:
+        return []
+    rows = counts.where(F.col("count") >= F.lit(max(1.0, total * share / 2))).collect()
+    return [r[key] for r in rows]
+
+
+def skew_split_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, hot: list,
+                    how: str = "inner") -> DataFrame:
+    """Equi-join that sends hot keys through a broadcast and the rest through a shuffle.
+
+    Rows of ``big`` whose key is hot meet the matching rows of ``small``
+    (a handful of keys, so a bounded broadcast); all other rows, NULL keys
+    included, take the usual shuffle join.  The two parts partition the keys,
+    so their union is exactly the plain join for ``inner``, ``left``,
+    ``left_semi`` and ``left_anti``, and no task receives a hot key's rows in
+    one piece.
+    """
+    cond = F.col(big_key) == F.col(small_key)
+    if not hot:
+        return big.join(small, cond, how)
+    is_hot: Column = F.coalesce(F.col(big_key).isin(hot), F.lit(False))
+    small_hot = F.coalesce(F.col(small_key).isin(hot), F.lit(False))
+    hot_part = big.where(is_hot).join(F.broadcast(small.where(small_hot)), cond, how)
+    cold_part = big.where(~is_hot).join(small.where(~small_hot), cond, how)
+    return hot_part.unionByName(cold_part)
+
+
 def customer_transaction_details_of(transactions: DataFrame, accounts: DataFrame,
                                     customers: DataFrame) -> DataFrame:
     """The 34-column silver table: every (transaction, account, customer) match.
@@ -76,9 +118,12 @@ def customer_transaction_details_of(transactions: DataFrame, accounts: DataFrame
     and unmatched keys drop out and repeated keys multiply.  Accounts meet
     customers first, and transactions, by far the largest table, are shuffled
     once against that result; inner joins associate, so the rows are the
-    same.  A hot account is split across tasks by adaptive skew-join handling.
+    same.  Accounts that hold a large share of transactions (found from a
+    sample, so their number is bounded) are joined by broadcast; the rest by
+    a shuffle join.
     """
     t = _prefixed(transactions, "t")
     ac = accounts_with_customers(accounts, customers)
-    joined = t.join(ac, t["t_AccountID"] == ac["a_AccountID"], "inner")
+    hot = hot_keys(transactions, "AccountID")
+    joined = skew_split_join(t, ac, "t_AccountID", "a_AccountID", hot)
     return joined.select(*[F.col(f"{a}_{src}").alias(out) for a, src, out in SILVER_COLUMNS])

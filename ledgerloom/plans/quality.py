@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.joins import hot_keys, skew_split_join
 from ledgerloom.plans.common import read_table
 
 TRANSACTION_COLUMNS = [
@@ -17,10 +18,12 @@ def orphan_transactions_of(transactions: DataFrame, accounts: DataFrame) -> Data
     """Transactions the silver join drops because their account is missing.
 
     A left anti join keeps NULL keys (they never match), so one join yields
-    both reasons.
+    both reasons.  Hot accounts are checked against a broadcast of their few
+    ids, the rest by a shuffle join.
     """
-    known = accounts.where(F.col("AccountID").isNotNull()).select("AccountID").distinct()
-    lost = transactions.join(known, "AccountID", "left_anti")
+    known = accounts.where(F.col("AccountID").isNotNull()).select(F.col("AccountID").alias("_acc")).distinct()
+    lost = skew_split_join(transactions, known, "AccountID", "_acc", hot_keys(transactions, "AccountID"),
+                           "left_anti")
     reason = F.when(F.col("AccountID").isNull(), "null_account").otherwise("no_account")
     return lost.select("TransactionID", "AccountID", "TransactionDateTime", "Amount", reason.alias("reason"))
 

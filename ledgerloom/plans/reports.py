@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import SUM_TYPE, is_active, segment_of, total
 from ledgerloom.functions.time import utc_date, utc_month, utc_timestamp_literal, whole_days_between
+from ledgerloom.operators.joins import hot_keys, skew_split_join
 from ledgerloom.plans.common import read_table
 
 DEFAULT_AS_OF = "2026-07-01 00:00:00"
@@ -302,8 +303,9 @@ def kyc_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
 def currency_mismatch_transactions_of(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     t = transactions.where(F.col("Currency").isNotNull() & F.col("AccountID").isNotNull()).select(
         "TransactionID", "AccountID", "Amount", F.col("Currency").alias("TransactionCurrency"))
-    a = accounts.where(F.col("Currency").isNotNull()).select("AccountID", F.col("Currency").alias("AccountCurrency"))
-    joined = t.join(a, "AccountID")
+    a = accounts.where(F.col("Currency").isNotNull()).select(
+        F.col("AccountID").alias("_acc"), F.col("Currency").alias("AccountCurrency"))
+    joined = skew_split_join(t, a, "AccountID", "_acc", hot_keys(transactions, "AccountID"))
     differ = F.upper(F.trim("TransactionCurrency")) != F.upper(F.trim("AccountCurrency"))
     return joined.where(differ).select("TransactionID", "AccountID", "Amount", "TransactionCurrency", "AccountCurrency")
 

@@ -104,3 +104,18 @@ def test_step_operators_compose_to_the_same_rows(spark, dialect):
     got = sorted(r["line"] for r in rows.collect())
     want = ["1|a", "2|b", "3|c", "4|d"] if dialect == "typed" else ["1|a", "4|d"]
     assert got == want
+
+
+def test_skew_split_join_equals_plain_join(spark):
+    from ledgerloom.operators.joins import hot_keys, skew_split_join
+
+    # Made-up rows: key 1 holds half of the large side; keys 7 and None have no partner.
+    big = spark.createDataFrame([(i, 1 if i % 2 else i % 50) for i in range(4000)] + [(9999, None), (9998, 7)],
+                                "id long, k long")
+    small = spark.createDataFrame([(1, "a"), (1, "a2"), (2, "b"), (3, "c"), (None, "n")], "key long, v string")
+    hot = hot_keys(big, "k", fraction=0.5)
+    assert 1 in hot and len(hot) <= 200
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        got = sorted(map(repr, skew_split_join(big, small, "k", "key", hot, how).collect()))
+        want = sorted(map(repr, big.join(small, big["k"] == small["key"], how).collect()))
+        assert got == want, how
