@@ -130,3 +130,83 @@ def test_rejected_rows(spark, folder):
             want[(k["feed_file"], k["line_no"], target, None, None, reason)] += 1
     got = Counter(tuple(r) for r in loads.rejected_rows_of(loads.typed_kept_rows(feed_lines(spark, d))).collect())
     assert got == want
+
+
+def _fits(v, t):
+    import re as _re
+    if t == "boolean":
+        return v.lower() in ("true", "false")
+    if t == "bigint":
+        return bool(_re.fullmatch(r"-?(0|[1-9][0-9]*)", v)) and -2 ** 63 <= int(v) < 2 ** 63
+    if t == "double":
+        return bool(_re.fullmatch(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|-?(0|[1-9][0-9]*)?\.[0-9]+([eE][+-]?[0-9]+)?", v))
+    if t == "date":
+        try:
+            import datetime as _dt
+            _dt.date.fromisoformat(v)
+            return bool(_re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", v))
+        except ValueError:
+            return False
+    if t == "timestamp":
+        return bool(_re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?"
+                                  r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?", v)) and walk.cast_text(v, "timestamp") is not None
+    raise ValueError(t)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_detected_column_types(spark, folder):
+    d = f"{data_root()}/{folder}"
+    _, records = walk.dynamic_walk(walk.load_lines(d))
+    values = {}
+    for r in records:
+        for k, v in r["record"].items():
+            values.setdefault((r["table_name"], k), []).append(v)
+    want = {}
+    for key, vs in values.items():
+        kept = [v for v in vs if v != ""]
+        kind = "string"
+        if kept:
+            for t in ("boolean", "bigint", "double", "date", "timestamp"):
+                if all(_fits(v, t) for v in kept):
+                    kind = t
+                    break
+        want[key] = (kind, len(kept), len(vs) - len(kept))
+    got = {(r["table_name"], r["column_name"]): (r["detected_type"], r["non_empty"], r["empty"])
+           for r in loads.detected_column_types(spark, d).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_merged_transaction_sections(spark, folder):
+    d = f"{data_root()}/{folder}"
+    sections, records = walk.dynamic_walk(walk.load_lines(d))
+    names = []
+    for s in sorted((s for s in sections if s["table_name"] == "transactions" and s["columns"]),
+                    key=lambda s: (s["feed_file"], s["hdr_line"])):
+        for c in s["columns"]:
+            if c not in names:
+                names.append(c)
+    df = loads.merged_table_sections(spark, d)
+    assert df.columns == ["feed_file", "line_no"] + names
+    want = Counter(tuple([r["feed_file"], r["line_no"]] + [r["record"].get(n) for n in names])
+                   for r in records if r["table_name"] == "transactions")
+    assert Counter(tuple(r) for r in df.collect()) == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_column_line_check(spark, folder):
+    d = f"{data_root()}/{folder}"
+    sections, _ = walk.typed_walk(walk.load_lines(d))
+    want = {}
+    for s in sections:
+        if s["table_name"] not in BANK_SCHEMAS:
+            continue
+        declared = bank_registry()[s["table_name"]].columns
+        got_names = [c.strip(" ") for c in (s["columns"] or [])]
+        low, dlow = [c.lower() for c in got_names], [c.lower() for c in declared]
+        want[(s["feed_file"], s["hdr_line"])] = (
+            low == dlow, [c for c in declared if c.lower() not in low], [c for c in got_names if c.lower() not in dlow],
+            low != dlow and sorted(low) == sorted(dlow))
+    got = {(r["feed_file"], r["hdr_line"]): (r["matches"], list(r["missing"]), list(r["extra"]), r["moved"])
+           for r in loads.column_line_check(spark, d).collect()}
+    assert got == want
