@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.functions.casts import cast_fails, conform_to_schema
+from ledgerloom.functions.casts import cast_fails, cast_to
 from ledgerloom.functions.text import split_fields
 from ledgerloom.operators.binding import CSV_OPTIONS, bind_line, has_repeated_names, split_delimited_rows
 from ledgerloom.operators.sections import (
@@ -28,6 +28,7 @@ from ledgerloom.operators.sizing import DEFAULT_BROADCAST_ROWS, materialize_smal
 from ledgerloom.operators.typing import cast_detected, infer_column_types
 from ledgerloom.plans.common import feed_lines, job_store
 from ledgerloom.registry import TableSpec, bank_registry
+from ledgerloom.sources.feed import feed_date
 from ledgerloom.sources.sinks import Store, _fs, scan_table, sink_overwrite, sink_route_tables
 
 
@@ -68,10 +69,16 @@ def typed_kept_rows(lines: DataFrame, registry: dict[str, TableSpec] | None = No
     return rows.select("feed_file", "line_no", F.col("table_name").alias("section"), "target_table", "line")
 
 
-def typed_table(rows: DataFrame, spec: TableSpec, on_error: str = "null") -> DataFrame:
-    """The rows of one section typed to its declared schema, bound by position."""
-    text = split_delimited_rows(rows.where(F.col("section") == spec.section), spec.schema)
-    return conform_to_schema(text, spec.schema, on_error)
+def typed_table(rows: DataFrame, spec: TableSpec, on_error: str = "null", keep: list[str] | None = None) -> DataFrame:
+    """The rows of one section typed to its declared schema, bound by position.
+
+    ``keep`` names columns of ``rows`` (such as ``feed_file`` and
+    ``line_no``) to carry in front of the table's columns.
+    """
+    keep = keep or []
+    text = split_delimited_rows(rows.where(F.col("section") == spec.section), spec.schema, keep=keep)
+    return text.select(*keep, *[cast_to(F.col(f.name), f.dataType, on_error, f.name).alias(f.name)
+                                for f in spec.schema.fields])
 
 
 def _stage(df: DataFrame, store: Store, partition_col: str) -> str:
@@ -376,3 +383,55 @@ def dynamic_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dynamic append load of every daily export; rows appended per table."""
     appended = load_dynamic_feed(spark, feed_lines(spark, data_dir), job_store(spark, data_dir))
     return spark.createDataFrame(sorted(appended.items()), "table_name string, rows_appended bigint")
+
+
+# ---------------------------------------------------------------------------
+# Landing-zone reports
+
+
+def bronze_lineage(lines: DataFrame, section: str = "TRANSACTIONS") -> DataFrame:
+    """Rows of one bronze table as the typed load writes them, each with the file and line it came from."""
+    spec = bank_registry()[section]
+    rows = typed_kept_rows(lines, {section: spec})
+    return typed_table(rows, spec, keep=["feed_file", "line_no"])
+
+
+def bronze_transactions_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed transaction rows with their source file and line, to trace a bad value to its export."""
+    return bronze_lineage(feed_lines(spark, data_dir), "TRANSACTIONS")
+
+
+def feed_file_inventory_of(lines: DataFrame, registry: dict[str, TableSpec] | None = None) -> DataFrame:
+    """One row per export file: its date, size, sections and footer health.
+
+    Built from the per-section facts (one row per section) and a line count
+    per file, both small aggregations.
+    """
+    registry = registry or bank_registry()
+    sections = keep_last_section(feed_sections(lines, "typed"))
+    status = (F.when(F.col("footer_count").isNull(), "missing")
+              .when(F.col("footer_count") == F.col("data_lines"), "match").otherwise("mismatch"))
+    known = F.col("table_name").isin(list(registry))
+    per_file = sections.withColumn("_status", status).groupBy("feed_file").agg(
+        F.count("*").alias("sections"),
+        F.count_if(known).alias("registered_sections"),
+        F.sum(F.when(known & F.col("kept"), F.col("data_lines")).otherwise(0)).cast("bigint").alias("rows_loaded"),
+        F.count_if(F.col("_status") == "missing").alias("footers_missing"),
+        F.count_if(F.col("_status") == "mismatch").alias("footers_mismatched"),
+        F.array_sort(F.collect_set(F.when(~known, F.col("table_name")))).alias("unregistered_tables"),
+    )
+    sizes = lines.groupBy("feed_file").agg(F.count("*").alias("lines"))
+    return sizes.join(per_file, "feed_file", "left").select(
+        "feed_file", feed_date(F.col("feed_file")).alias("feed_date"), "lines",
+        F.coalesce("sections", F.lit(0)).cast("bigint").alias("sections"),
+        F.coalesce("registered_sections", F.lit(0)).cast("bigint").alias("registered_sections"),
+        F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),
+        F.coalesce("footers_missing", F.lit(0)).cast("bigint").alias("footers_missing"),
+        F.coalesce("footers_mismatched", F.lit(0)).cast("bigint").alias("footers_mismatched"),
+        F.coalesce("unregistered_tables", F.array().cast("array<string>")).alias("unregistered_tables"),
+    )
+
+
+def feed_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file: date, lines, sections, rows the typed load keeps, and footer problems."""
+    return feed_file_inventory_of(feed_lines(spark, data_dir))

@@ -210,3 +210,17 @@ def test_column_line_check(spark, folder):
     got = {(r["feed_file"], r["hdr_line"]): (r["matches"], list(r["missing"]), list(r["extra"]), r["moved"])
            for r in loads.column_line_check(spark, d).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_bronze_lineage(spark, folder):
+    d = f"{data_root()}/{folder}"
+    files = walk.load_lines(d)
+    schema = _schema("TRANSACTIONS")
+    want = Counter()
+    kept = walk.typed_kept(files, {"TRANSACTIONS"})
+    rows = walk.typed_rows(files, "TRANSACTIONS", schema)
+    for k, r in zip(kept, rows):
+        want[(k["feed_file"], norm(k["line_no"])) + tuple(norm(v) for v in r)] += 1
+    got = Counter(tuple(norm(v) for v in r) for r in loads.bronze_transactions_lineage(spark, d).collect())
+    assert got == want

@@ -46,6 +46,7 @@ JOBS = {
     "feed_sections": loads.feed_sections_report,
     "typed_feed_load": loads.typed_feed_load,
     "load_summary": loads.load_summary,
+    "feed_file_inventory": loads.feed_file_inventory,
 }
 SQL_JOBS = sorted(set(JOBS) & set(statement_names()))
 
