@@ -4,8 +4,8 @@ A day's snapshot of a table is every data line of its sections (dynamic rules,
 any name case) in all files of that date, bound by column name, fields
 stripped and empty as NULL; a key sent twice in a day keeps its latest line.
 Every step is a keyed aggregation or join; nothing walks the days on the
-driver except the daily merge, which applies one day per write so that the
-stored table is always a consistent state.
+driver.  The current-table merge collapses all pending days per key and
+rewrites the stored table once, atomically.
 """
 
 from __future__ import annotations
@@ -118,44 +118,50 @@ def typed_account_values(snap: DataFrame) -> DataFrame:
     return snap.select("feed_date", *out)
 
 
-def merge_current(current: DataFrame, day: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Merge one day's rows into a current table (insert new keys, replace known ones).
+def collapse_days(days: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Several days of rows collapsed per key: the latest day's values, first and last day seen."""
+    others = [c for c in columns if c != key]
+    per_key = days.groupBy(key).agg(
+        F.max(F.struct("feed_date", *others)).alias("_l"),
+        F.min("feed_date").alias("_first"))
+    return per_key.select(key, *[F.col(f"_l.{c}").alias(c) for c in others],
+                          F.col("_first").alias("first_seen"), F.col("_l.feed_date").alias("last_seen"))
+
 
-    ``day`` has ``feed_date`` and the table columns.  A day older than a key's
-    ``last_seen`` does not overwrite newer values, so applying a day twice or
-    late changes nothing.
+def merge_current(current: DataFrame, days: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Merge export days into a current table: insert new keys, replace known ones.
+
+    ``days`` has ``feed_date`` and the table columns, for one or many days.
+    For each key the newest day wins, as if the days were applied one by one
+    in date order; a day older than the key's ``last_seen`` does not
+    overwrite newer values, so applying days again, or late, changes nothing.
     """
-    inc = day.select(*columns, F.col("feed_date").alias("_d"))
+    inc = collapse_days(days, key, columns).select(
+        *[F.col(c).alias(f"_n_{c}") if c != key else F.col(c) for c in columns],
+        F.col("first_seen").alias("_n_first"), F.col("last_seen").alias("_n_last"))
     j = current.join(inc, key, "full")
-    take_new = F.col("_d").isNotNull() & (F.col("last_seen").isNull() | (F.col("_d") >= F.col("last_seen")))
-    cols = []
-    for c in columns:
-        if c == key:
-            cols.append(F.col(key))
-        else:
-            cols.append(F.when(take_new, inc[c]).otherwise(current[c]).alias(c))
+    take_new = F.col("_n_last").isNotNull() & (F.col("last_seen").isNull() | (F.col("_n_last") >= F.col("last_seen")))
+    cols = [F.col(key)] + [F.when(take_new, F.col(f"_n_{c}")).otherwise(F.col(c)).alias(c) for c in columns if c != key]
     return j.select(
         *cols,
-        F.least(F.col("first_seen"), F.col("_d")).alias("first_seen"),
-        F.greatest(F.col("last_seen"), F.col("_d")).alias("last_seen"),
+        F.least(F.col("first_seen"), F.col("_n_first")).alias("first_seen"),
+        F.greatest(F.col("last_seen"), F.col("_n_last")).alias("last_seen"),
     )
 
 
 def upsert_accounts(spark: SparkSession, records: DataFrame, store: Store, table: str = "accounts_current") -> None:
-    """Apply every export day, oldest first, to the stored current accounts table."""
+    """Merge every export day into the stored current accounts table with one rewrite.
+
+    The days are collapsed per key first (newest day wins), so a backfill of
+    many days costs one join with the stored table, not one per day.
+    """
     snaps = typed_account_values(daily_snapshots(records, "accounts", ACCOUNT_COLUMNS, "AccountID"))
-    snaps, _ = materialize_small(snaps)
-    days = [r["feed_date"] for r in snaps.select("feed_date").distinct().orderBy("feed_date").collect()]
-    schema = snaps.drop("feed_date").schema
-    for d in days:
-        if table_exists(spark, store, table):
-            current = scan_table(spark, store, table)
-        else:
-            current = spark.createDataFrame([], schema).withColumn("first_seen", F.lit(None).cast("date")) \
-                .withColumn("last_seen", F.lit(None).cast("date"))
-        merged = merge_current(current, snaps.where(F.col("feed_date") == F.lit(d)), "AccountID", ACCOUNT_COLUMNS)
-        sink_overwrite(merged, store, table)
-    snaps.unpersist()
+    if table_exists(spark, store, table):
+        current = scan_table(spark, store, table)
+    else:
+        current = spark.createDataFrame([], snaps.drop("feed_date").schema) \
+            .withColumn("first_seen", F.lit(None).cast("date")).withColumn("last_seen", F.lit(None).cast("date"))
+    sink_overwrite(merge_current(current, snaps, "AccountID", ACCOUNT_COLUMNS), store, table)
 
 
 def accounts_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -148,3 +148,19 @@ def test_first_seen_transactions(spark, folder):
                                 r["first_feed_date"], r["copies"], r["late_days"])
            for r in changes.feed_transactions_first_seen(spark, d).collect()}
     assert got == want
+
+
+def test_merge_current_day_by_day_equals_all_at_once(spark):
+    # Made-up account days: key 1 changes, key 2 vanishes and returns, key 3 is new on day 3.
+    import datetime as _dt
+    d1, d2, d3 = _dt.date(2026, 6, 1), _dt.date(2026, 6, 2), _dt.date(2026, 6, 3)
+    rows = [(d1, 1, "a"), (d1, 2, "b"), (d2, 1, "a2"), (d3, 1, "a3"), (d3, 2, "b2"), (d3, 3, "c")]
+    days = spark.createDataFrame(rows, "feed_date date, k long, v string")
+    empty = spark.createDataFrame([], "k long, v string, first_seen date, last_seen date")
+    at_once = changes.merge_current(empty, days, "k", ["k", "v"])
+    step = empty
+    for d in (d1, d2, d3, d2):
+        step = changes.merge_current(step, days.where(days.feed_date == d), "k", ["k", "v"])
+        step = spark.createDataFrame(step.collect(), step.schema)
+    assert sorted(map(tuple, step.collect())) == sorted(map(tuple, at_once.collect())) == [
+        (1, "a3", d1, d3), (2, "b2", d1, d3), (3, "c", d3, d3)]
