@@ -125,21 +125,21 @@ def _section_bounds(lines: DataFrame, marked: DataFrame) -> DataFrame:
     )
 
 
-def _first(cond: Column, *fields: str) -> Column:
-    """The lowest-numbered line meeting ``cond`` as a struct of ``fields``."""
-    return F.min(F.when(cond, F.struct(*[F.col(f) for f in fields])))
-
-
 def feed_sections(lines: DataFrame, dialect: str,
                   block_lines: int = DEFAULT_BLOCK_LINES,
                   broadcast_limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Every section of every file with its facts, persisted for reuse.
+    """Every section of every file with its facts.
 
     Columns: ``feed_file, hdr_line, end_line, table_name, column_line,
     columns, footer_line, footer_count, data_end, data_lines``.
     ``data_end`` is the last line that may hold data (the line before the
     first footer in the dynamic dialect).  ``data_lines`` counts lines that are
-    not the column line, not a footer and not blank, up to ``data_end``.
+    not the column line, not a footer and not blank, up to ``data_end``
+    (typed dialect; the dynamic loads count bound records instead).
+
+    Section facts come from one hash aggregation of line numbers; the text
+    of the few lines it picks (column lines and first footers) is then
+    fetched with a broadcast join, so no aggregation buffers line text.
     """
     norm = normalize_lines(lines, dialect)
     marked = mark_lines(norm, dialect)
@@ -150,42 +150,52 @@ def feed_sections(lines: DataFrame, dialect: str,
         "hdr_line", "end_line", block_lines, broadcast_limit, n_bounds,
     )
     blank = is_blank(F.col("line"))
+    ftr = F.col("is_ftr")
     if dialect == "typed":
-        first_col = _first(~F.col("is_ftr"), "line_no", "line")
+        candidate = ~ftr
     else:
-        first_col = _first(F.lit(True), "line_no", "line", "is_ftr")
+        candidate = F.lit(True)
     stats = tagged.groupBy("feed_file", "hdr_line").agg(
-        first_col.alias("_col"),
-        _first(F.col("is_ftr"), "line_no", "line").alias("_ftr"),
-        F.count_if(~F.col("is_ftr") & ~blank).alias("_content"),
+        F.min(F.when(candidate, F.col("line_no"))).alias("_first"),
+        F.min(F.when(candidate & ~blank, F.col("line_no"))).alias("_first_text"),
+        F.min(F.when(ftr, F.col("line_no"))).alias("footer_line"),
+        F.count_if(~ftr & ~blank).alias("_content"),
     )
-    col_ok = F.col("_col").isNotNull()
-    if dialect == "dynamic":
-        col_ok = col_ok & ~F.col("_col.is_ftr")
-    column_line = F.when(col_ok, F.col("_col.line_no"))
-    column_text = F.when(col_ok, F.col("_col.line"))
-    columns = split_fields(column_text)
+    if dialect == "typed":
+        column_line = F.col("_first")
+    else:
+        column_line = F.when(F.col("footer_line").isNull() | (F.col("_first") != F.col("footer_line")),
+                             F.col("_first"))
+    stats, _ = materialize_small(stats.withColumn("column_line", column_line))
+    wanted = stats.select("feed_file", F.col("column_line").alias("line_no")).unionByName(
+        stats.select("feed_file", F.col("footer_line").alias("line_no"))).where(F.col("line_no").isNotNull())
+    texts = marked.select("feed_file", "line_no", "line").join(
+        broadcast_if_small(wanted, 2 * n_bounds, broadcast_limit), ["feed_file", "line_no"], "left_semi")
+    col_text = texts.select("feed_file", F.col("line_no").alias("column_line"), F.col("line").alias("_col_text"))
+    ftr_text = texts.select("feed_file", F.col("line_no").alias("footer_line"), F.col("line").alias("_ftr_text"))
+    facts = stats.join(col_text, ["feed_file", "column_line"], "left").join(ftr_text, ["feed_file", "footer_line"], "left")
+    columns = split_fields(F.col("_col_text"))
     if dialect == "dynamic":
         columns = F.transform(columns, lambda c: strip(c))
-    footer = F.col("_ftr.line")
+    footer = F.col("_ftr_text")
     footer_count = F.when(footer.rlike(FTR_COUNT_RE),
                           F.regexp_extract(footer, FTR_COUNT_RE, 1).try_cast("bigint"))
     if dialect == "typed":
         data_end = F.col("end_line")
-        data_lines = F.col("_content") - F.when(col_ok & ~is_blank(column_text), 1).otherwise(0)
+        column_counted = F.col("column_line").isNotNull() & (F.col("_first_text") == F.col("column_line"))
+        data_lines = F.col("_content") - F.when(column_counted, 1).otherwise(0)
     else:
-        data_end = F.coalesce(F.col("_ftr.line_no") - 1, F.col("end_line"))
-        data_lines = F.lit(None).cast("bigint")  # counted when records are bound
-    sections = bounds.join(stats, ["feed_file", "hdr_line"], "left").select(
+        data_end = F.coalesce(F.col("footer_line") - 1, F.col("end_line"))
+        data_lines = F.lit(None).cast("bigint")
+    return bounds.join(facts, ["feed_file", "hdr_line"], "left").select(
         "feed_file", "hdr_line", "end_line", "table_name",
-        column_line.alias("column_line"),
-        columns.alias("columns"),
-        F.col("_ftr.line_no").alias("footer_line"),
+        "column_line",
+        F.when(F.col("column_line").isNotNull(), columns).alias("columns"),
+        "footer_line",
         footer_count.alias("footer_count"),
         data_end.alias("data_end"),
         F.coalesce(data_lines, F.lit(0)).cast("bigint").alias("data_lines"),
     )
-    return sections
 
 
 def section_data_lines(lines: DataFrame, sections: DataFrame, dialect: str,
