@@ -8,13 +8,11 @@ a value across a day boundary.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MICROS_PER_DAY = 86_400_000_000
-_EPOCH_NTZ = _dt.datetime(1970, 1, 1)
+_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 # A time of day followed by a zone designator: 'Z', 'UTC' or a numeric offset.
 _ZONED_RE = r"(?i)[T ]\d{1,2}:\d{2}(:\d{2}(\.\d*)?)?\s*(Z|UTC|[+-]\d{1,2}(:?\d{2})?)$"
@@ -52,10 +50,15 @@ def parse_timestamp(text: Column) -> Column:
     s = F.trim(text)
     zoned = s.try_cast("timestamp")
     wall = s.try_cast("timestamp_ntz")
-    as_utc = F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ), wall))
+    as_utc = F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), wall))
     return F.when(s.rlike(_ZONED_RE), zoned).otherwise(as_utc)
 
 
+def plus_days(ts: Column, days: int) -> Column:
+    """``ts`` moved by a whole number of 24-hour days, whatever the session zone's clock changes."""
+    return F.timestamp_micros(F.unix_micros(ts) + F.lit(days * _MICROS_PER_DAY))
+
+
 def whole_days_between(start: Column, end: Column) -> Column:
     """Whole days from ``start`` to ``end``, rounded down."""
     micros = F.unix_micros(end) - F.unix_micros(start)

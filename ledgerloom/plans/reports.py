@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import SUM_TYPE, is_active, segment_of, total
-from ledgerloom.functions.time import utc_date, utc_month, utc_timestamp_literal, whole_days_between
+from ledgerloom.functions.time import plus_days, utc_date, utc_month, utc_timestamp_literal, whole_days_between
 from ledgerloom.operators.joins import hot_keys, skew_split_join
 from ledgerloom.plans.common import read_table
 
@@ -372,7 +372,7 @@ def dormant_accounts_of(accounts: DataFrame, transactions: DataFrame, as_of: str
         .groupBy("AccountID").agg(F.max("TransactionDateTime").alias("last_transaction_at"))
     j = active.join(last, "AccountID", "left")
     dormant = F.col("last_transaction_at").isNull() | (
-        F.col("last_transaction_at") < cutoff - F.expr(f"INTERVAL {idle_days} DAYS"))
+        F.col("last_transaction_at") < plus_days(cutoff, -idle_days))
     return j.where(dormant).select(
         "AccountID", "last_transaction_at",
         whole_days_between(F.col("last_transaction_at"), cutoff).alias("days_idle"))
@@ -386,7 +386,7 @@ def dormant_accounts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS
 
 def card_expiry_watch_of(cards: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = 60) -> DataFrame:
     start = utc_timestamp_literal(as_of)
-    end = start + F.expr(f"INTERVAL {days} DAYS")
+    end = plus_days(start, days)
     keep = is_active(F.col("Status")) & (F.col("ExpiryDate") >= start) & (F.col("ExpiryDate") < end)
     return cards.where(keep).select("CardID", "AccountID", "ExpiryDate",
                                     whole_days_between(start, F.col("ExpiryDate")).alias("days_to_expiry"))
@@ -421,7 +421,7 @@ def account_open_cohorts_of(accounts: DataFrame) -> DataFrame:
         F.col("OpenDate").alias("o"), close.isNull().alias("n"), (-F.unix_micros(close)).alias("c"),
         close.alias("close"))).alias("_r"))
     opened, closed = F.col("_r.o"), F.col("_r.close")
-    in_year = closed.isNotNull() & (closed < opened + F.expr("INTERVAL 365 DAYS"))
+    in_year = closed.isNotNull() & (closed < plus_days(opened, 365))
     per = chosen.select(utc_month(opened).alias("cohort_month"), in_year.alias("_in_year"))
     return per.groupBy("cohort_month").agg(
         F.count("*").alias("accounts"), F.count_if("_in_year").alias("closed_in_year"),
