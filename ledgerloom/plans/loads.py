@@ -112,6 +112,7 @@ def load_typed_feed(spark: SparkSession, lines: DataFrame, store: Store,
               if spec.section in present}
     written = sink_route_tables(tables, store, "overwrite")
     _drop_staged(spark, staged_path)
+    kept[0].unpersist()
     return written
 
 
@@ -376,6 +377,7 @@ def load_dynamic_feed(spark: SparkSession, lines: DataFrame, store: Store,
                                      for n in columns[table]])
     appended = sink_route_tables(tables, store, "append", load_id)
     _drop_staged(spark, staged_path)
+    sections[0].unpersist()
     return appended
 
 
