@@ -49,6 +49,7 @@ def reporting_chains_of(employees: DataFrame) -> DataFrame:
         j = state.join(target, state["ptr"] == target["_t"], "left")
         walking = F.col("status").isNull()
         lands = walking & F.col("_status").isNotNull()
+        previous = state
         state = stable(j.select(
             "EmployeeID",
             F.when(walking & ~lands, F.col("_ptr")).alias("ptr"),
@@ -57,6 +58,7 @@ def reporting_chains_of(employees: DataFrame) -> DataFrame:
             F.when(lands, F.col("_top")).otherwise(F.col("top")).alias("top"),
             F.when(lands, F.col("dist") + F.col("_depth")).otherwise(F.col("depth")).alias("depth"),
         ))
+        previous.unpersist()
     cycle = F.col("status").isNull()
     return state.select(
         "EmployeeID",
@@ -94,10 +96,13 @@ def ancestors_of(employees: DataFrame) -> DataFrame:
         both = pairs.unionByName(ext).groupBy("a", "m").agg(F.min("d").alias("d"))
         grown = stable(both)
         same = grown.count() == pairs.count()
+        pairs.unpersist()
         pairs = grown
         nxt = jump.alias("x").join(jump.alias("y"), F.col("x.anc") == F.col("y.node")).select(
             F.col("x.node").alias("node"), F.col("y.anc").alias("anc"))
+        old_jump = jump
         jump = stable(nxt)
+        old_jump.unpersist()
         step *= 2
         if same and jump.limit(1).count() == 0:
             break
@@ -151,6 +156,7 @@ def connected_groups(edges: DataFrame, node: str = "CustomerID", key: str = "key
         new = stable(short)
         changed = new.join(labels.withColumnRenamed("label", "_old"), node).where(F.col("label") != F.col("_old")) \
             .limit(1).count()
+        labels.unpersist()
         labels = new
         if changed == 0:
             return labels
