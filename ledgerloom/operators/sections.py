@@ -27,6 +27,7 @@ underscores (lower-cased), and closes it at the first footer.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -128,7 +129,18 @@ def _section_bounds(lines: DataFrame, marked: DataFrame) -> DataFrame:
 def feed_sections(lines: DataFrame, dialect: str,
                   block_lines: int = DEFAULT_BLOCK_LINES,
                   broadcast_limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Every section of every file with its facts.
+    """Every section of every file with its facts (see :func:`feed_section_table`)."""
+    return feed_section_table(lines, dialect, block_lines, broadcast_limit)[0]
+
+
+def feed_section_table(lines: DataFrame, dialect: str,
+                       block_lines: int = DEFAULT_BLOCK_LINES,
+                       broadcast_limit: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, int]:
+    """Every section of every file with its facts, and the number of sections.
+
+    The count is measured once, on the opening lines; tables derived from
+    the sections (kept sections, sections of one table) are no larger, so
+    they reuse it as their size bound instead of being counted again.
 
     Columns: ``feed_file, hdr_line, end_line, table_name, column_line,
     columns, footer_line, footer_count, data_end, data_lines``.
@@ -166,7 +178,7 @@ def feed_sections(lines: DataFrame, dialect: str,
     else:
         column_line = F.when(F.col("footer_line").isNull() | (F.col("_first") != F.col("footer_line")),
                              F.col("_first"))
-    stats, _ = materialize_small(stats.withColumn("column_line", column_line))
+    stats = stats.withColumn("column_line", column_line).persist(StorageLevel.MEMORY_AND_DISK)
     wanted = stats.select("feed_file", F.col("column_line").alias("line_no")).unionByName(
         stats.select("feed_file", F.col("footer_line").alias("line_no"))).where(F.col("line_no").isNotNull())
     texts = marked.select("feed_file", "line_no", "line").join(
@@ -187,7 +199,7 @@ def feed_sections(lines: DataFrame, dialect: str,
     else:
         data_end = F.coalesce(F.col("footer_line") - 1, F.col("end_line"))
         data_lines = F.lit(None).cast("bigint")
-    return bounds.join(facts, ["feed_file", "hdr_line"], "left").select(
+    table = bounds.join(facts, ["feed_file", "hdr_line"], "left").select(
         "feed_file", "hdr_line", "end_line", "table_name",
         "column_line",
         F.when(F.col("column_line").isNotNull(), columns).alias("columns"),
@@ -196,6 +208,7 @@ def feed_sections(lines: DataFrame, dialect: str,
         data_end.alias("data_end"),
         F.coalesce(data_lines, F.lit(0)).cast("bigint").alias("data_lines"),
     )
+    return table, n_bounds
 
 
 def section_data_lines(lines: DataFrame, sections: DataFrame, dialect: str,

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +20,7 @@ from ledgerloom.functions.text import split_fields
 from ledgerloom.operators.binding import CSV_OPTIONS, bind_line, has_repeated_names, split_delimited_rows
 from ledgerloom.operators.sections import (
     DEFAULT_BLOCK_LINES,
+    feed_section_table,
     feed_sections,
     filter_known_tables,
     keep_last_section,
@@ -39,7 +41,13 @@ from ledgerloom.sources.sinks import Store, _fs, scan_table, sink_overwrite, sin
 def typed_sections(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES,
                    broadcast_limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """All typed sections with their facts and whether each is the last of its table in its file."""
-    return keep_last_section(feed_sections(lines, "typed", block_lines, broadcast_limit))
+    return typed_section_table(lines, block_lines, broadcast_limit)[0]
+
+
+def typed_section_table(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES,
+                        broadcast_limit: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, int]:
+    sections, n = feed_section_table(lines, "typed", block_lines, broadcast_limit)
+    return keep_last_section(sections), n
 
 
 def typed_kept_sections(lines: DataFrame, registry: dict[str, TableSpec] | None = None,
@@ -47,13 +55,14 @@ def typed_kept_sections(lines: DataFrame, registry: dict[str, TableSpec] | None
                         broadcast_limit: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, int]:
     """Registered sections the typed load keeps (the last per table per file), persisted, and their count."""
     registry = registry or bank_registry()
-    sections = typed_sections(lines, block_lines, broadcast_limit)
+    sections, n = typed_section_table(lines, block_lines, broadcast_limit)
     kept = filter_known_tables(sections, list(registry)).where("kept")
     targets = F.create_map(*[x for s in registry.values() for x in (F.lit(s.section), F.lit(s.target))])
-    return materialize_small(kept.select(
+    kept = kept.select(
         "feed_file", "hdr_line", "table_name", "column_line", "data_end", "data_lines",
         targets[F.col("table_name")].alias("target_table"),
-    ))
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    return kept, n
 
 
 def typed_kept_rows(lines: DataFrame, registry: dict[str, TableSpec] | None = None,
@@ -174,7 +183,7 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tagged_data_lines_of(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
     """Every typed data line with its section's opening line and table name."""
-    sections, n = materialize_small(feed_sections(lines, "typed", block_lines))
+    sections, n = feed_section_table(lines, "typed", block_lines)
     rows = section_data_lines(lines, sections.select("feed_file", "hdr_line", "table_name", "column_line",
                                                      "data_end"), "typed", block_lines, sections_rows=n)
     return rows.select("feed_file", "line_no", "hdr_line", "table_name", "line")
@@ -295,10 +304,12 @@ def rejected_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dynamic_sections(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES,
                      broadcast_limit: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, int]:
-    """Dynamic sections with their column lists, persisted, and their count."""
-    return materialize_small(feed_sections(lines, "dynamic", block_lines, broadcast_limit).select(
+    """Dynamic sections with their column lists, persisted, and a bound on their count."""
+    sections, n = feed_section_table(lines, "dynamic", block_lines, broadcast_limit)
+    return sections.select(
         "feed_file", "hdr_line", "table_name", "columns", "column_line", "data_end",
-        F.coalesce(has_repeated_names(F.col("columns")), F.lit(False)).alias("repeated_names")))
+        F.coalesce(has_repeated_names(F.col("columns")), F.lit(False)).alias("repeated_names"),
+    ).persist(StorageLevel.MEMORY_AND_DISK), n
 
 
 def dynamic_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES,
