@@ -20,7 +20,7 @@ from ledgerloom.plans.common import feed_lines, job_store
 from ledgerloom.plans.loads import dynamic_records
 from ledgerloom.registry import bank_registry
 from ledgerloom.sources.feed import feed_date
-from ledgerloom.sources.sinks import Store, scan_table, sink_overwrite, table_exists
+from ledgerloom.sources.sinks import Store, scan_table, sink_append, sink_overwrite, table_exists
 
 ACCOUNT_COLUMNS = bank_registry()["ACCOUNTS"].columns
 CUSTOMER_COLUMNS = bank_registry()["CUSTOMERS"].columns
@@ -195,15 +195,69 @@ def version_history(snapshots: DataFrame, key: str, columns: list[str]) -> DataF
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
+def merge_history(history: DataFrame, snapshots: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Merge new export days into a stored type-2 history.
+
+    Only keys present in ``snapshots`` are rebuilt: their current version and
+    the new days are ordered by date, a version starts where values change,
+    numbering continues from the stored version, and the current version is
+    closed (``valid_to`` set, no longer current) when a newer one starts.
+    Re-applying the latest days changes nothing.
+    """
+    others = [c for c in columns if c != key]
+    touched = snapshots.select(key).distinct()
+    current = history.where("is_current").join(touched, key, "left_semi").select(
+        key, F.col("valid_from").alias("feed_date"), *others,
+        F.col("version").alias("_base"), F.lit(True).alias("_old"))
+    incoming = snapshots.select(key, "feed_date", *others, F.lit(None).cast("int").alias("_base"),
+                                F.lit(False).alias("_old"))
+    seq = current.unionByName(incoming)
+    order = Window.partitionBy(key).orderBy("feed_date", F.col("_old").desc())
+    changed = F.lag("feed_date").over(order).isNull()
+    for c in others:
+        changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(order))
+    starts = seq.withColumn("_start", changed).where("_start")
+    by_version = Window.partitionBy(key).orderBy("feed_date", F.col("_old").desc())
+    base = F.coalesce(F.max("_base").over(Window.partitionBy(key)), F.lit(1))
+    rebuilt = starts.select(
+        key,
+        (base + F.row_number().over(by_version) - 1).cast("int").alias("version"),
+        F.col("feed_date").alias("valid_from"),
+        F.lead("feed_date").over(by_version).alias("valid_to"),
+        *others,
+    ).withColumn("is_current", F.col("valid_to").isNull())
+    kept = history.join(touched, key, "left_anti").unionByName(
+        history.where(~F.col("is_current")).join(touched, key, "left_semi"))
+    return kept.unionByName(rebuilt.select(*history.columns))
+
+
+def _history_job(spark: SparkSession, store: Store, records: DataFrame, table: str, section: str, key: str,
+                 columns: list[str], out_columns: list[str]) -> DataFrame:
+    """Apply the export days not yet in ``table``'s day log, then record them."""
+    snaps = daily_snapshots(records, section, columns, key)
+    log = f"{table}_days"
+    if table_exists(spark, store, log):
+        snaps = snaps.join(spark.read.parquet(store.path(log)), "feed_date", "left_anti")
+    if table_exists(spark, store, table):
+        history = scan_table(spark, store, table)
+    else:
+        empty = snaps.drop("feed_date").limit(0)
+        history = empty.select(key, F.lit(None).cast("int").alias("version"), F.lit(None).cast("date").alias(
+            "valid_from"), F.lit(None).cast("date").alias("valid_to"), F.lit(None).cast("boolean").alias(
+            "is_current"), *[c for c in columns if c != key])
+    merged = merge_history(history, snaps, key, columns).select(*out_columns)
+    sink_overwrite(merged, store, table)
+    days = snaps.select("feed_date").distinct()
+    sink_append(days, store, log)
+    return scan_table(spark, store, table)
+
+
 def customers_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer version across export days with its validity interval, stored."""
-    snaps = daily_snapshots(_records(spark, data_dir), "customers", CUSTOMER_COLUMNS, "CustomerID")
-    hist = version_history(snaps, "CustomerID", CUSTOMER_COLUMNS)
-    out = hist.select("CustomerID", "version", "valid_from", "valid_to", "is_current",
-                      *[c for c in CUSTOMER_COLUMNS if c != "CustomerID"])
-    store = job_store(spark, data_dir)
-    sink_overwrite(out, store, "customers_history")
-    return scan_table(spark, store, "customers_history")
+    """Every customer version across export days, merged into the stored history."""
+    out = ["CustomerID", "version", "valid_from", "valid_to", "is_current"] + [
+        c for c in CUSTOMER_COLUMNS if c != "CustomerID"]
+    return _history_job(spark, job_store(spark, data_dir), _records(spark, data_dir), "customers_history",
+                        "customers", "CustomerID", CUSTOMER_COLUMNS, out)
 
 
 def account_versions(records: DataFrame) -> DataFrame:
@@ -214,10 +268,14 @@ def account_versions(records: DataFrame) -> DataFrame:
 
 
 def accounts_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every account version across export days (balances, closures, reopenings), stored."""
+    """Every account version across export days (balances, closures, reopenings), merged and stored."""
     store = job_store(spark, data_dir)
-    sink_overwrite(account_versions(_records(spark, data_dir)), store, "accounts_history")
-    return scan_table(spark, store, "accounts_history")
+    out = ["AccountID", "version", "valid_from", "valid_to", "is_current"] + [
+        c for c in ACCOUNT_COLUMNS if c != "AccountID"]
+    full = _history_job(spark, store, _records(spark, data_dir), "accounts_history_full", "accounts", "AccountID",
+                        ACCOUNT_COLUMNS, out)
+    return full.select("AccountID", "version", "valid_from", "valid_to", "is_current", "Status", "CloseDate",
+                       F.col("CurrentBalance").try_cast("decimal(18,2)").alias("CurrentBalance"))
 
 
 def transactions_first_seen(records: DataFrame) -> DataFrame:

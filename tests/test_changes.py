@@ -164,3 +164,19 @@ def test_merge_current_day_by_day_equals_all_at_once(spark):
         step = spark.createDataFrame(step.collect(), step.schema)
     assert sorted(map(tuple, step.collect())) == sorted(map(tuple, at_once.collect())) == [
         (1, "a3", d1, d3), (2, "b2", d1, d3), (3, "c", d3, d3)]
+
+
+def test_history_merged_day_by_day_equals_full_history(spark):
+    # Made-up snapshots: key 1 changes twice and returns to an old value, key 2 skips a day, key 3 is new.
+    import datetime as _dt
+    days = [_dt.date(2026, 6, d) for d in (1, 2, 3, 4)]
+    rows = [(days[0], 1, "a"), (days[0], 2, "x"), (days[1], 1, "b"), (days[2], 1, "a"), (days[2], 3, "n"),
+            (days[3], 1, "a"), (days[3], 2, "y")]
+    snaps = spark.createDataFrame(rows, "feed_date date, k long, v string")
+    full = changes.version_history(snaps, "k", ["k", "v"]).select("k", "version", "valid_from", "valid_to",
+                                                                  "is_current", "v")
+    hist = spark.createDataFrame([], full.schema)
+    for d in days + [days[3]]:
+        hist = changes.merge_history(hist, snaps.where(snaps.feed_date == d), "k", ["k", "v"]).select(*full.columns)
+        hist = spark.createDataFrame(hist.collect(), full.schema)
+    assert sorted(map(tuple, hist.collect())) == sorted(map(tuple, full.collect()))
