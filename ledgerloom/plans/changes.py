@@ -10,6 +10,7 @@ rewrites the stored table once, atomically.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -59,7 +60,8 @@ def _export_dates(snapshots: DataFrame) -> DataFrame:
 def day_diff(snapshots: DataFrame, columns: list[str], key: str) -> DataFrame:
     """Classify every key of each export date against the previous export date.
 
-    Each snapshot row is read once and sent twice: as the current row of its
+    ``snapshots`` is read twice (for the export dates and for the pairing), so
+    callers persist it.  Each snapshot row is sent twice: as the current row of its
     own date and as the previous row of the next export date; one grouping by
     (date, key) then pairs them, so no full outer join reads the snapshots
     twice.
@@ -94,13 +96,13 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 def accounts_day_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's exported accounts against the previous export day."""
     snaps = daily_snapshots(_records(spark, data_dir), "accounts", ACCOUNT_COLUMNS, "AccountID")
-    return day_diff(snaps, ACCOUNT_COLUMNS, "AccountID")
+    return day_diff(snaps.persist(StorageLevel.MEMORY_AND_DISK), ACCOUNT_COLUMNS, "AccountID")
 
 
 def customers_day_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's exported customers against the previous export day."""
     snaps = daily_snapshots(_records(spark, data_dir), "customers", CUSTOMER_COLUMNS, "CustomerID")
-    return day_diff(snaps, CUSTOMER_COLUMNS, "CustomerID")
+    return day_diff(snaps.persist(StorageLevel.MEMORY_AND_DISK), CUSTOMER_COLUMNS, "CustomerID")
 
 
 def typed_account_values(snap: DataFrame) -> DataFrame:
