@@ -97,15 +97,24 @@ def attach_ranges(lines: DataFrame, ranges: DataFrame, lo: str, hi: str,
     ``ranges`` must hold ``feed_file``, ``lo`` and ``hi`` and may carry more
     columns; ranges of one file must not overlap.  The join key is
     ``(feed_file, block)``, so the work per key is bounded by ``block_lines``.
+
+    With ``ranges_rows`` (the number of ranges, measured by the caller) the
+    exploded block table is measured too, with one aggregation over the
+    ranges, and broadcast only when that count is within ``broadcast_limit``:
+    long ranges explode into many blocks, so the range count alone is not a
+    size bound.
     """
     b = F.lit(block_lines)
     nonempty = ranges.where(F.col(hi) > F.col(lo))
-    blocks = nonempty.withColumn(
-        "_block",
-        F.explode(F.sequence(((F.col(lo) + 1) / b).cast("long"), (F.col(hi) / b).cast("long"))),
-    )
+    first_block = ((F.col(lo) + 1) / b).cast("long")
+    last_block = (F.col(hi) / b).cast("long")
+    blocks = nonempty.withColumn("_block", F.explode(F.sequence(first_block, last_block)))
     if ranges_rows is not None:
-        blocks = broadcast_if_small(blocks, ranges_rows, broadcast_limit)
+        if ranges_rows <= broadcast_limit:
+            n_blocks = nonempty.select(F.sum(last_block - first_block + 1).alias("n")).first()["n"] or 0
+        else:
+            n_blocks = ranges_rows
+        blocks = broadcast_if_small(blocks, n_blocks, broadcast_limit)
     keyed = lines.withColumn("_block", (F.col("line_no") / b).cast("long"))
     joined = keyed.join(blocks, ["feed_file", "_block"], "inner")
     return joined.where((F.col("line_no") > F.col(lo)) & (F.col("line_no") <= F.col(hi))).drop("_block")
