@@ -6,8 +6,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a metadata table (sections, blocks, schemas) may have and still be broadcast.
-DEFAULT_BROADCAST_ROWS = 200_000
+# Rows a metadata table (sections, blocks, versions) may have and still be broadcast; its rows are
+# narrow (keys, line numbers, at most a column list), so this keeps a broadcast to tens of megabytes.
+DEFAULT_BROADCAST_ROWS = 100_000
 
 
 def materialize_small(df: DataFrame) -> tuple[DataFrame, int]:
