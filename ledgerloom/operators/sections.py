@@ -42,7 +42,7 @@ from ledgerloom.functions.text import (
     split_fields,
     strip,
 )
-from ledgerloom.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small, materialize_small
+from ledgerloom.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 DIALECTS = ("typed", "dynamic")
 DEFAULT_BLOCK_LINES = 1 << 16
@@ -88,34 +88,40 @@ def mark_lines(norm: DataFrame, dialect: str) -> DataFrame:
     )
 
 
+def _block_span(lo: str, hi: str, block_lines: int) -> tuple[Column, Column]:
+    b = F.lit(block_lines)
+    return ((F.col(lo) + 1) / b).cast("long"), (F.col(hi) / b).cast("long")
+
+
+def measure_ranges(ranges: DataFrame, lo: str, hi: str, block_lines: int = DEFAULT_BLOCK_LINES) -> int:
+    """Rows the block table of ``ranges`` will have once exploded, in one aggregation."""
+    first_block, last_block = _block_span(lo, hi, block_lines)
+    row = ranges.where(F.col(hi) > F.col(lo)).select(F.sum(last_block - first_block + 1).alias("n")).first()
+    return int(row["n"] or 0)
+
+
 def attach_ranges(lines: DataFrame, ranges: DataFrame, lo: str, hi: str,
                   block_lines: int = DEFAULT_BLOCK_LINES,
                   broadcast_limit: int = DEFAULT_BROADCAST_ROWS,
-                  ranges_rows: int | None = None) -> DataFrame:
+                  block_rows: int | None = None) -> DataFrame:
     """Join each line to the range of its file with ``lo < line_no <= hi``.
 
     ``ranges`` must hold ``feed_file``, ``lo`` and ``hi`` and may carry more
     columns; ranges of one file must not overlap.  The join key is
     ``(feed_file, block)``, so the work per key is bounded by ``block_lines``.
 
-    With ``ranges_rows`` (the number of ranges, measured by the caller) the
-    exploded block table is measured too, with one aggregation over the
-    ranges, and broadcast only when that count is within ``broadcast_limit``:
-    long ranges explode into many blocks, so the range count alone is not a
-    size bound.
+    ``block_rows`` is a measured upper bound on the exploded block table
+    (:func:`measure_ranges`); the table is broadcast only when it is within
+    ``broadcast_limit``.  Long ranges explode into many blocks, so the number
+    of ranges alone is not a size bound.  Without ``block_rows`` the join is
+    left to the planner.
     """
-    b = F.lit(block_lines)
+    first_block, last_block = _block_span(lo, hi, block_lines)
     nonempty = ranges.where(F.col(hi) > F.col(lo))
-    first_block = ((F.col(lo) + 1) / b).cast("long")
-    last_block = (F.col(hi) / b).cast("long")
     blocks = nonempty.withColumn("_block", F.explode(F.sequence(first_block, last_block)))
-    if ranges_rows is not None:
-        if ranges_rows <= broadcast_limit:
-            n_blocks = nonempty.select(F.sum(last_block - first_block + 1).alias("n")).first()["n"] or 0
-        else:
-            n_blocks = ranges_rows
-        blocks = broadcast_if_small(blocks, n_blocks, broadcast_limit)
-    keyed = lines.withColumn("_block", (F.col("line_no") / b).cast("long"))
+    if block_rows is not None:
+        blocks = broadcast_if_small(blocks, block_rows, broadcast_limit)
+    keyed = lines.withColumn("_block", (F.col("line_no") / F.lit(block_lines)).cast("long"))
     joined = keyed.join(blocks, ["feed_file", "_block"], "inner")
     return joined.where((F.col("line_no") > F.col(lo)) & (F.col("line_no") <= F.col(hi))).drop("_block")
 
@@ -147,9 +153,10 @@ def feed_section_table(lines: DataFrame, dialect: str,
                        broadcast_limit: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, int]:
     """Every section of every file with its facts, and the number of sections.
 
-    The count is measured once, on the opening lines; tables derived from
-    the sections (kept sections, sections of one table) are no larger, so
-    they reuse it as their size bound instead of being counted again.
+    The count returned is the number of blocks the sections span (at least
+    the number of sections), measured once with one aggregation; tables
+    derived from the sections (kept sections, data ranges inside them) span
+    no more blocks, so they reuse it as their size bound.
 
     Columns: ``feed_file, hdr_line, end_line, table_name, column_line,
     columns, footer_line, footer_count, data_end, data_lines``.
@@ -164,11 +171,13 @@ def feed_section_table(lines: DataFrame, dialect: str,
     """
     norm = normalize_lines(lines, dialect)
     marked = mark_lines(norm, dialect)
-    bounds, n_bounds = materialize_small(_section_bounds(lines, marked))
+    bounds = _section_bounds(lines, marked).persist(StorageLevel.MEMORY_AND_DISK)
+    n_blocks = measure_ranges(bounds, "hdr_line", "end_line", block_lines)
+    n_bounds = max(n_blocks, 1)
     tagged = attach_ranges(
         marked.where(~F.col("is_hdr")).drop("table_name"),
         bounds.select("feed_file", "hdr_line", "end_line"),
-        "hdr_line", "end_line", block_lines, broadcast_limit, n_bounds,
+        "hdr_line", "end_line", block_lines, broadcast_limit, n_blocks,
     )
     blank = is_blank(F.col("line"))
     ftr = F.col("is_ftr")
@@ -226,7 +235,9 @@ def section_data_lines(lines: DataFrame, sections: DataFrame, dialect: str,
                        sections_rows: int | None = None) -> DataFrame:
     """Data lines of the given sections: after the column line, up to ``data_end``.
 
-    Footer and blank lines are never data.  Returns ``feed_file, line_no,
+    ``sections_rows`` is a measured bound on the blocks the sections span (as
+    returned by :func:`feed_section_table`).  Footer and blank lines are never
+    data.  Returns ``feed_file, line_no,
     line`` plus every column of ``sections`` except the range bounds.
     """
     norm = normalize_lines(lines, dialect)
@@ -267,7 +278,8 @@ def tag_sections(lines: DataFrame, dialect: str, block_lines: int = DEFAULT_BLOC
     """
     norm = normalize_lines(lines, dialect)
     marked = mark_lines(norm, dialect)
-    bounds, n = materialize_small(_section_bounds(lines, marked))
+    bounds = _section_bounds(lines, marked).persist(StorageLevel.MEMORY_AND_DISK)
+    n = measure_ranges(bounds, "hdr_line", "end_line", block_lines)
     return attach_ranges(marked.where(~F.col("is_hdr")).drop("table_name", "is_hdr"),
                          bounds, "hdr_line", "end_line", block_lines, broadcast_limit, n).drop("end_line")
 

@@ -57,13 +57,15 @@ def test_scan_is_pruned_and_filtered(spark):
 
 
 def test_block_table_is_broadcast_only_within_its_measured_size(spark):
-    from ledgerloom.operators.sections import attach_ranges
+    from ledgerloom.operators.sections import attach_ranges, measure_ranges
 
     # Made-up lines and two long ranges: few ranges, but many blocks once exploded.
     lines = spark.range(1, 2001).selectExpr("'f' AS feed_file", "id AS line_no", "'x' AS line")
     ranges = spark.createDataFrame([("f", 0, 1000), ("f", 1000, 2000)], "feed_file string, lo long, hi long")
-    hinted = attach_ranges(lines, ranges, "lo", "hi", block_lines=10, broadcast_limit=500, ranges_rows=2)
-    not_hinted = attach_ranges(lines, ranges, "lo", "hi", block_lines=10, broadcast_limit=100, ranges_rows=2)
+    n = measure_ranges(ranges, "lo", "hi", block_lines=10)
+    assert n == 202
+    hinted = attach_ranges(lines, ranges, "lo", "hi", block_lines=10, broadcast_limit=500, block_rows=n)
+    not_hinted = attach_ranges(lines, ranges, "lo", "hi", block_lines=10, broadcast_limit=100, block_rows=n)
     assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
     assert "broadcast" not in not_hinted._jdf.queryExecution().analyzed().toString().lower()
     assert hinted.count() == not_hinted.count() == 2000
