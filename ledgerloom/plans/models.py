@@ -285,3 +285,26 @@ def balance_forecast_of(transactions: DataFrame, accounts: DataFrame, as_of: str
 def balance_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's forecast end-of-month balance for the next three months."""
     return balance_forecast_of(read_table(spark, data_dir, "transactions"), read_table(spark, data_dir, "accounts"))
+
+
+def loan_risk_by_branch_of(loans: DataFrame, scored: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Default risk per branch and loan type: loans scored, mean score, share flagged, defaults seen.
+
+    ``scored`` is the output of :func:`loan_default_scores` (one row per
+    labelled loan); the join to the loans is on the loan's key and the
+    result has one row per (BranchID, LoanType), NULL forming its own group.
+    """
+    j = scored.join(loans.select("LoanID", "BranchID", "LoanType"), "LoanID")
+    return j.groupBy("BranchID", "LoanType").agg(
+        F.count("*").alias("loans"),
+        F.avg("default_score").alias("mean_score"),
+        (F.count_if(F.col("default_score") >= F.lit(threshold)) / F.count("*")).cast("double").alias("flagged_share"),
+        F.sum("label").cast("bigint").alias("defaults"),
+    )
+
+
+def loan_risk_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default-risk summary per branch and loan type from the default model's scores."""
+    loans = read_table(spark, data_dir, "loans")
+    scored, _ = loan_default_scores(loans, read_table(spark, data_dir, "loan_payments"), job_store(spark, data_dir))
+    return loan_risk_by_branch_of(loans, scored)

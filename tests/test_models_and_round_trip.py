@@ -84,3 +84,14 @@ def test_backfill_restart_loads_each_file_once(spark, scratch_dir):
     tables = dynamic_records(lines).groupBy("table_name").count().collect()
     for r in tables:
         assert spark.read.parquet(store.path(r["table_name"])).count() == r["count"]
+
+
+def test_loan_risk_by_branch_covers_every_labelled_loan(spark):
+    d = f"{data_root()}/sf0.01"
+    loans = read_table(spark, d, "loans")
+    scored, _ = models.loan_default_scores(loans, read_table(spark, d, "loan_payments"))
+    out = models.loan_risk_by_branch_of(loans, scored).collect()
+    labelled = loans.where(F.col("Status").isNotNull())
+    assert sum(r["loans"] for r in out) == labelled.count()
+    assert sum(r["defaults"] for r in out) == labelled.where(F.col("Status") == "Defaulted").count()
+    assert all(0.0 <= r["mean_score"] <= 1.0 and 0.0 <= r["flagged_share"] <= 1.0 for r in out)
