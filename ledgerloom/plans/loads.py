@@ -129,9 +129,13 @@ def typed_load_report(spark: SparkSession, written: dict[str, int]) -> DataFrame
     return spark.createDataFrame(sorted(written.items()), "target_table string, rows_written bigint")
 
 
-def typed_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed load of every daily export in ``data_dir``; rows written per table."""
-    written = load_typed_feed(spark, feed_lines(spark, data_dir), job_store(spark, data_dir))
+def _files(lines: DataFrame, files: list[str] | None) -> DataFrame:
+    return lines if files is None else lines.where(F.col("feed_file").isin(list(files)))
+
+
+def typed_feed_load(spark: SparkSession, data_dir: str, files: list[str] | None = None) -> DataFrame:
+    """Typed load of the daily exports in ``data_dir`` (all, or ``files``); rows written per table."""
+    written = load_typed_feed(spark, _files(feed_lines(spark, data_dir), files), job_store(spark, data_dir))
     return typed_load_report(spark, written)
 
 
@@ -194,9 +198,10 @@ def tagged_data_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged_data_lines_of(feed_lines(spark, data_dir))
 
 
-def feed_sections_of(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+def feed_sections_of(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES,
+                     dialects: tuple[str, ...] = ("typed", "dynamic")) -> DataFrame:
     out = None
-    for dialect in ("typed", "dynamic"):
+    for dialect in dialects:
         s = feed_sections(lines, dialect, block_lines).select(
             F.lit(dialect).alias("dialect"), "feed_file", "hdr_line", "end_line", "table_name",
             "column_line", "columns", "footer_count")
@@ -204,9 +209,10 @@ def feed_sections_of(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -
     return out
 
 
-def feed_sections_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every section of every export under both dialects, with its line range and footer."""
-    return feed_sections_of(feed_lines(spark, data_dir))
+def feed_sections_report(spark: SparkSession, data_dir: str,
+                         dialects: tuple[str, ...] = ("typed", "dynamic")) -> DataFrame:
+    """Every section of every export under the given dialects (default both), with its line range and footer."""
+    return feed_sections_of(feed_lines(spark, data_dir), dialects=dialects)
 
 
 def last_section_per_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -392,9 +398,9 @@ def load_dynamic_feed(spark: SparkSession, lines: DataFrame, store: Store,
     return appended
 
 
-def dynamic_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dynamic append load of every daily export; rows appended per table."""
-    appended = load_dynamic_feed(spark, feed_lines(spark, data_dir), job_store(spark, data_dir))
+def dynamic_feed_load(spark: SparkSession, data_dir: str, files: list[str] | None = None) -> DataFrame:
+    """Dynamic append load of the daily exports (all, or ``files``); rows appended per table."""
+    appended = load_dynamic_feed(spark, _files(feed_lines(spark, data_dir), files), job_store(spark, data_dir))
     return spark.createDataFrame(sorted(appended.items()), "table_name string, rows_appended bigint")
 
 

@@ -224,3 +224,15 @@ def test_bronze_lineage(spark, folder):
         want[(k["feed_file"], norm(k["line_no"])) + tuple(norm(v) for v in r)] += 1
     got = Counter(tuple(norm(v) for v in r) for r in loads.bronze_transactions_lineage(spark, d).collect())
     assert got == want
+
+
+def test_typed_load_of_a_file_set(spark):
+    d = f"{data_root()}/sf0.01"
+    files = walk.load_lines(d)
+    one = sorted(files)[0]
+    kept = walk.typed_kept({one: files[one]}, set(BANK_SCHEMAS))
+    want = Counter("bronze_" + k["table_name"].lower() for k in kept)
+    got = {r["target_table"]: r["rows_written"] for r in loads.typed_feed_load(spark, d, files=[one]).collect()}
+    assert got == dict(want)
+    only_typed = loads.feed_sections_report(spark, d, dialects=("typed",))
+    assert {r["dialect"] for r in only_typed.collect()} == {"typed"}
