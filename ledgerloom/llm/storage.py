@@ -1,0 +1,25 @@
+"""Intermediate tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as a Parquet table and read back.
+
+    Later steps start from the files, so a lost executor replays none of the
+    work before them.  The table lies in the cluster's checkpoint folder
+    (``spark.checkpoint.dir``), or in the warehouse folder where none is set, and
+    is deleted when the application ends.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    shared = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.sql.warehouse.dir")
+    folder = f"{shared.rstrip('/')}/tables-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    path = sc._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(sc._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(folder)
