@@ -10,7 +10,7 @@ shorter.
   A pair at the threshold of 0.8 shares no table with a chance of 1 in 10,000.
 * Documents with equal sets are one candidate, so copies are never paired.
 * Documents that share a key meet one centre per key, never all pairs, and links are confirmed on the
-  full sets.  What still shares a key without being in one group is then compared directly, so that links
+  full sets.  The centre is the document with the commonest minhashes, the likeliest to be the origin of a group.  What still shares a key without being in one group is then compared directly, so that links
   between documents other than the centres are found too.
 
 NULL, empty and blank texts have no set and are linked with nothing.  Repeated rows
@@ -35,11 +35,11 @@ from ledgerloom.plans.hierarchy import connected_groups
 
 COLLECTIONS = 12
 PER_COLLECTION = 2
-#: Rounds in which documents meet the centre of each key before the rest is compared directly.
-CENTRE_ROUNDS = 2
-#: A sketch of one byte for each of 256 ranges of hashes; it errs by 0.04 or less at the threshold.
+#: A sketch of one byte for each of 256 ranges of hashes; its standard error at the threshold is 0.035.
 SKETCH_BINS = 256
-SKETCH_MARGIN = 0.16
+SKETCH_MARGIN = 0.14
+#: Keys with more open classes carry the full sets, so that their join gives links only, not candidates.
+CROWDED = 200
 SIGNED = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, collections array<bigint>, sketch array<bigint>"
 
 
@@ -101,46 +101,58 @@ def run_sets(docs: DataFrame, run_words: int) -> DataFrame:
 
 
 def table_keys(classes: DataFrame) -> DataFrame:
-    """(key, class_id): the table keys that at least two classes share.
+    """(key, class_id, common): the table keys that at least two classes share, and how common a class's minhashes are.
 
     A table key needs two equal collections, so collections that nobody shares are left out before they are combined.
     """
     each = classes.select("class_id", F.posexplode("collections").alias("i", "value"))
-    common = each.groupBy("i", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    common = each.groupBy("i", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     own = each.join(common, ["i", "value"]).groupBy("class_id").agg(
-        F.sort_array(F.collect_list(F.struct("i", "value"))).alias("c"))
+        F.sort_array(F.collect_list(F.struct("i", "value"))).alias("c"), F.sum("n").alias("common"))
     pairs = F.flatten(F.transform("c", lambda x, k: F.transform(
         F.slice("c", k + 2, F.size("c")), lambda y: F.xxhash64(x["i"], y["i"], x["value"], y["value"]))))
-    keys = stored(own.select("class_id", F.explode(pairs).alias("key")))
+    keys = stored(own.select("class_id", "common", F.explode(pairs).alias("key")))
     met = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    return keys.join(met, "key").select("key", "class_id")
+    return keys.join(met, "key").select("key", "class_id", "common")
 
 
-def _centre_pairs(keys: DataFrame, seed: int) -> DataFrame:
-    """(a, b): each class with the centre of every key it shares, where the two are not in one group yet."""
-    centres = keys.groupBy("key").agg(
-        F.min(F.struct(F.xxhash64(F.lit(seed), "class_id").alias("order"), "class_id", "group_id")).alias("c"),
-        F.min("group_id").alias("low"), F.max("group_id").alias("high")).where("low < high").select("key", "c")
-    return keys.join(centres, "key").where("group_id != c.group_id").select(
+def _centre_pairs(keys: DataFrame) -> DataFrame:
+    """(a, b): each class with the centre of every key it shares."""
+    centres = keys.groupBy("key").agg(F.max(F.struct("common", "class_id")).alias("c"))
+    return keys.join(centres, "key").where("class_id != c.class_id").select(
         F.col("c.class_id").alias("a"), F.col("class_id").alias("b")).distinct()
 
 
-def _remaining_pairs(keys: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
-    """(a, b): classes that share a key but no group and look alike by their sketches, each pair once."""
-    open_keys = keys.groupBy("key").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high")).where(
-        "low < high").select("key")
-    rows = keys.join(open_keys, "key").join(classes.select("class_id", "collections", "sketch"), "class_id")
-    a, b = (rows.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("class_id", "group_id", "collections", "sketch")])
-            for side in "ab")
+def _remaining_links(keys: DataFrame, classes: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """(a, b): links between classes that share a key but no group yet."""
+    open_keys = keys.groupBy("key").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high"),
+                                        F.count(F.lit(1)).alias("size")).where("low < high").select("key", "size")
+    rows = stored(keys.join(open_keys, "key").join(classes.select("class_id", "collections", "sketch"), "class_id"))
+    pairs = stored(_alike(rows.where(F.col("size") <= CROWDED), threshold))
+    crowded = rows.where(F.col("size") > CROWDED).join(sets.withColumnRenamed("doc_id", "class_id"), "class_id")
+    return _confirmed(pairs, sets, threshold).unionByName(_alike(crowded, threshold, full_sets=True))
+
+
+def _alike(rows: DataFrame, threshold: float, full_sets: bool = False) -> DataFrame:
+    """(a, b): classes of one key but two groups that look alike by their sketches, or by their sets; each pair once."""
+    a, b = (rows.select("key", *[F.col(c).alias(f"{c}_{side}") for c in rows.columns if c != "key"]) for side in "ab")
     same = F.filter(F.sequence(F.lit(0), F.lit(COLLECTIONS - 1)),
                     lambda i: F.get("collections_a", i) == F.get("collections_b", i))
     # Two classes may share many tables; the one of their first two equal collections stands for all.
     first = F.transform(F.slice(same, 1, 2), lambda i: F.struct(i.alias("i"), F.get("collections_a", i).alias("v")))
     own_table = F.transform(F.array(first), lambda p: F.xxhash64(p[0]["i"], p[1]["i"], p[0]["v"], p[1]["v"]))[0]
-    return a.join(b, "key").where(
-        (F.col("group_id_a") < F.col("group_id_b")) & (own_table == F.col("key"))
-        & (_sketched("sketch_a", "sketch_b") >= threshold - SKETCH_MARGIN)).select(
-        F.col("class_id_a").alias("a"), F.col("class_id_b").alias("b"))
+    alike = ((F.col("group_id_a") < F.col("group_id_b")) & (own_table == F.col("key"))
+             & (_sketched("sketch_a", "sketch_b") >= threshold - SKETCH_MARGIN))
+    if full_sets:
+        alike = alike & _overlap(threshold)
+    return a.join(b, "key").where(alike).select(F.col("class_id_a").alias("a"), F.col("class_id_b").alias("b"))
+
+
+def _overlap(threshold: float):
+    """Whether the sets ``runs_a`` and ``runs_b`` overlap by the threshold, in whole numbers."""
+    percent = round(threshold * 100)
+    common = F.size(F.array_intersect("runs_a", "runs_b")).cast("bigint")
+    return common * (100 + percent) >= (F.size("runs_a") + F.size("runs_b")) * percent
 
 
 def _fold(step: int):
@@ -161,19 +173,8 @@ def _sketched(a: str, b: str):
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose full sets overlap by the threshold."""
-    percent = round(threshold * 100)
     sets_a, sets_b = (sets.select(F.col("doc_id").alias(side), F.col("runs").alias(f"runs_{side}")) for side in "ab")
-    both = pairs.join(sets_b, "b").join(sets_a, "a").select(
-        "a", "b", F.size(F.array_intersect("runs_a", "runs_b")).cast("bigint").alias("common"),
-        (F.size("runs_a") + F.size("runs_b")).cast("bigint").alias("sizes"))
-    return both.where(F.col("common") * 100 >= (F.col("sizes") - F.col("common")) * percent).select("a", "b")
-
-
-def _grouped(keys: DataFrame, links: DataFrame | None) -> DataFrame:
-    """``keys`` with the current group of each class."""
-    if links is None:
-        return keys.withColumn("group_id", F.col("class_id"))
-    return keys.join(_groups(links), "class_id", "left").withColumn("group_id", F.coalesce("group_id", "class_id"))
+    return pairs.join(sets_b, "b").join(sets_a, "a").where(_overlap(threshold)).select("a", "b")
 
 
 def _groups(links: DataFrame) -> DataFrame:
@@ -192,11 +193,9 @@ def near_duplicate_groups(docs: DataFrame, run_words: int = 5, threshold: float
     keys = stored(table_keys(classes))
     sets = stored(run_sets(docs.join(keys.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id", "left_semi"),
                            run_words).dropDuplicates(["doc_id"]))
-    links = None
-    for seed in range(CENTRE_ROUNDS):
-        found = stored(_confirmed(_centre_pairs(_grouped(keys, links), seed), sets, threshold))
-        links = found if links is None else links.unionByName(found)
-    rest = stored(_confirmed(_remaining_pairs(stored(_grouped(keys, links)), classes, threshold), sets, threshold))
+    links = stored(_confirmed(_centre_pairs(keys), sets, threshold))
+    grouped = keys.join(_groups(links), "class_id", "left").withColumn("group_id", F.coalesce("group_id", "class_id"))
+    rest = stored(_remaining_links(stored(grouped), classes, sets, threshold))
     groups = _groups(links.unionByName(rest))
     named = classes.select("set_a", "set_b", "class_id").join(groups, "class_id", "left").select(
         "set_a", "set_b", F.coalesce("group_id", "class_id").alias("component_id"))
