@@ -1,26 +1,32 @@
-"""Cutting the lineage of iterative jobs so that a lost executor does not replay every round."""
+"""Intermediate tables that later steps read back, so that a lost executor does not replay the work before them."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame
 
 
-def stable(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` and cut its lineage.
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as a Parquet table of its own and read back.
 
-    With a checkpoint folder configured for the cluster (``spark.checkpoint.dir``)
-    the rows are written there and read back, so recovery never reruns earlier
-    rounds.  Without one the rows are persisted, which is recomputed from
-    lineage if an executor is lost.
+    Unlike a cached frame it belongs to one run only: a later run over the same
+    folder reads its input afresh and sees files that landed meanwhile.  The table lies in the
+    cluster's checkpoint folder (``spark.checkpoint.dir``), or in the warehouse folder where none is
+    set, and is deleted when the application ends.
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        conf_dir = sc.getConf().get("spark.checkpoint.dir", None)
-        if conf_dir:
-            sc.setCheckpointDir(conf_dir)
-    if sc.getCheckpointDir() is not None:
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    shared = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.sql.warehouse.dir")
+    folder = f"{shared.rstrip('/')}/tables-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    path = sc._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(sc._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+def stable(df: DataFrame) -> DataFrame:
+    """Materialise one round of an iterative job and cut its lineage: by a checkpoint where a folder is set for them."""
+    if df.sparkSession.sparkContext.getCheckpointDir() is not None:
         return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    return stored(df)

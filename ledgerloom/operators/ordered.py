@@ -44,8 +44,9 @@ def previous_in_key(df: DataFrame, key: str, order_cols: list[str], carry_cols:
 
 def running_max_in_key(df: DataFrame, key: str, order_cols: list[str], value: Column, bucket: str,
                        out: str) -> DataFrame:
-    """Add ``out``: the running maximum of ``value`` (NULLs ignored) along the key's order."""
-    within = Window.partitionBy(key, bucket).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    """Add ``out``: the running maximum of ``value`` (NULLs ignored) along the key's order; equal places share it."""
+    within = Window.partitionBy(key, bucket).orderBy(*order_cols).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
     local = df.withColumn("_v", value).withColumn("_run_local", F.max("_v").over(within))
     per_bucket = local.groupBy(key, bucket).agg(F.max("_v").alias("_bmax"))
     before = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)

@@ -15,7 +15,7 @@ Here the walk is replaced by joins that scale with the data:
 3. Section facts (column line, first footer, counts) come from one
    aggregation with map-side partial aggregation.
 
-The section table is persisted and counted; it is broadcast only when the
+The section table is stored for the run and counted; it is broadcast only when the
 count is within a limit, otherwise the block join runs as a shuffle join.
 
 Two dialects are supported.  ``typed`` keeps lines as sent (trailing CR and a
@@ -27,7 +27,6 @@ underscores (lower-cased), and closes it at the first footer.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +41,7 @@ from ledgerloom.functions.text import (
     split_fields,
     strip,
 )
+from ledgerloom.operators.lineage import stored
 from ledgerloom.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 DIALECTS = ("typed", "dynamic")
@@ -171,7 +171,7 @@ def feed_section_table(lines: DataFrame, dialect: str,
     """
     norm = normalize_lines(lines, dialect)
     marked = mark_lines(norm, dialect)
-    bounds = _section_bounds(lines, marked).persist(StorageLevel.MEMORY_AND_DISK)
+    bounds = stored(_section_bounds(lines, marked))
     n_blocks = measure_ranges(bounds, "hdr_line", "end_line", block_lines)
     n_bounds = max(n_blocks, 1)
     tagged = attach_ranges(
@@ -196,7 +196,7 @@ def feed_section_table(lines: DataFrame, dialect: str,
     else:
         column_line = F.when(F.col("footer_line").isNull() | (F.col("_first") != F.col("footer_line")),
                              F.col("_first"))
-    stats = stats.withColumn("column_line", column_line).persist(StorageLevel.MEMORY_AND_DISK)
+    stats = stored(stats.withColumn("column_line", column_line))
     wanted = stats.select("feed_file", F.col("column_line").alias("line_no")).unionByName(
         stats.select("feed_file", F.col("footer_line").alias("line_no"))).where(F.col("line_no").isNotNull())
     texts = marked.select("feed_file", "line_no", "line").join(
@@ -278,7 +278,7 @@ def tag_sections(lines: DataFrame, dialect: str, block_lines: int = DEFAULT_BLOC
     """
     norm = normalize_lines(lines, dialect)
     marked = mark_lines(norm, dialect)
-    bounds = _section_bounds(lines, marked).persist(StorageLevel.MEMORY_AND_DISK)
+    bounds = stored(_section_bounds(lines, marked))
     n = measure_ranges(bounds, "hdr_line", "end_line", block_lines)
     return attach_ranges(marked.where(~F.col("is_hdr")).drop("table_name", "is_hdr"),
                          bounds, "hdr_line", "end_line", block_lines, broadcast_limit, n).drop("end_line")

@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.lineage import stored
+
 # Rows a metadata table (sections, blocks, versions) may have and still be broadcast; its rows are
 # narrow (keys, line numbers, at most a column list), so this keeps a broadcast to tens of megabytes.
 DEFAULT_BROADCAST_ROWS = 100_000
 
 
 def materialize_small(df: DataFrame) -> tuple[DataFrame, int]:
-    """Persist a derived metadata table and return it with its row count.
-
-    The table is recomputed from its lineage if an executor holding it is lost,
-    so its contents must be deterministic.
-    """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Store a derived metadata table for this run and return it with its row count."""
+    kept = stored(df)
     return kept, kept.count()
 
 

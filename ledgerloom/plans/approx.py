@@ -69,13 +69,14 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_audit_sample_of(transactions: DataFrame, fraction: float = 0.01, seed: int = 20260701) -> DataFrame:
-    """Each row kept independently with probability ``fraction``; reproducible for a seed.
+    """Each stored row kept independently with probability ``fraction``; the same seed and files give the same rows.
 
-    Bernoulli sampling draws per row inside each task, so repeated rows are
-    drawn on their own and nothing is shuffled.
+    A row is drawn by a hash of its file and its position there, so repeated rows are drawn on
+    their own, the way files are split makes no difference, and nothing is shuffled.
     """
     cols = ["TransactionID", "AccountID", "Channel", "Amount", "TransactionDateTime"]
-    return transactions.select(*cols).sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return transactions.where(F.pmod(place, F.lit(1_000_000)) < int(fraction * 1_000_000)).select(*cols)
 
 
 def transaction_audit_sample(spark: SparkSession, data_dir: str, seed: int = 20260701) -> DataFrame:

@@ -10,12 +10,12 @@ rewrites the stored table once, atomically.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import strip
 from ledgerloom.functions.time import parse_timestamp, utc_date
+from ledgerloom.operators.lineage import stored
 from ledgerloom.operators.sizing import broadcast_if_small, materialize_small
 from ledgerloom.plans.common import feed_lines, job_store
 from ledgerloom.plans.loads import dynamic_records
@@ -61,7 +61,7 @@ def day_diff(snapshots: DataFrame, columns: list[str], key: str) -> DataFrame:
     """Classify every key of each export date against the previous export date.
 
     ``snapshots`` is read twice (for the export dates and for the pairing), so
-    callers persist it.  Each snapshot row is sent twice: as the current row of its
+    callers store it first.  Each snapshot row is sent twice: as the current row of its
     own date and as the previous row of the next export date; one grouping by
     (date, key) then pairs them, so no full outer join reads the snapshots
     twice.
@@ -96,13 +96,13 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 def accounts_day_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's exported accounts against the previous export day."""
     snaps = daily_snapshots(_records(spark, data_dir), "accounts", ACCOUNT_COLUMNS, "AccountID")
-    return day_diff(snaps.persist(StorageLevel.MEMORY_AND_DISK), ACCOUNT_COLUMNS, "AccountID")
+    return day_diff(stored(snaps), ACCOUNT_COLUMNS, "AccountID")
 
 
 def customers_day_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's exported customers against the previous export day."""
     snaps = daily_snapshots(_records(spark, data_dir), "customers", CUSTOMER_COLUMNS, "CustomerID")
-    return day_diff(snaps.persist(StorageLevel.MEMORY_AND_DISK), CUSTOMER_COLUMNS, "CustomerID")
+    return day_diff(stored(snaps), CUSTOMER_COLUMNS, "CustomerID")
 
 
 def typed_account_values(snap: DataFrame) -> DataFrame:
@@ -204,11 +204,14 @@ def merge_history(history: DataFrame, snapshots: DataFrame, key: str, columns: l
     the new days are ordered by date, a version starts where values change,
     numbering continues from the stored version, and the current version is
     closed (``valid_to`` set, no longer current) when a newer one starts.
-    Re-applying the latest days changes nothing.
+    Versions that start on or after a key's first incoming day are derived anew, so
+    applying days again, as after a stop before they were logged, changes nothing.
     """
     others = [c for c in columns if c != key]
-    touched = snapshots.select(key).distinct()
-    current = history.where("is_current").join(touched, key, "left_semi").select(
+    touched = snapshots.groupBy(key).agg(F.min("feed_date").alias("_first"))
+    known = history.join(touched, key, "left")
+    ended = F.col("valid_to").isNotNull() & (F.col("valid_to") < F.col("_first"))
+    current = known.where((F.col("valid_from") < F.col("_first")) & ~ended).select(
         key, F.col("valid_from").alias("feed_date"), *others,
         F.col("version").alias("_base"), F.lit(True).alias("_old"))
     incoming = snapshots.select(key, "feed_date", *others, F.lit(None).cast("int").alias("_base"),
@@ -228,8 +231,7 @@ def merge_history(history: DataFrame, snapshots: DataFrame, key: str, columns: l
         F.lead("feed_date").over(by_version).alias("valid_to"),
         *others,
     ).withColumn("is_current", F.col("valid_to").isNull())
-    kept = history.join(touched, key, "left_anti").unionByName(
-        history.where(~F.col("is_current")).join(touched, key, "left_semi"))
+    kept = known.where(F.col("_first").isNull() | ((F.col("valid_from") < F.col("_first")) & ended)).drop("_first")
     return kept.unionByName(rebuilt.select(*history.columns))
 
 
@@ -239,7 +241,7 @@ def _history_job(spark: SparkSession, store: Store, records: DataFrame, table: s
     snaps = daily_snapshots(records, section, columns, key)
     log = f"{table}_days"
     if table_exists(spark, store, log):
-        snaps = snaps.join(spark.read.parquet(store.path(log)), "feed_date", "left_anti")
+        snaps = snaps.join(scan_table(spark, store, log), "feed_date", "left_anti")
     if table_exists(spark, store, table):
         history = scan_table(spark, store, table)
     else:

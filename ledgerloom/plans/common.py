@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from hashlib import md5
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,8 +21,12 @@ def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def job_store(spark: SparkSession, data_dir: str) -> Store:
-    """The store a job over ``data_dir`` writes to, under the session's warehouse."""
-    return session_store(spark, os.path.basename(data_dir.rstrip("/")) or "default")
+    """The store a job over ``data_dir`` writes to, under the session's warehouse.
+
+    It is named for the whole path, so folders of the same name elsewhere have stores of their own.
+    """
+    path = data_dir.rstrip("/")
+    return session_store(spark, f"{os.path.basename(path) or 'data'}-{md5(path.encode()).hexdigest()[:10]}")
 
 
 def statement(name: str) -> str:

@@ -113,8 +113,8 @@ def management_span_of(employees: DataFrame) -> DataFrame:
     """Direct reports, everyone below, and the deepest shortest walk up, per manager."""
     emp = employees.select("EmployeeID", "ManagerID").where(F.col("EmployeeID").isNotNull())
     direct = emp.where(F.col("ManagerID").isNotNull() & (F.col("ManagerID") != F.col("EmployeeID"))) \
-        .groupBy(F.col("ManagerID").alias("EmployeeID")).agg(F.countDistinct("ManagerID", "EmployeeID").alias("_x"),
-                                                               F.count("*").alias("direct_reports")).drop("_x")
+        .groupBy(F.col("ManagerID").alias("EmployeeID")).agg(F.count("*").alias("direct_reports")) \
+        .join(emp.select("EmployeeID").distinct(), "EmployeeID", "left_semi")  # some name a manager who is not there
     below = ancestors_of(employees).where(F.col("a") != F.col("m")).groupBy(F.col("m").alias("EmployeeID")).agg(
         F.countDistinct("a").alias("total_reports"), F.max("d").cast("int").alias("max_depth"))
     return direct.join(below, "EmployeeID", "left").select(

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +17,7 @@ from pyspark.sql import types as T
 from ledgerloom.functions.casts import cast_fails, cast_to
 from ledgerloom.functions.text import split_fields
 from ledgerloom.operators.binding import CSV_OPTIONS, bind_line, has_repeated_names, split_delimited_rows
+from ledgerloom.operators.lineage import stored
 from ledgerloom.operators.sections import (
     DEFAULT_BLOCK_LINES,
     feed_section_table,
@@ -26,7 +26,7 @@ from ledgerloom.operators.sections import (
     keep_last_section,
     section_data_lines,
 )
-from ledgerloom.operators.sizing import DEFAULT_BROADCAST_ROWS, materialize_small
+from ledgerloom.operators.sizing import DEFAULT_BROADCAST_ROWS
 from ledgerloom.operators.typing import cast_detected, infer_column_types
 from ledgerloom.plans.common import feed_lines, job_store
 from ledgerloom.registry import TableSpec, bank_registry
@@ -53,16 +53,15 @@ def typed_section_table(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES
 def typed_kept_sections(lines: DataFrame, registry: dict[str, TableSpec] | None = None,
                         block_lines: int = DEFAULT_BLOCK_LINES,
                         broadcast_limit: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, int]:
-    """Registered sections the typed load keeps (the last per table per file), persisted, and their count."""
+    """Registered sections the typed load keeps (the last per table per file), stored for this run, and their count."""
     registry = registry or bank_registry()
     sections, n = typed_section_table(lines, block_lines, broadcast_limit)
     kept = filter_known_tables(sections, list(registry)).where("kept")
     targets = F.create_map(*[x for s in registry.values() for x in (F.lit(s.section), F.lit(s.target))])
     kept = kept.select(
         "feed_file", "hdr_line", "table_name", "column_line", "data_end", "data_lines",
-        targets[F.col("table_name")].alias("target_table"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    return kept, n
+        targets[F.col("table_name")].alias("target_table"))
+    return stored(kept), n
 
 
 def typed_kept_rows(lines: DataFrame, registry: dict[str, TableSpec] | None = None,
@@ -121,7 +120,6 @@ def load_typed_feed(spark: SparkSession, lines: DataFrame, store: Store,
               if spec.section in present}
     written = sink_route_tables(tables, store, "overwrite")
     _drop_staged(spark, staged_path)
-    kept[0].unpersist()
     return written
 
 
@@ -264,12 +262,15 @@ def column_line_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_line_check_of(feed_lines(spark, data_dir))
 
 
-# Quoted segments removed before counting separators, so a quoted pipe does not count.
-_QUOTED_RE = r'"([^"]|"")*"'
-
-
 def _field_count(line: Column) -> Column:
-    return F.size(split_fields(F.regexp_replace(line, _QUOTED_RE, "")))
+    """Fields of a line under the quote rules: only a quote at a field's start opens one, and pipes inside it don't count."""
+    def step(acc: Column, part: Column) -> Column:
+        odd = (F.length(part) - F.length(F.replace(part, F.lit('"'), F.lit("")))) % 2 == 1
+        inside = F.when(acc["inside"], ~odd).otherwise(part.startswith('"') & odd)
+        return F.struct((acc["n"] + F.when(acc["inside"], 0).otherwise(1)).alias("n"), inside.alias("inside"))
+
+    start = F.struct(F.lit(0).alias("n"), F.lit(False).alias("inside"))
+    return F.aggregate(split_fields(line), start, step, lambda acc: acc["n"])
 
 
 def rejected_rows_of(rows: DataFrame, registry: dict[str, TableSpec] | None = None) -> DataFrame:
@@ -310,12 +311,11 @@ def rejected_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dynamic_sections(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES,
                      broadcast_limit: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, int]:
-    """Dynamic sections with their column lists, persisted, and a bound on their count."""
+    """Dynamic sections with their column lists, stored for this run, and a bound on their count."""
     sections, n = feed_section_table(lines, "dynamic", block_lines, broadcast_limit)
-    return sections.select(
+    return stored(sections.select(
         "feed_file", "hdr_line", "table_name", "columns", "column_line", "data_end",
-        F.coalesce(has_repeated_names(F.col("columns")), F.lit(False)).alias("repeated_names"),
-    ).persist(StorageLevel.MEMORY_AND_DISK), n
+        F.coalesce(has_repeated_names(F.col("columns")), F.lit(False)).alias("repeated_names"))), n
 
 
 def dynamic_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES,
@@ -394,7 +394,6 @@ def load_dynamic_feed(spark: SparkSession, lines: DataFrame, store: Store,
                                      for n in columns[table]])
     appended = sink_route_tables(tables, store, "append", load_id)
     _drop_staged(spark, staged_path)
-    sections[0].unpersist()
     return appended
 
 

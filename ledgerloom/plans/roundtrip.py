@@ -9,6 +9,8 @@ loads the text back with the typed rules and counts rows that changed.
 
 from __future__ import annotations
 
+from hashlib import md5
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,15 +20,20 @@ from ledgerloom.plans.common import feed_lines, job_store, read_table
 from ledgerloom.plans.loads import dynamic_records, load_dynamic_feed, typed_kept_rows, typed_table
 from ledgerloom.registry import TableSpec, bank_registry
 from ledgerloom.sources.feed import feed_date
-from ledgerloom.sources.sinks import Store, load_exists, sink_append, table_exists
+from ledgerloom.sources.sinks import Store, load_exists, scan_table, sink_append, table_exists
 
-TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+def utc_text(ts: Column) -> Column:
+    """A time as UTC text with microseconds, whatever the session's time zone."""
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    plain = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+    text = plain.cast("string")
+    return F.rpad(F.when(text.contains("."), text).otherwise(F.concat(text, F.lit("."))), 26, "0")
 
 
-def render_field(c: Column, data_type: T.DataType, session_tz: str) -> Column:
+def render_field(c: Column, data_type: T.DataType) -> Column:
     """One field as export text: NULL is empty, decimals plain, timestamps UTC, risky text quoted."""
     if isinstance(data_type, T.TimestampType):
-        text = F.date_format(F.to_utc_timestamp(c, session_tz), TIMESTAMP_TEXT)
+        text = utc_text(c)
     elif isinstance(data_type, T.StringType):
         needs_quotes = c.contains("|") | c.contains('"') | c.startswith(" ") | c.endswith(" ")
         text = F.when(needs_quotes, F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))) \
@@ -55,9 +62,8 @@ def render_feed(tables: list[tuple[TableSpec, DataFrame]], feed_file: str) -> Da
     out = None
     base = 1
     for spec, df in tables:
-        session_tz = df.sparkSession.conf.get("spark.sql.session.timeZone")
         n = df.count()
-        body = df.select(F.concat_ws("|", *[render_field(F.col(f.name), f.dataType, session_tz)
+        body = df.select(F.concat_ws("|", *[render_field(F.col(f.name), f.dataType)
                                             for f in spec.schema.fields]).alias("line"))
         rows = _numbered(body).select((F.col("_pos") + base + 2).alias("line_no"), "line")
         frame = rows.sparkSession.createDataFrame(
@@ -104,7 +110,9 @@ LOADED_FILES = "_loaded_files"
 
 
 def _load_key(feed_file: str) -> str:
-    return "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in feed_file)
+    """A folder name for a file's load: readable, and different for different names."""
+    readable = "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in feed_file)
+    return f"{readable}-{md5(feed_file.encode()).hexdigest()[:10]}"
 
 
 def backfill_feed_files(spark: SparkSession, lines: DataFrame, store: Store, stop_after: int | None = None) -> None:
@@ -137,7 +145,7 @@ def backfill_feed_files(spark: SparkSession, lines: DataFrame, store: Store, sto
 def loaded_files(spark: SparkSession, store: Store) -> DataFrame:
     if not table_exists(spark, store, LOADED_FILES):
         return spark.createDataFrame([], "feed_file string, feed_date date, rows_loaded long")
-    return spark.read.parquet(store.path(LOADED_FILES)).select("feed_file", "feed_date", "rows_loaded")
+    return scan_table(spark, store, LOADED_FILES).select("feed_file", "feed_date", "rows_loaded")
 
 
 def resumable_feed_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,16 +45,40 @@ def _fs(spark: SparkSession, path: str):
 
 
 def table_exists(spark: SparkSession, store: Store, table: str) -> bool:
+    _finish_replacement(spark, store, table)
     fs, p = _fs(spark, store.path(table))
     return bool(fs.exists(p))
 
 
 def scan_table(spark: SparkSession, store: Store, table: str) -> DataFrame:
     """Read a stored table with its stored schema."""
+    _finish_replacement(spark, store, table)
     return spark.read.format(store.fmt).load(store.path(table))
 
 
 def _move_into_place(spark: SparkSession, store: Store, table: str, staged: str) -> None:
+    """Make a complete staged version the table's next one, then put it in place.
+
+    The first rename decides: before it the old version stands, after it the new one does, also
+    when the job stops between the renames that follow, since the next access finishes them.
+    """
+    _finish_replacement(spark, store, table)
+    fs, following = _fs(spark, _following(store, table))
+    fs.mkdirs(following.getParent())
+    if not fs.rename(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staged), following):
+        raise OSError(f"could not make {staged} the next version of {table}")
+    _finish_replacement(spark, store, table)
+
+
+def _following(store: Store, table: str) -> str:
+    return f"{store.root.rstrip('/')}/_next/{table}"
+
+
+def _finish_replacement(spark: SparkSession, store: Store, table: str) -> None:
+    """Put a table's next version in place if there is one, moving the old version aside."""
+    fs, following = _fs(spark, _following(store, table))
+    if not fs.exists(following):
+        return
     fs, target = _fs(spark, store.path(table))
     jvm = spark.sparkContext._jvm
     if fs.exists(target):
@@ -63,8 +87,8 @@ def _move_into_place(spark: SparkSession, store: Store, table: str, staged: str)
         if not fs.rename(target, aside):
             raise OSError(f"could not move {store.path(table)} aside")
     fs.mkdirs(target.getParent())
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staged), target):
-        raise OSError(f"could not move staged data into {store.path(table)}")
+    if not fs.rename(following, target):
+        raise OSError(f"could not move the next version into {store.path(table)}")
 
 
 def sink_overwrite(df: DataFrame, store: Store, table: str) -> int:

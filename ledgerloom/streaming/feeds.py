@@ -17,7 +17,7 @@ from ledgerloom.functions.time import parse_timestamp, utc_date
 from ledgerloom.plans.changes import field
 from ledgerloom.plans.loads import dynamic_records, load_dynamic_feed
 from ledgerloom.sources.feed import feed_date, number_lines
-from ledgerloom.sources.sinks import Store, sink_append
+from ledgerloom.sources.sinks import Store, scan_table, sink_append
 
 INGEST_LOG = "_ingest_log"
 
@@ -52,7 +52,7 @@ def ingest_feed_files(spark: SparkSession, source: str, name_from: str, store: S
 
 def ingested_rows(spark: SparkSession, store: Store) -> DataFrame:
     """Rows appended per table and file over all loads so far."""
-    log = spark.read.parquet(store.path(INGEST_LOG))
+    log = scan_table(spark, store, INGEST_LOG)
     return log.groupBy("table_name", "feed_file").agg(F.sum("rows").cast("bigint").alias("rows"))
 
 

@@ -45,6 +45,8 @@ def brute_span(rows):
                 below[a][cur] = hops
     direct = Counter(m for e, m in mgr.items() if m is not None and m != e)
     for m, n in direct.items():
+        if m not in mgr:
+            continue  # only employees are listed
         under = {a: d[m] for a, d in below.items() if m in d and a != m}
         out[m] = (n, len(under), max(under.values()) if under else None)
     return out
