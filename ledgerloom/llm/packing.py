@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -42,13 +43,6 @@ PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_toke
 CHARS_AT_ONCE = 4_000_000
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(definition: str):
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_str(definition)
-
-
 class WordTokenizer:
     """Token ids of texts by a tokenizer that drops white space and never joins words.
 
@@ -56,24 +50,26 @@ class WordTokenizer:
     place it stands at, which gives the same ids as tokenizing the texts.
     """
 
-    def __init__(self, definition: str, remembered: int = 500_000):
-        self.tokenizer = _tokenizer(definition)
+    def __init__(self, definition: str, remembered: int = 1_000_000):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
         self.remembered = remembered
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
     def ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text."""
         parts = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         words = parts.flatten().dictionary_encode()
-        spelled = words.dictionary.to_pylist()
+        spelled = words.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
         new = [w for w in spelled if w not in self.known]
         if len(self.known) + len(new) > self.remembered:
             self.known, new = {}, spelled
-        for w, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[w] = np.array(e.ids, np.uint32)
+        for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[w] = array("I", e.ids).tobytes()
         each = [self.known[w] for w in spelled]
-        sizes = np.array([len(x) for x in each], np.int64)
-        flat = np.concatenate(each) if each else np.empty(0, np.uint32)
+        sizes = np.fromiter(map(len, each), np.int64, len(each)) // 4
+        flat = np.frombuffer(b"".join(each), np.uint32)
         starts = np.cumsum(sizes) - sizes
         at = words.indices.to_numpy()
         ends = parts.offsets.to_numpy() - parts.offsets[0].as_py()
@@ -83,6 +79,12 @@ class WordTokenizer:
             yield flat[np.repeat(starts[at[a:b]] - before, n) + np.arange(n.sum())]
 
 
+@lru_cache(maxsize=1)
+def _word_tokenizer(definition: str) -> WordTokenizer:
+    """One per Python worker, so that a word is tokenized once for all its tasks."""
+    return WordTokenizer(definition)
+
+
 def _bounded(texts: pa.Array, most: int) -> Iterator[tuple[int, int]]:
     """Ranges of rows with at most ``most`` characters together, or a single longer row."""
     begin, size = 0, 0
@@ -98,7 +100,7 @@ def _bounded(texts: pa.Array, most: int) -> Iterator[tuple[int, int]]:
 def document_pieces(docs: DataFrame, definition: str, length: int = LENGTH, end: int = END) -> DataFrame:
     """The pieces of every document: whole sequences from its start, then the remainder."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition)
+        tokenizer = _word_tokenizer(definition)
         for batch in batches:
             rows = []
             doc_ids = batch["doc_id"].to_pylist()
