@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -41,6 +40,10 @@ SLICES = 64
 PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
 #: Characters tokenized at once, which bounds the memory of a batch.
 CHARS_AT_ONCE = 4_000_000
+#: A special token of the tokenizer, put between words that are encoded together.
+MARK_NAME = "startoftext"
+MARK = f"<|{MARK_NAME}|>"
+JOINED = 50
 
 
 class WordTokenizer:
@@ -57,6 +60,23 @@ class WordTokenizer:
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
 
+    def _encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            yield np.array(e.ids, np.uint32)
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new words, encoded ``JOINED`` at a time, which takes less time than one by one."""
+        apart = [w for w in words if MARK_NAME in w.lower()]  # these spell the mark themselves
+        self.known.update(zip(apart, (ids.tobytes() for ids in self._encode(apart))))
+        plain = [w for w in words if w not in self.known] if apart else words
+        mark = self.tokenizer.token_to_id(MARK)
+        parts = (MARK.join(plain[i:i + JOINED]) + MARK for i in range(0, len(plain), JOINED))
+        ids = np.concatenate([np.empty(0, np.uint32), *self._encode(list(parts))])
+        ends, flat, begin = (np.flatnonzero(ids == mark) * 4).tolist(), ids.tobytes(), 0
+        for w, end in zip(plain, ends, strict=True):
+            self.known[w] = flat[begin:end]
+            begin = end + 4
+
     def ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text."""
         parts = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
@@ -65,8 +85,7 @@ class WordTokenizer:
         new = [w for w in spelled if w not in self.known]
         if len(self.known) + len(new) > self.remembered:
             self.known, new = {}, spelled
-        for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[w] = array("I", e.ids).tobytes()
+        self._learn(new)
         each = [self.known[w] for w in spelled]
         sizes = np.fromiter(map(len, each), np.int64, len(each)) // 4
         flat = np.frombuffer(b"".join(each), np.uint32)
