@@ -21,10 +21,11 @@ are left out of the groups.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.hashing import hash_arrays, mixed
@@ -101,8 +102,9 @@ def run_sets(docs: DataFrame, run_words: int) -> DataFrame:
 
 
 def table_keys(classes: DataFrame) -> DataFrame:
-    """(key, class_id, common): the table keys that at least two classes share, and how common a class's minhashes are.
+    """(key, i, j, class_id, common): the table keys that at least two classes share, and how common a class's minhashes are.
 
+    ``i`` and ``j`` are the two collections that the table combines.
     A table key needs two equal collections, so collections that nobody shares are left out before they are combined.
     """
     each = classes.select("class_id", F.posexplode("collections").alias("i", "value"))
@@ -110,10 +112,11 @@ def table_keys(classes: DataFrame) -> DataFrame:
     own = each.join(common, ["i", "value"]).groupBy("class_id").agg(
         F.sort_array(F.collect_list(F.struct("i", "value"))).alias("c"), F.sum("n").alias("common"))
     pairs = F.flatten(F.transform("c", lambda x, k: F.transform(
-        F.slice("c", k + 2, F.size("c")), lambda y: F.xxhash64(x["i"], y["i"], x["value"], y["value"]))))
-    keys = stored(own.select("class_id", "common", F.explode(pairs).alias("key")))
+        F.slice("c", k + 2, F.size("c")), lambda y: F.struct(
+            F.xxhash64(x["i"], y["i"], x["value"], y["value"]).alias("key"), x["i"].alias("i"), y["i"].alias("j")))))
+    keys = stored(own.select("class_id", "common", F.inline(pairs)))
     met = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    return keys.join(met, "key").select("key", "class_id", "common")
+    return keys.join(met, "key").select("key", "i", "j", "class_id", "common")
 
 
 def _centre_pairs(keys: DataFrame) -> DataFrame:
@@ -136,23 +139,28 @@ def _remaining_links(keys: DataFrame, classes: DataFrame, sets: DataFrame, thres
 def _alike(rows: DataFrame, threshold: float, full_sets: bool = False) -> DataFrame:
     """(a, b): classes of one key but two groups that look alike by their sketches, or by their sets; each pair once."""
     a, b = (rows.select("key", *[F.col(c).alias(f"{c}_{side}") for c in rows.columns if c != "key"]) for side in "ab")
-    same = F.filter(F.sequence(F.lit(0), F.lit(COLLECTIONS - 1)),
-                    lambda i: F.get("collections_a", i) == F.get("collections_b", i))
     # Two classes may share many tables; the one of their first two equal collections stands for all.
-    first = F.transform(F.slice(same, 1, 2), lambda i: F.struct(i.alias("i"), F.get("collections_a", i).alias("v")))
-    own_table = F.transform(F.array(first), lambda p: F.xxhash64(p[0]["i"], p[1]["i"], p[0]["v"], p[1]["v"]))[0]
-    alike = ((F.col("group_id_a") < F.col("group_id_b")) & (own_table == F.col("key"))
+    same = reduce(Column.bitwiseOR, [F.when(F.get("collections_a", F.lit(k)) == F.get("collections_b", F.lit(k)), 1 << k)
+                                     .otherwise(0) for k in range(COLLECTIONS)])
+    first_table = same.bitwiseAND(_bit("j_a") * 2 - 1) == _bit("i_a") + _bit("j_a")
+    alike = ((F.col("group_id_a") < F.col("group_id_b")) & first_table
              & (_sketched("sketch_a", "sketch_b") >= threshold - SKETCH_MARGIN))
     if full_sets:
         alike = alike & _overlap(threshold)
     return a.join(b, "key").where(alike).select(F.col("class_id_a").alias("a"), F.col("class_id_b").alias("b"))
 
 
+def _bit(at: str) -> Column:
+    return F.call_function("shiftleft", F.lit(1), F.col(at))
+
+
 def _overlap(threshold: float):
     """Whether the sets ``runs_a`` and ``runs_b`` overlap by the threshold, in whole numbers."""
     percent = round(threshold * 100)
-    common = F.size(F.array_intersect("runs_a", "runs_b")).cast("bigint")
-    return common * (100 + percent) >= (F.size("runs_a") + F.size("runs_b")) * percent
+    a, b = F.size("runs_a").cast("bigint"), F.size("runs_b").cast("bigint")
+    common = F.size(F.array_intersect("runs_a", "runs_b"))
+    # The smaller set holds at most all that is common, so sets of too different sizes need no comparison.
+    return (F.least(a, b) * 100 >= F.greatest(a, b) * percent) & (common * (100 + percent) >= (a + b) * percent)
 
 
 def _fold(step: int):
