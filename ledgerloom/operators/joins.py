@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.sizing import DEFAULT_BROADCAST_ROWS, materialize_small
+
 # Keys holding at least this share of a sample of the large side are joined by broadcast.
 HOT_KEY_SHARE = 0.01
 HOT_KEY_SAMPLE = 0.02
+# Tasks that share the rows of one hot key where its other side is too large to broadcast.
+HOT_KEY_SPREAD = 32
 
 # Silver columns in output order: (source alias, source column, output name).
 SILVER_COLUMNS: list[tuple[str, str, str]] = [
@@ -90,26 +94,45 @@ def hot_keys(big: DataFrame, key: str, share: float = HOT_KEY_SHARE, fraction: f
 
 
 def skew_split_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, hot: list,
-                    how: str = "inner") -> DataFrame:
-    """Equi-join that sends hot keys through a broadcast and the rest through a shuffle.
+                    how: str = "inner", also: Column | None = None, limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Equi-join that keeps hot keys out of single tasks; the rest takes the usual shuffle join.
 
-    Rows of ``big`` whose key is hot meet the matching rows of ``small``
-    (a handful of keys, so a bounded broadcast); all other rows, NULL keys
-    included, take the usual shuffle join.  The two parts partition the keys,
+    Rows of ``big`` whose key is hot meet the matching rows of ``small`` by
+    broadcast where these are measured to be at most ``limit``.  Beyond it the hot rows of
+    ``big`` are spread over several tasks and those of ``small`` are copied to each.  NULL keys
+    are never hot.  The two parts partition the keys,
     so their union is exactly the plain join for ``inner``, ``left``,
-    ``left_semi`` and ``left_anti``, and no task receives a hot key's rows in
-    one piece.
+    ``left_semi`` and ``left_anti``.  ``also`` is a further condition of the join.
     """
     cond = F.col(big_key) == F.col(small_key)
+    if also is not None:
+        cond = cond & also
     if not hot:
         return big.join(small, cond, how)
     is_hot: Column = F.coalesce(F.col(big_key).isin(hot), F.lit(False))
     small_hot = F.coalesce(F.col(small_key).isin(hot), F.lit(False))
-    hot_part = big.where(is_hot).join(F.broadcast(small.where(small_hot)), cond, how)
+    big_rows = big.where(is_hot)
+    small_rows, n = materialize_small(small.where(small_hot))
+    if n <= limit:
+        hot_part = big_rows.join(F.broadcast(small_rows), cond, how)
+    else:
+        dealt = big_rows.withColumn("_part", F.pmod(F.xxhash64(*big.columns), F.lit(HOT_KEY_SPREAD)))
+        copied = small_rows.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(HOT_KEY_SPREAD - 1))))
+        hot_part = dealt.join(copied, cond & (F.col("_part") == F.col("_copy")), how).drop("_part", "_copy")
     cold_part = big.where(~is_hot).join(small.where(~small_hot), cond, how)
     return hot_part.unionByName(cold_part)
 
 
+def join_measured(big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str = "inner",
+                  also: Column | None = None, limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join with a derived table: by broadcast up to ``limit`` rows, else by a shuffle that splits hot keys."""
+    small, n = materialize_small(small)
+    if n > limit:
+        return skew_split_join(big, small, big_key, small_key, hot_keys(big, big_key), how, also, limit)
+    cond = F.col(big_key) == F.col(small_key)
+    return big.join(F.broadcast(small), cond if also is None else cond & also, how)
+
+
 def customer_transaction_details_of(transactions: DataFrame, accounts: DataFrame,
                                     customers: DataFrame) -> DataFrame:
     """The 34-column silver table: every (transaction, account, customer) match.
@@ -119,8 +142,7 @@ def customer_transaction_details_of(transactions: DataFrame, accounts: DataFrame
     customers first, and transactions, by far the largest table, are shuffled
     once against that result; inner joins associate, so the rows are the
     same.  Accounts that hold a large share of transactions (found from a
-    sample, so their number is bounded) are joined by broadcast; the rest by
-    a shuffle join.
+    sample, so their number is bounded) are joined apart from the rest.
     """
     t = _prefixed(transactions, "t")
     ac = accounts_with_customers(accounts, customers)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.text import strip
 from ledgerloom.functions.time import parse_timestamp, utc_date
 from ledgerloom.operators.lineage import stored
-from ledgerloom.operators.sizing import broadcast_if_small, materialize_small
+from ledgerloom.operators.joins import join_measured
 from ledgerloom.plans.common import feed_lines, job_store
 from ledgerloom.plans.loads import dynamic_records
 from ledgerloom.registry import bank_registry
@@ -312,16 +312,14 @@ def transactions_with_account_version_of(records: DataFrame) -> DataFrame:
     """As-of join: each first-seen transaction with the account version valid on its UTC date.
 
     Versions per account are bounded by the number of export days; the
-    version table is broadcast only when its measured size allows.
+    version table is broadcast only when its measured size allows; beyond it, hot accounts are split.
     """
     tx = transactions_first_seen(records)
-    versions, n = materialize_small(account_versions(records).select(
-        F.col("AccountID").alias("_acc"), "version", "valid_from", "valid_to", "Status", "CurrentBalance"))
-    versions = broadcast_if_small(versions, n)
+    versions = account_versions(records).select(
+        F.col("AccountID").alias("_acc"), "version", "valid_from", "valid_to", "Status", "CurrentBalance")
     day = utc_date(F.col("TransactionDateTime"))
-    cond = ((F.col("AccountID") == F.col("_acc")) & (F.col("valid_from") <= day)
-            & (F.col("valid_to").isNull() | (F.col("valid_to") > day)))
-    j = tx.join(versions, cond, "left")
+    valid = (F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") > day))
+    j = join_measured(tx, versions, "AccountID", "_acc", "left", valid)
     return j.select("TransactionID", "AccountID", "TransactionDateTime", "version", "Status", "CurrentBalance")
 
 

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import SUM_TYPE
 from ledgerloom.functions.time import utc_month, utc_timestamp_literal, whole_days_between
-from ledgerloom.operators.sizing import broadcast_if_small, materialize_small
+from ledgerloom.operators.joins import join_measured
+from ledgerloom.operators.sizing import materialize_small
 from ledgerloom.plans.common import job_store, read_table
 from ledgerloom.sources.sinks import Store, sink_overwrite
 
@@ -213,18 +214,16 @@ def transaction_anomaly_scores_of(transactions: DataFrame, threshold: float = 3.
     account costs no more than any other); the score is
     ``0.6745 * |amount - median| / MAD``.  Accounts whose amounts barely
     vary fall back to the standard deviation.  The per-account table is
-    broadcast only when its measured size allows.
+    broadcast only when its measured size allows; beyond it, hot accounts are split.
     """
     t = transactions.where(F.col("AccountID").isNotNull() & F.col("Amount").isNotNull())
     amount = F.col("Amount").cast("double")
-    med = t.groupBy("AccountID").agg(F.percentile_approx(amount, 0.5, 1000).alias("_median"),
+    med = t.groupBy(F.col("AccountID").alias("_acc")).agg(F.percentile_approx(amount, 0.5, 1000).alias("_median"),
                                      F.stddev_pop(amount).alias("_std"), F.count("*").alias("_n"))
-    med, n = materialize_small(med)
-    with_med = t.join(broadcast_if_small(med, n), "AccountID")
-    mad = with_med.groupBy("AccountID").agg(
+    with_med = join_measured(t, med, "AccountID", "_acc").drop("_acc")
+    mad = with_med.groupBy(F.col("AccountID").alias("_acc")).agg(
         F.percentile_approx(F.abs(amount - F.col("_median")), 0.5, 1000).alias("_mad"))
-    mad, n2 = materialize_small(mad)
-    j = with_med.join(broadcast_if_small(mad, n2), "AccountID")
+    j = join_measured(with_med, mad, "AccountID", "_acc")
     dev = F.abs(amount - F.col("_median"))
     robust = F.when(F.col("_mad") > 0, F.lit(0.6745) * dev / F.col("_mad"))
     classic = F.when(F.col("_std") > 0, dev / F.col("_std"))

@@ -71,7 +71,7 @@ def transactions_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def _differs(c: str) -> Column:
     """Across a group: true when the values of ``c`` are not all equal, NULL counting as a value."""
     nulls = F.count_if(F.col(c).isNull())
-    return (F.countDistinct(c) > 1) | ((nulls > 0) & (F.count(c) > 0))
+    return F.coalesce(F.min(c) != F.max(c), F.lit(False)) | ((nulls > 0) & (F.count(c) > 0))
 
 
 def transaction_id_conflicts_of(transactions: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import drop_trailing_cr
+from ledgerloom.operators.sizing import broadcast_if_small, materialize_small
 
 FEED_COLUMNS = ("feed_file", "line_no", "line")
 
@@ -44,7 +45,7 @@ def number_lines(raw: DataFrame, name_from: str | None = None) -> DataFrame:
     ``monotonically_increasing_id`` is consecutive in line order.  A small
     per-split table (file, split start, first id, line count) with a running
     sum over the splits of each file gives every split its line offset; it is
-    joined back on ``(file, split start)``.  No window spans a whole file and no
+    joined back on ``(file, split start)``, by broadcast where its measured size allows.  No window spans a whole file and no
     line passes through the driver.  Row ids are recomputed identically if a
     task is retried, since the file splits do not change.
     """
@@ -55,7 +56,7 @@ def number_lines(raw: DataFrame, name_from: str | None = None) -> DataFrame:
         "_path", "_split", "_first_id",
         F.coalesce(F.sum("_n").over(by_file), F.lit(0)).alias("_offset"),
     )
-    numbered = ided.join(offsets, ["_path", "_split"]).select(
+    numbered = ided.join(broadcast_if_small(*materialize_small(offsets)), ["_path", "_split"]).select(
         "_path",
         (F.col("_offset") + F.col("_id") - F.col("_first_id") + 1).alias("line_no"),
         drop_trailing_cr(F.col("value")).alias("line"),
