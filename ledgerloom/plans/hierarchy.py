@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.operators.lineage import stable
+from ledgerloom.operators.lineage import stable, stored
 from ledgerloom.plans.common import read_table
 
 
@@ -142,28 +142,24 @@ def connected_groups(edges: DataFrame, node: str = "CustomerID", key: str = "key
     """Connected components of a node-key graph: each node's least linked node.
 
     Min-label propagation through the keys, with a shortcut step (a node
-    takes its label's label) that shrinks long chains in few rounds.
+    takes its label's label) that shrinks long chains in few rounds.  Each round
+    is stored, so its measured size lets Spark broadcast the labels while they are few.
+    ``edges`` is read in every round; store it first if it takes work to derive.
     """
-    labels = stable(edges.select(node).distinct().select(node, F.col(node).alias("label")))
+    edges = edges.select(node, key)
+    rows = edges.withColumn("label", F.col(node))
     while True:
-        key_label = edges.join(labels, node).groupBy(key).agg(F.min("label").alias("_kl"))
-        via_keys = edges.join(key_label, key).groupBy(node).agg(F.min("_kl").alias("_nl"))
-        hooked = labels.join(via_keys, node, "left").select(
-            node, F.least("label", F.coalesce("_nl", "label")).alias("label"))
-        lookup = hooked.select(F.col(node).alias("_n"), F.col("label").alias("_ll"))
-        short = hooked.join(lookup, hooked["label"] == lookup["_n"], "left").select(
-            node, F.least("label", F.coalesce("_ll", "label")).alias("label"))
-        new = stable(short)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), node).where(F.col("label") != F.col("_old")) \
-            .limit(1).count()
-        labels.unpersist()
-        labels = new
-        if changed == 0:
-            return labels
+        lowest = rows.groupBy(key).agg(F.min("label").alias("_low"))
+        hooked = stored(rows.join(lowest, key).groupBy(node).agg(
+            F.min("label").alias("_old"), F.min("_low").alias("label")))
+        if hooked.where(F.col("label") < F.col("_old")).isEmpty():
+            return hooked.select(node, "label")
+        above = hooked.select(F.col(node).alias("label"), F.col("label").alias("_above"))
+        rows = edges.join(hooked.join(above, "label").select(node, F.col("_above").alias("label")), node)
 
 
 def shared_contact_groups_of(customers: DataFrame) -> DataFrame:
-    labels = connected_groups(contact_keys(customers))
+    labels = connected_groups(stored(contact_keys(customers)))
     sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
     return labels.join(sizes, "label").where(F.col("group_size") >= 2).select(
         "CustomerID", F.col("label").alias("group_id"), "group_size")
