@@ -39,8 +39,10 @@ PER_COLLECTION = 2
 #: A sketch of one byte for each of 256 ranges of hashes; its standard error at the threshold is 0.035.
 SKETCH_BINS = 256
 SKETCH_MARGIN = 0.14
-#: Keys with more open classes carry the full sets, so that their join gives links only, not candidates.
+#: Keys with more open classes compare full sets block by block, which gives links only, not candidates.
 CROWDED = 200
+#: Word runs in a block of such a key.
+BLOCK_RUNS = 400_000
 SIGNED = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, collections array<bigint>, sketch array<bigint>"
 
 
@@ -131,22 +133,79 @@ def _remaining_links(keys: DataFrame, classes: DataFrame, sets: DataFrame, thres
     open_keys = keys.groupBy("key").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high"),
                                         F.count(F.lit(1)).alias("size")).where("low < high").select("key", "size")
     rows = stored(keys.join(open_keys, "key").join(classes.select("class_id", "collections", "sketch"), "class_id"))
-    pairs = stored(_alike(rows.where(F.col("size") <= CROWDED), threshold))
-    crowded = rows.where(F.col("size") > CROWDED).join(sets.withColumnRenamed("doc_id", "class_id"), "class_id")
-    return _confirmed(pairs, sets, threshold).unionByName(_alike(crowded, threshold, full_sets=True))
+    pairs = stored(_alike(rows.where(F.col("size") <= CROWDED), _sketched("sketch_a", "sketch_b") >= threshold - SKETCH_MARGIN))
+    crowded = rows.where(F.col("size") > CROWDED).drop("sketch")
+    members = sets.withColumnRenamed("doc_id", "class_id").join(crowded.select("class_id").distinct(), "class_id", "left_semi")
+    return _confirmed(pairs, sets, threshold).unionByName(
+        _links_in_crowds(crowded, stored(_with_shared(members, threshold)), threshold))
 
 
-def _alike(rows: DataFrame, threshold: float, full_sets: bool = False) -> DataFrame:
-    """(a, b): classes of one key but two groups that look alike by their sketches, or by their sets; each pair once."""
+def _with_shared(members: DataFrame, threshold: float) -> DataFrame:
+    """(class_id, runs, n_runs, shared): the sets that can have a link, with the number of runs that any other set holds too.
+
+    Two sets have no more in common than the smaller of these numbers, which rules out most near misses
+    among edited copies: each copy's own edits are in no other set.
+    """
+    alone = members.select("class_id", F.explode("runs").alias("run")).groupBy("run").agg(
+        F.count(F.lit(1)).alias("n"), F.min("class_id").alias("class_id")).where("n = 1").groupBy("class_id").agg(
+        F.count(F.lit(1)).alias("alone"))
+    size = F.size("runs").cast("bigint")
+    return members.join(alone, "class_id", "left").select(
+        "class_id", "runs", size.alias("n_runs"), (size - F.coalesce("alone", F.lit(0))).alias("shared")).where(
+        F.col("shared") * 100 >= size * round(threshold * 100))
+
+
+def _links_in_crowds(rows: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """(a, b): links between classes of one crowded key but two groups; each once.
+
+    The members of a key are dealt to blocks of bounded size, and every two blocks meet in a group of their own.
+    """
+    blocks = rows.join(members.select("class_id", "n_runs"), "class_id").groupBy("key").agg(
+        F.ceil(F.sum("n_runs") / BLOCK_RUNS).alias("blocks"))
+    own, other = F.col("own"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
+    dealt = rows.join(blocks, "key").withColumn("own", F.pmod(F.xxhash64("class_id"), "blocks")).withColumn(
+        "other", other).withColumns({"low": F.least(own, "other"), "high": F.greatest(own, "other")})
+    percent = round(threshold * 100)
+
+    def link(met: pa.Table) -> pa.Table:
+        column = {c: met[c].to_numpy() for c in ("class_id", "group_id", "own", "n_runs", "shared")}
+        runs = met["runs"].combine_chunks()
+        _, flat = np.unique(runs.flatten().to_numpy(), return_inverse=True)
+        starts = np.concatenate([[0], np.cumsum(column["n_runs"])[:-1]])
+        tables = np.stack(met["collections"].to_numpy())
+        i, j, two_blocks = met["i"][0].as_py(), met["j"][0].as_py(), met["low"][0] != met["high"][0]
+        held, found = np.zeros(len(flat), np.int32), []
+        for a, (start, size) in enumerate(zip(starts, column["n_runs"])):
+            needed = (size + column["n_runs"]) * percent
+            able = (column["group_id"] > column["group_id"][a]) & (
+                np.minimum(column["shared"], column["shared"][a]) * (100 + percent) >= needed)
+            if two_blocks:
+                able &= column["own"] != column["own"][a]
+            if not able.any():
+                continue
+            held[flat[start:start + size]] = 1
+            near = np.flatnonzero(able & (np.add.reduceat(held[flat], starts) * (100 + percent) >= needed))
+            held[flat[start:start + size]] = 0
+            # Two classes may share many tables; the one of their first two equal collections stands for all.
+            equal = np.cumsum(tables[near] == tables[a], axis=1)
+            near = near[(equal[:, i] == 1) & (equal[:, j - 1] == 1)]
+            found.append(np.stack([np.full(len(near), column["class_id"][a]), column["class_id"][near]]))
+        a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+        return pa.table({"a": a, "b": b})
+
+    return dealt.join(members, "class_id").select(
+        "key", "low", "high", "own", "i", "j", "class_id", "group_id", "collections", "runs", "n_runs", "shared").groupBy(
+        "key", "low", "high").applyInArrow(link, "a bigint, b bigint")
+
+
+def _alike(rows: DataFrame, test: Column) -> DataFrame:
+    """(a, b): classes of one key but two groups that pass a test of their columns; each pair once."""
     a, b = (rows.select("key", *[F.col(c).alias(f"{c}_{side}") for c in rows.columns if c != "key"]) for side in "ab")
     # Two classes may share many tables; the one of their first two equal collections stands for all.
     same = reduce(Column.bitwiseOR, [F.when(F.get("collections_a", F.lit(k)) == F.get("collections_b", F.lit(k)), 1 << k)
                                      .otherwise(0) for k in range(COLLECTIONS)])
     first_table = same.bitwiseAND(_bit("j_a") * 2 - 1) == _bit("i_a") + _bit("j_a")
-    alike = ((F.col("group_id_a") < F.col("group_id_b")) & first_table
-             & (_sketched("sketch_a", "sketch_b") >= threshold - SKETCH_MARGIN))
-    if full_sets:
-        alike = alike & _overlap(threshold)
+    alike = (F.col("group_id_a") < F.col("group_id_b")) & first_table & test
     return a.join(b, "key").where(alike).select(F.col("class_id_a").alias("a"), F.col("class_id_b").alias("b"))
 
 
@@ -154,7 +213,7 @@ def _bit(at: str) -> Column:
     return F.call_function("shiftleft", F.lit(1), F.col(at))
 
 
-def _overlap(threshold: float):
+def _overlap(threshold: float) -> Column:
     """Whether the sets ``runs_a`` and ``runs_b`` overlap by the threshold, in whole numbers."""
     percent = round(threshold * 100)
     a, b = F.size("runs_a").cast("bigint"), F.size("runs_b").cast("bigint")
@@ -187,7 +246,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
 
 def _groups(links: DataFrame) -> DataFrame:
     """(class_id, group_id): the least class each linked class can reach."""
-    ends = links.select(F.explode(F.array("a", "b")).alias("class_id"), F.col("a").alias("key")).distinct()
+    ends = links.select(F.explode(F.array("a", "b")).alias("class_id"), F.col("a").alias("key"))
     return connected_groups(ends, "class_id", "key").select("class_id", F.col("label").alias("group_id"))
 
 
@@ -202,9 +261,10 @@ def near_duplicate_groups(docs: DataFrame, run_words: int = 5, threshold: float
     sets = stored(run_sets(docs.join(keys.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id", "left_semi"),
                            run_words).dropDuplicates(["doc_id"]))
     links = stored(_confirmed(_centre_pairs(keys), sets, threshold))
-    grouped = keys.join(_groups(links), "class_id", "left").withColumn("group_id", F.coalesce("group_id", "class_id"))
+    near_centres = _groups(links)
+    grouped = keys.join(near_centres, "class_id", "left").withColumn("group_id", F.coalesce("group_id", "class_id"))
     rest = stored(_remaining_links(stored(grouped), classes, sets, threshold))
-    groups = _groups(links.unionByName(rest))
+    groups = _groups(near_centres.select(F.col("group_id").alias("a"), F.col("class_id").alias("b")).unionByName(rest))
     named = classes.select("set_a", "set_b", "class_id").join(groups, "class_id", "left").select(
         "set_a", "set_b", F.coalesce("group_id", "class_id").alias("component_id"))
     return signed.select("doc_id", "n_shingles", "set_a", "set_b").join(named, ["set_a", "set_b"], "left").select(

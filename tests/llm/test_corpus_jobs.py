@@ -59,8 +59,8 @@ def test_fingerprints_estimate_the_share_of_common_runs(spark, docs, texts):
         assert near == 1.0 or texts[a] != texts[b]
 
 
-def test_near_duplicates_equal_all_pairs(spark, docs, texts):
-    got = {r.doc_id: r for r in neardup.near_duplicate_groups(docs, run_words=4).collect()}
+def groups_by_all_pairs(texts):
+    """Per text its set of word runs and the least text it is linked with, directly or through others."""
     lower = {i: runs(t.lower() if t.isascii() else t, 4) for i, t in texts.items()}
     group = {i: i for i in texts}
     for a in texts:
@@ -69,15 +69,28 @@ def test_near_duplicates_equal_all_pairs(spark, docs, texts):
             if both and 100 * both >= 80 * (len(lower[a] | lower[b])):
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = {i: new if g == old else g for i, g in group.items()}
+    return lower, group
+
+
+def test_near_duplicates_equal_all_pairs(spark, docs, texts):
+    got = {r.doc_id: r for r in neardup.near_duplicate_groups(docs, run_words=4).collect()}
+    lower, group = groups_by_all_pairs(texts)
     assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in got.items()} == {
         i: (len(lower[i]), g, g == i) for i, g in group.items()}
     assert group[2] == 0
 
 
-def test_crowded_keys_give_the_same_links(spark, docs, monkeypatch):
-    before = sorted(neardup.near_duplicate_groups(docs).collect())
-    monkeypatch.setattr(neardup, "CROWDED", 0)
-    assert sorted(neardup.near_duplicate_groups(docs).collect()) == before
+@pytest.mark.parametrize("crowded, block_runs", [(200, 400_000), (0, 400_000), (0, 300)])
+def test_chains_of_edits_are_one_group_however_crowded(spark, monkeypatch, crowded, block_runs):
+    """Each made-up text is linked with its neighbours only; the two chains lie too far apart for a link."""
+    monkeypatch.setattr(neardup, "CROWDED", crowded)
+    monkeypatch.setattr(neardup, "BLOCK_RUNS", block_runs)
+    old, new = prose("old", 120).split(), prose("new", 120).split()
+    texts = dict(enumerate(" ".join(new[:k] + old[k:]) for k in [*range(0, 45, 4), *range(70, 120, 4)]))
+    got = neardup.near_duplicate_groups(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string"), 4)
+    group = groups_by_all_pairs(texts)[1]
+    assert {r.doc_id: r.component_id for r in got.collect()} == group
+    assert len(set(group.values())) == 2
 
 
 def test_shared_lines_stay_in_the_last_document_only(spark, docs, texts):
