@@ -93,6 +93,41 @@ def monthly_account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_account_activity_of(read_table(spark, data_dir, "transactions"))
 
 
+def account_monthly_statements_of(accounts: DataFrame, transactions: DataFrame, start: str = "2026-01-01 00:00:00",
+                                  end: str = DEFAULT_AS_OF) -> DataFrame:
+    """Opening balance, money in and out, and closing balance per account and UTC month, quiet months included.
+
+    ``CurrentBalance`` is the balance at ``end``; earlier ones follow by taking back the later months' amounts.
+    Exact repeats of a transaction count once.  An account stored with differing balances has NULL balances.
+    """
+    first, last = utc_timestamp_literal(start), utc_timestamp_literal(end)
+    at, amount = F.col("TransactionDateTime"), F.col("Amount")
+    moved = transactions.where(F.col("AccountID").isNotNull() & amount.isNotNull() & (at >= first) & (at < last)) \
+        .distinct().groupBy("AccountID", utc_month(at).alias("month")).agg(
+        F.count("*").alias("txn_count"),
+        total(F.when(amount > 0, amount)).alias("money_in"),
+        total(F.when(amount < 0, -amount)).alias("money_out"))
+    balance = F.when(F.min("CurrentBalance") == F.max("CurrentBalance"), F.min("CurrentBalance"))
+    final_month = utc_month(F.timestamp_micros(F.unix_micros(last) - 1))
+    months = accounts.groupBy("AccountID").agg(balance.alias("_balance")).withColumn(
+        "month", F.explode(F.sequence(utc_month(first), final_month, F.expr("INTERVAL 1 MONTH"))))
+    none = F.lit(0).cast(SUM_TYPE)
+    filled = months.join(moved, ["AccountID", "month"], "left").withColumns({
+        "txn_count": F.coalesce("txn_count", F.lit(0)).cast("bigint"),
+        "money_in": F.coalesce("money_in", none), "money_out": F.coalesce("money_out", none)})
+    later = Window.partitionBy("AccountID").orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
+    closing = F.col("_balance") - F.coalesce(F.sum(F.col("money_in") - F.col("money_out")).over(later), none)
+    return filled.withColumn("closing_balance", closing.cast(SUM_TYPE)).select(
+        "AccountID", "month", "txn_count",
+        (F.col("closing_balance") - F.col("money_in") + F.col("money_out")).cast(SUM_TYPE).alias("opening_balance"),
+        "money_in", "money_out", "closing_balance")
+
+
+def account_monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly statement figures of every account for the first half of 2026."""
+    return account_monthly_statements_of(read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "transactions"))
+
+
 def daily_channel_volume_of(transactions: DataFrame) -> DataFrame:
     t = transactions.where(F.col("TransactionDateTime").isNotNull())
     return t.groupBy(utc_date(F.col("TransactionDateTime")).alias("day"), "Channel").agg(

@@ -12,6 +12,7 @@ JOBS = {
     "branch_balances": reports.branch_balances,
     "branch_scorecard": reports.branch_scorecard,
     "monthly_account_activity": reports.monthly_account_activity,
+    "account_monthly_statements": reports.account_monthly_statements,
     "daily_channel_volume": reports.daily_channel_volume,
     "segment_category_spend": reports.segment_category_spend,
     "spend_rollup": reports.spend_rollup,
