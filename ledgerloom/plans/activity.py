@@ -1,4 +1,4 @@
-"""Per-account activity patterns: sessions, velocity, rolling spend, balance breaks."""
+"""Per-account activity patterns: sessions, velocity, rolling spend, balance breaks, pass-through movements."""
 
 from __future__ import annotations
 
@@ -94,3 +94,41 @@ def running_balance_breaks_of(transactions: DataFrame) -> DataFrame:
 def running_balance_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions whose reported balance does not follow from the previous one."""
     return running_balance_breaks_of(read_table(spark, data_dir, "transactions"))
+
+
+def pass_through_movements_of(transactions: DataFrame, least: str = "1000.00", hours: int = 48,
+                              share: str = "0.9") -> DataFrame:
+    """Incoming payments of at least ``least`` of which ``share`` or more leaves the account within ``hours``.
+
+    Outflows are summed by running totals, read at each payment's time and at the end of its span.  Time is cut
+    into buckets as long as the span and each outflow also counts in the bucket before its own, so a
+    busy account is spread over many tasks.  Exact repeats of a transaction count once.
+    """
+    span = hours * 3_600_000_000
+    rows = transactions.where("AccountID IS NOT NULL AND TransactionDateTime IS NOT NULL AND Amount IS NOT NULL").distinct() \
+        .withColumn("_at", F.unix_micros("TransactionDateTime")).withColumn("_bucket", F.floor(F.col("_at") / span))
+    payment = ["TransactionID", "AccountID", "TransactionDateTime", "Amount"]
+    paid_in = rows.where(F.col("Amount") >= F.lit(least).cast("decimal(18,2)")).groupBy(*payment, "_at", "_bucket").agg(
+        F.count("*").cast("int").alias("_rows"))
+    reads = paid_in.withColumn("_end", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn(
+        "_at", F.col("_at") + F.col("_end") * F.lit(span))
+    outflows = rows.where("Amount < 0").select(
+        "AccountID", "_at", (-F.col("Amount")).alias("_out"),
+        F.explode(F.array(F.col("_bucket"), F.col("_bucket") - 1)).alias("_bucket"))
+    so_far = Window.partitionBy("AccountID", "_bucket").orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
+    read = reads.unionByName(outflows, allowMissingColumns=True).withColumns({
+        "_count": F.count("_out").over(so_far), "_total": F.coalesce(F.sum("_out").over(so_far), F.lit(0)),
+        "_last": F.max(F.when(F.col("_out").isNotNull(), F.col("_at"))).over(so_far)}).where("_end IS NOT NULL")
+    sign = F.col("_end") * 2 - 1
+    found = read.groupBy(*payment, "_rows").agg(
+        F.sum(F.col("_count") * sign).alias("out_count"),
+        (F.max(F.when(F.col("_end") == 1, F.col("_total"))) - F.max(F.when(F.col("_end") == 0, F.col("_total")))).cast(
+            SUM_TYPE).alias("out_total"),
+        F.timestamp_micros(F.max("_last")).alias("last_out_at"))
+    return found.where(F.col("out_total") >= F.col("Amount") * F.lit(share).cast("decimal(4,3)")).withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1), "_rows"))).select(*payment, "out_count", "out_total", "last_out_at")
+
+
+def pass_through_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Large incoming payments that leave the same account within two days."""
+    return pass_through_movements_of(read_table(spark, data_dir, "transactions"))

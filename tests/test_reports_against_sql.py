@@ -39,6 +39,7 @@ JOBS = {
     "transaction_id_conflicts": quality.transaction_id_conflicts,
     "account_sessions": activity.account_sessions,
     "transaction_velocity_alerts": activity.transaction_velocity_alerts,
+    "pass_through_movements": activity.pass_through_movements,
     "rolling_30_day_spend": activity.rolling_30_day_spend,
     "running_balance_breaks": activity.running_balance_breaks,
     "tagged_data_lines": loads.tagged_data_lines,
