@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import SUM_TYPE, is_active, segment_of, total
-from ledgerloom.functions.time import plus_days, utc_date, utc_month, utc_timestamp_literal, whole_days_between
+from ledgerloom.functions.time import (plus_days, utc_date, utc_midnight, utc_month, utc_timestamp_literal,
+                                       whole_days_between)
 from ledgerloom.operators.joins import hot_keys, skew_split_join
 from ledgerloom.plans.common import read_table
 
@@ -472,6 +473,32 @@ def account_open_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 # Lending
 
 
+def loan_cash_flow_forecast_of(loans: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Principal and interest that running loans are due to pay per future month and loan type.
+
+    Every loan is repaid in equal monthly instalments; payments made or missed so far change nothing.
+    """
+    status = F.lower(F.trim(F.coalesce("Status", F.lit(""))))
+    running = loans.where((F.col("PrincipalAmount") > 0) & (F.col("InterestRate") >= 0) & (F.col("TermMonths") > 0)
+                          & F.col("StartDate").isNotNull() & ~status.isin("closed", "defaulted"))
+    due = running.select(
+        "LoanType", F.col("PrincipalAmount").cast("double").alias("p"), F.col("TermMonths").alias("n"),
+        (F.col("InterestRate").cast("double") / 1200).alias("r"), utc_date(F.col("StartDate")).alias("start"),
+        F.explode(F.sequence(F.lit(1), F.col("TermMonths").cast("int"))).alias("k")).withColumn(
+        "due", F.add_months("start", F.col("k"))).where(utc_midnight(F.col("due")) >= utc_timestamp_literal(as_of))
+    growth = F.log1p("r")
+    whole, before = F.expm1(F.col("n") * growth), F.expm1((F.col("k") - 1) * growth)
+    principal = F.when(F.col("r") == 0, F.col("p") / F.col("n")).otherwise(F.col("p") * F.col("r") * (before + 1) / whole)
+    interest = F.when(F.col("r") == 0, 0.0).otherwise(F.col("p") * F.col("r") * (whole - before) / whole)
+    return due.groupBy(F.trunc("due", "month").alias("month"), "LoanType").agg(
+        F.count("*").alias("instalments"), F.sum(principal).alias("principal"), F.sum(interest).alias("interest"))
+
+
+def loan_cash_flow_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Future instalments of the running loans per month and loan type."""
+    return loan_cash_flow_forecast_of(read_table(spark, data_dir, "loans"))
+
+
 def loan_portfolio_summary_of(loans: DataFrame) -> DataFrame:
     return loans.groupBy("LoanType", "Status").agg(
         F.count("*").alias("loans"),

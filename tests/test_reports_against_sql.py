@@ -30,6 +30,7 @@ JOBS = {
     "card_expiry_watch": reports.card_expiry_watch,
     "balance_reconciliation": reports.balance_reconciliation,
     "account_open_cohorts": reports.account_open_cohorts,
+    "loan_cash_flow_forecast": reports.loan_cash_flow_forecast,
     "loan_portfolio_summary": reports.loan_portfolio_summary,
     "loan_repayment_performance": reports.loan_repayment_performance,
     "loan_arrears_ageing": reports.loan_arrears_ageing,
