@@ -212,6 +212,27 @@ def test_raked_margins_reach_their_targets(spark):
             assert abs(sum(r.raked for r in part) - part[0][share]) < 0.002
 
 
+def test_a_stray_document_hardly_changes_the_share_kept(spark):
+    cells = [("a", "x", 60), ("a", "y", 15), ("b", "x", 15), ("b", "y", 10)]
+    rows = [(100 * k + i, s, l, "prose", 500) for k, (s, l, n) in enumerate(cells) for i in range(n)]
+    schema = "doc_id bigint, source string, lang string, topic string, tokens bigint"
+    parts = {}
+    for name, more in (("plain", []), ("stray", [(-1, "new", "x", "prose", 2)])):
+        got = mixing.mix_documents(spark.createDataFrame(rows + more, schema)).collect()
+        parts[name] = sum(r.tokens * r.probability for r in got) / sum(r.tokens for r in got)
+        assert all(r.selected and r.probability == 1 for r in got if r.source == "new")
+        assert max(r.probability for r in got) <= 1 and min(r.probability for r in got) > 0.3
+    assert all(abs(x - mixing.BUDGET) < 0.01 for x in parts.values())
+
+
+def test_contradictory_targets_empty_no_cell(spark):
+    """Source a stands in language x only and wants more than all of x may have."""
+    rows = [("a", "x", 3000), ("b", "x", 500)] + [("b", f"l{i}", 65) for i in range(100)]
+    docs = spark.createDataFrame([(i, *r, "prose") for i, r in enumerate(rows)],
+                                 "doc_id bigint, source string, lang string, tokens bigint, topic string")
+    assert mixing.mix_documents(docs).agg({"probability": "min"}).first()[0] >= 0.99 * mixing.LEAST * mixing.BUDGET
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     import os
     none = docs.limit(0)
