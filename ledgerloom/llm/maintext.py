@@ -2,9 +2,9 @@
 
 Every paragraph gives points for its length and its commas to the element around it, and half as many
 to the next one out.  Points are discounted by the share of text inside links.
-The best element is the article; siblings that score well too, and sibling
-paragraphs of plain text, are kept with it.  Menus, headers, footers, asides,
-notices, adverts, comments, forms, scripts and styles never count.
+The best element is the article, or the <article> or <main> around it.  On pages without these, all that
+stands beside it or beside the elements around it is kept too, but for blocks that are mostly links.  Menus,
+headers, footers, asides, notices, adverts, comments, forms, scripts and styles never count.
 
 White space inside a block becomes one space, blocks are joined by an empty
 line, and character references are decoded.  A NULL or blank page gives an
@@ -15,7 +15,9 @@ read as far as it goes.  Repeated rows give equal texts; an empty table gives an
 from __future__ import annotations
 
 import re
+from collections import deque
 from html import unescape
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -33,10 +35,15 @@ BLOCKS = {"address", "article", "blockquote", "body", "caption", "center", "dd",
 #: What an opening tag ends, if it is open in the same container.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 CONTAINERS = {"article", "blockquote", "body", "div", "dl", "html", "main", "ol", "section", "table", "td", "th", "ul"}
-#: Words in a class, id or role that mark parts around the article.
-ASIDE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|login|menu|"
-                   r"nav\w*|newsletter|notice|popup|promo\w*|related|respond|share|sharing|sidebar|social|sponsor\w*|"
-                   r"subscribe|toolbar|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
+_FURNITURE = (r"(?:ads?|advert\w*|banners?|breadcrumbs?|comments?|cookies?|consent|disqus|footer|login|menus?|nav|navbar|navigation|"
+              r"newsletter|notice|popup|promos?|promoted|related|respond|share|sharing|sidebar|social|sponsors?|sponsored|"
+              r"subscribe|toolbar|complementary|contentinfo|search)")
+_LAYOUT = (r"(?:site|page|main|top|bottom|left|right|upper|lower|primary|secondary|mobile|desktop|sticky|inline|box|block|bar|"
+           r"area|lists?|items?|section|container|wrap|wrapper|inner|outer|panel|pane|widget|module|unit|slot|buttons?|links?|"
+           r"icons?|form|modal|dialog|overlay|signup|posts?|articles|stories|[0-9]+)")
+#: A class, id or role that as a whole names a part around the article; "related-posts" does, "related-work" doesn't.
+ASIDE = re.compile(rf"(?:^|\s)(?:{_LAYOUT}[_-]+)*+{_FURNITURE}(?:[_-]+(?:{_FURNITURE}|{_LAYOUT}))*+(?:$|\s)", re.I)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements whose content is not markup; none of them is article text.
 RAW = {"script", "style", "textarea", "title", "iframe", "noscript"}
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.S)
@@ -88,7 +95,9 @@ class Tree:
             self.at.children.append(" ")
             return
         known = {k.lower(): v for k, v in _ATTRIBUTE.findall(attributes)} if attributes.strip() else {}
-        marks = " ".join(known.get(k, "") for k in ("class", "id", "role"))
+        # Headings and inline elements are often named after what they say, for links to them.
+        named = ("class", "id", "role") if tag in BLOCKS - HEADINGS else ("class", "role")
+        marks = " ".join(known.get(k, "") for k in named)
         if (tag in SKIPPED or "hidden" in known or tag not in ("html", "body", "article", "main") and ASIDE.search(marks)
                 or tag == "header" and not self._inside("article")):
             self.skipping = [tag]
@@ -198,17 +207,32 @@ def main_text(html: str) -> str:
     article = next((e for e in _ancestors(best) if e.tag in ("article", "main")), None)
     if article:
         return "\n\n".join(_blocks(article))
-    if not best.parent:
-        return "\n\n".join(_blocks(best))
-    least = max(10.0, best.score * 0.2)
-    kept = []
-    for sibling in best.parent.children:
-        if isinstance(sibling, Element) and (sibling is best or sibling.score >= least or (
-                sibling.tag in ("p", "h1", "h2") and sibling.chars and sibling.linked < 0.25 * sibling.chars)):
-            kept += _blocks(sibling)
+    while best.parent and best.tag not in BLOCKS:
+        best = best.parent
+    kept = deque(_blocks(best))
+    for element in _ancestors(best):
+        if element.parent:
+            around = element.parent.children
+            at = next(i for i, c in enumerate(around) if c is element)
+            kept.extendleft(reversed(_beside(around[:at])))
+            kept.extend(_beside(around[at + 1:]))
     return "\n\n".join(kept)
 
 
+def _beside(children: list[Element | str]) -> list[str]:
+    """The texts of neighbours of the article, without blocks and lines that are mostly links; headings always stay."""
+    texts = []
+    for is_block, run in groupby(children, lambda c: isinstance(c, Element) and c.tag in BLOCKS):
+        for part in [[c] for c in run] if is_block else [list(run)]:
+            elements = [c for c in part if isinstance(c, Element)]
+            chars = sum(c.chars for c in elements) + sum(len(c) for c in part if isinstance(c, str))
+            if is_block and part[0].tag in HEADINGS or 2 * sum(c.linked for c in elements) <= chars:
+                whole = Element("div", None)
+                whole.children = part
+                texts += _blocks(whole)
+    return texts
+
+
 def _ancestors(element: Element | None):
     while element:
         yield element

@@ -174,6 +174,25 @@ def test_main_text_leaves_the_rest_of_the_page():
     assert maintext.main_text("<div>" * 5000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize("around", ["article", "div"])
+def test_main_text_keeps_parts_named_after_what_they_say(around):
+    body = "Words of the article, with commas, that go on for quite a while. " * 3
+    page = (f'<{around}><p>{body}</p><h2 id="related-work">Related work</h2><section id="social-history"><p>{body}</p></section>'
+            f'<p>It rose to <span class="share-price">12 pounds</span>.</p><div class="related-posts">{body}</div>'
+            f'<h2 id="search">Search</h2><div class="post ad">{body}</div><div id="comments">{body}</div></{around}>')
+    text = body.strip()
+    assert maintext.main_text(page) == f"{text}\n\nRelated work\n\n{text}\n\nIt rose to 12 pounds.\n\nSearch"
+
+
+@pytest.mark.parametrize("section", ["<div>{}</div>", "<div><div>{}</div></div>"])
+def test_main_text_keeps_all_sections_of_a_page_without_article(section):
+    body = "Words of the article, with commas, that, go, on for quite a while. " * 4
+    first, second = section.format(f"<p>{body}</p>" * 6), section.format(f"<p>{body}</p>")
+    page = (f"<body><ul><li><a href=/>Home</a><li><a href=/b>More</a></ul><div><h1><a href=/c>Title</a></h1>{first}<h3>Next</h3>"
+            f"<ul><li>One<li>Two</ul>{second}</div></body>")
+    assert maintext.main_text(page).split("\n\n") == ["Title", *[body.strip()] * 6, "Next", "One", "Two", body.strip()]
+
+
 def test_toxic_clauses_weigh_less_when_negated_or_reported(spark):
     scorer = toxicity.Scorer({"idiot$": 6.0, "moro": 6.0}, -2.0)
     plain, negated, reported, other = (scorer.score(x) for x in (
