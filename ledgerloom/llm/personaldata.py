@@ -3,7 +3,7 @@
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
 their form.  They are the seeds for bootstrapping: each stands after some words,
 and such a lexical pattern links all identifiers that follow it, also those whose form says nothing.
-Patterns and identifiers form a graph.  A pattern is as reliable as its identifiers, an identifier as its
+Patterns and identifiers form a graph.  A pattern is as reliable as its known identifiers, an identifier as its
 patterns, and both are scored in turn.  Identifiers that only reliable patterns of one kind
 introduce are reported as that kind.
 
@@ -19,6 +19,7 @@ from hashlib import blake2b
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.words import text_or_empty
@@ -27,7 +28,7 @@ from ledgerloom.plans.common import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
-#: Seeds of one kind that a pattern needs, and the share of its identifiers that must be of that kind.
+#: Seeds of one kind that a pattern needs, and the share of its known identifiers that must be of that kind.
 LEAST_SEEDS = 10
 LEAST_SHARE = 0.8
 
@@ -36,6 +37,14 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+#: A group of digits that can be part of a longer number, what may stand between two groups, and the most digits in all.
+_GROUP = re.compile(r"[(+]*[0-9][0-9()/-]*")
+_BETWEEN = re.compile(r"[ \u00a0](?:[/-][ \u00a0])?")
+MOST_DIGITS = 19
+#: Dates, times and amounts stand after the same words as numbers of people, but name nobody.
+_PLAIN = re.compile(r"[0-9]{4}([-/.])[0-9]{1,2}\1[0-9]{1,2}(?:T[0-9:.,+Z-]*)?|[0-9]{1,2}([-/.])[0-9]{1,2}\2(?:19|20)[0-9]{2}|"
+                    r"[0-9]{1,3}(?:,[0-9]{3})+(?:\.[0-9]+)?|[0-9]+[.,][0-9]{2}")
+_EDGES = ".,;:!?\"'()[]<>"
 SPAN = "array<struct<kind:string,start:int,end:int,pattern:string,value:bigint>>"
 
 
@@ -86,16 +95,30 @@ def _pattern(text: str, start: int) -> str | None:
     return before[-1].lower() if before else None
 
 
+def _numbers_joined(text: str, pieces: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The pieces, with neighbouring groups of digits as one; rows of more digits than a number has stay apart."""
+    run: list[tuple[int, int]] = []
+    for piece in [*pieces, None]:
+        if piece and run and _BETWEEN.fullmatch(text, run[-1][1], piece[0]) and _GROUP.fullmatch(text, *run[-1]) and (
+                _GROUP.fullmatch(text[slice(*piece)].rstrip(_EDGES))):
+            run.append(piece)
+            continue
+        if len(run) > 1 and len(_digits(text[run[0][0]:run[-1][1]])) <= MOST_DIGITS:
+            yield run[0][0], run[-1][1]
+        else:
+            yield from run
+        run = [piece] if piece else []
+
+
 def identifiers(text: str) -> list[dict]:
     """All fixed forms, and other pieces that look like identifiers (without a kind), with what introduces them."""
     found = fixed_forms(text)
     spans = [(a, b) for _, a, b in found]
-    for piece in re.finditer(r"\S*[0-9@]\S*", text):
-        a, b = piece.span()
-        inner = piece[0].strip(".,;:!?\"'()[]<>")
-        if sum(c.isdigit() for c in inner) < 5 and "@" not in inner[1:-1]:
+    for a, b in _numbers_joined(text, [m.span() for m in re.finditer(r"\S*[0-9@]\S*", text)]):
+        inner = text[a:b].strip(_EDGES)
+        if sum(c.isdigit() for c in inner) < 5 and "@" not in inner[1:-1] or _PLAIN.fullmatch(inner):
             continue
-        a += piece[0].index(inner)
+        a += text[a:b].index(inner)
         b = a + len(inner)
         if not any(x < b and a < y for x, y in spans):
             found.append((None, a, b))
@@ -112,13 +135,12 @@ def discovered(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     ``found`` has a row per identifier: ``pattern``, ``value`` and ``kind`` (NULL if its form says nothing).
     """
     edges = stored(_distinct_pairs(found))
-    sizes = edges.groupBy("pattern").agg(F.countDistinct("value").alias("size"))
     seeds = edges.where("kind IS NOT NULL").select("value", "kind").distinct().withColumn("sure", F.lit(1.0))
     unknown = edges.where("kind IS NULL").select("pattern", "value")
     scores = seeds
     for _ in range(rounds):
         reliable = edges.select("pattern", "value").distinct().join(scores, "value").groupBy("pattern", "kind").agg(
-            F.sum("sure").alias("weight")).join(sizes, "pattern").where(
+            F.sum("sure").alias("weight")).withColumn("size", F.sum("weight").over(W.partitionBy("pattern"))).where(
             (F.col("weight") >= LEAST_SEEDS) & (F.col("weight") >= LEAST_SHARE * F.col("size"))).select(
             "pattern", "kind", (F.col("weight") / F.col("size")).alias("share"))
         # Every pattern counts that introduces an identifier: an unreliable one speaks against it.

@@ -164,6 +164,19 @@ def test_personal_data_forms_and_contexts(spark):
     assert got[99] == [("phone", 5, 13)] and sum(map(len, got.values())) == 1
 
 
+def test_contexts_find_unknown_numbers_however_many(spark):
+    # All numbers are made up.
+    local = [f"030 {100 + i} {456 + i}" for i in range(60)]
+    rows = [(i, f"reach me, tel: +1 (555) 010-{1000 + i} thanks") for i in range(40)]
+    rows += [(100 + i, f"or tel: {n}, any day") for i, n in enumerate(local)]
+    got = {r.doc_id: [tuple(x) for x in r.learned] for r in personaldata.find_personal_data(
+        spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == {i: [("phone", 8, 19)] if i >= 100 else [] for i, _ in rows}
+    assert personaldata.identifiers("tel: 2024-01-15 or 15.01.2024 or 12,345.50") == []
+    row = " ".join(["12345"] * 9)
+    assert [x["end"] - x["start"] for x in personaldata.identifiers(row)] == [5] * 9
+
+
 def test_main_text_leaves_the_rest_of_the_page():
     body = "Words of the article, with commas, that go on for quite a while. " * 3
     page = (f"<html><head><title>T</title><script>if (a<b) x('</p>')</script></head><body><nav><a href=/>Home</a></nav>"
