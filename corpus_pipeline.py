@@ -30,15 +30,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates, and one row of each repeated document."""
     groups = neardup.near_duplicate_groups(docs)
-    return docs.join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(COLUMNS)
+    left = stored(docs.join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(COLUMNS))
+    repeated = stored(left.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    once = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return left.join(repeated, "doc_id", "left_anti").unionByName(once).select(COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """A sample with the default weights of sources, languages and topics."""
-    drawn = mixing.mix_documents(stored(mixing.weighed(docs))).where("selected").select("doc_id")
-    return docs.join(drawn, "doc_id", "left_semi").select(COLUMNS)
+    return mixing.mix_documents(mixing.weighed(docs)).where("selected").select(COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

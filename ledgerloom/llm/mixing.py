@@ -117,18 +117,20 @@ def mix_documents(docs: DataFrame, exponents: dict[str, float] | None = None, se
     wanted = stored(tempered_targets(parts, "_most", {f"_by_{m}": e for m, e in exponents.items()}))
     raked = rake(wanted, "_even", {k: f"_share_{k}" for k in keys}, most="_most")
     chances = raked.select(*keys, F.when(F.col("_tokens") > 0, F.col("raked") / F.col("_most")).otherwise(1.0).alias("probability"))
-    drawn = F.xxhash64(F.lit(seed), "doc_id").bitwiseAND(F.lit(2**53 - 1)) / float(2**53)
+    # Rows without an id are drawn by what they hold, so that they don't all share one fate.
+    held = F.when(F.col("doc_id").isNull(), F.xxhash64(*[c for c in ("text", "tokens", *margins) if c in docs.columns]))
+    drawn = F.xxhash64(F.lit(seed), "doc_id", held).bitwiseAND(F.lit(2**53 - 1)) / float(2**53)
     return keyed.drop("probability", "selected").join(chances, keys).withColumn(
         "selected", drawn < F.col("probability")).drop(*keys)
 
 
 def weighed(docs: DataFrame) -> DataFrame:
-    """``docs`` without its text, with the number of words as ``tokens`` and the form of the text as ``topic``."""
+    """``docs`` with the number of words as ``tokens`` and the form of the text as ``topic``."""
     words = F.regexp_count(text_or_empty(F.col("text")), F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint")
-    return docs.withColumns({"tokens": words, "topic": text_form(F.col("text"))}).drop("text")
+    return docs.withColumns({"tokens": words, "topic": text_form(F.col("text"))})
 
 
 def corpus_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The draw of every document under the default mixture."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
-    return mix_documents(stored(weighed(docs)))
+    return mix_documents(stored(weighed(docs).drop("text")))

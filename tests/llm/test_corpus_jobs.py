@@ -282,3 +282,11 @@ def test_pipeline_stages_keep_the_columns(spark, docs, scratch_dir):
         rows = stage(spark, rows, scratch_dir)
         assert rows.columns == corpus_pipeline.COLUMNS, name
     assert rows.count() > 5
+
+
+def test_pipeline_keeps_repeated_rows_once_and_rows_without_id(spark):
+    rows = [(7, prose(7, 30), "en", "s", 1)] * 3 + [(None, prose(i, 30), "en", "s", 1) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.count() == 201 and kept.where("doc_id = 7").count() == 1
+    assert 100 < corpus_pipeline.mix_sources(spark, docs, "").where("doc_id IS NULL").count() < 180
