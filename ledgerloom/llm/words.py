@@ -27,6 +27,11 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words(text), lambda w: F.xxhash64(w))
 
 
+def text_key(text: Column) -> Column:
+    """Tells apart texts that stand under one id; equal texts have equal keys."""
+    return F.hash(text_or_empty(text))
+
+
 def ascii_lower(text: Column) -> Column:
     """A-Z in lower case, all other letters as they are."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
