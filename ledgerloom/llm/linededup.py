@@ -9,9 +9,9 @@ merge-anti-joined against the runs: a line stays unless its key is frequent and
 a later document holds it.
 
 A NULL text is one empty line.  Rows without ``doc_id`` are returned unchanged
-and count for nothing.  Every row counts as a document of its own; repeated
-rows with the last ``doc_id`` all keep the line.  An empty table gives an
-empty result.
+and count for nothing.  Every row counts as a document of its own, also where
+rows are repeated or have one ``doc_id`` and different texts; all rows with the
+last ``doc_id`` keep the line.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.words import SPACE_CHARS, ascii_lower, let, text_or_empty
+from ledgerloom.llm.words import SPACE_CHARS, ascii_lower, let, text_key, text_or_empty
 from ledgerloom.operators.lineage import stored
 from ledgerloom.plans.common import read_table
 
@@ -35,7 +35,7 @@ def lines_of(text: Column) -> Column:
 
 
 def line_keys(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """(key_a, key_b, at, doc_id, first): each line with a long key, and whether it is the document's first with it."""
+    """(key_a, key_b, at, doc_id, text_key, first): each line with a long key, and whether it is the document's first with it."""
     # Lines too short before stripping are left out first; stripping can only shorten them.
     long = F.filter(F.transform(lines_of(F.col("text")), lambda x, i: F.struct(x.alias("line"), i.alias("at"))),
                     lambda x: F.length(x["line"]) >= min_chars)
@@ -46,8 +46,9 @@ def line_keys(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
         F.xxhash64(x["key"]).alias("key_a"), F.xxhash64(F.lit("line"), x["key"]).alias("key_b"), x["at"].alias("at"))))
     marked = let(hashed, lambda a: F.transform(a, lambda x, i: F.struct(x.alias("l"), (
         (i == 0) | (F.get(a, i - 1)["key_a"] != x["key_a"]) | (F.get(a, i - 1)["key_b"] != x["key_b"])).alias("first"))))
-    return docs.where("doc_id IS NOT NULL").select("doc_id", F.explode(marked).alias("m")).select(
-        "m.l.*", "doc_id", "m.first")
+    return docs.where("doc_id IS NOT NULL").select(
+        "doc_id", text_key(F.col("text")).alias("text_key"), F.explode(marked).alias("m")).select(
+        "m.l.*", "doc_id", "text_key", "m.first")
 
 
 class LineRuns:
@@ -92,17 +93,18 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_c
     for batch in range(batches):
         runs.add(keys.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
     frequent = runs.merged().where(F.col("n_docs") >= min_documents)
-    dropped = keys.join(frequent, KEY).where(F.col("doc_id") < F.col("last_doc")).groupBy("doc_id").agg(
-        F.collect_list("at").alias("_at"))
+    dropped = keys.join(frequent, KEY).where(F.col("doc_id") < F.col("last_doc")).groupBy(
+        "doc_id", F.col("text_key").alias("_text")).agg(F.collect_set("at").alias("_at"))
     lines = lines_of(F.col("text"))
     cut = let(lines, lambda a: F.struct(F.size(a).alias("n"), F.array_join(F.transform(F.array_except(
         F.sequence(F.lit(0), F.size(a) - 1), F.col("_at")), lambda i: F.get(a, i)), "\n").alias("text")))
     whole = F.struct(F.size(lines).alias("n"), text_or_empty(F.col("text")).alias("text"))
-    joined = docs.drop("n_lines", "n_dropped").join(dropped, "doc_id", "left").withColumn(
+    joined = docs.drop("n_lines", "n_dropped").withColumn("_text", text_key(F.col("text"))).join(
+        dropped, ["doc_id", "_text"], "left").withColumn(
         "_kept", F.when(F.col("_at").isNull(), whole).otherwise(cut))
     return joined.withColumns({
         "text": F.col("_kept.text"), "n_lines": F.col("_kept.n").cast("bigint"),
-        "n_dropped": F.coalesce(F.size("_at"), F.lit(0)).cast("bigint")}).drop("_kept", "_at").select(
+        "n_dropped": F.coalesce(F.size("_at"), F.lit(0)).cast("bigint")}).drop("_kept", "_at", "_text").select(
         *[c for c in docs.columns if c not in ("n_lines", "n_dropped")], "n_lines", "n_dropped")
 
 
