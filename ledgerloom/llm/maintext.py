@@ -39,8 +39,8 @@ _FURNITURE = (r"(?:ads?|advert\w*|banners?|breadcrumbs?|comments?|cookies?|conse
               r"newsletter|notice|popup|promos?|promoted|related|respond|share|sharing|sidebar|social|sponsors?|sponsored|"
               r"subscribe|toolbar|complementary|contentinfo|search)")
 _LAYOUT = (r"(?:site|page|main|top|bottom|left|right|upper|lower|primary|secondary|mobile|desktop|sticky|inline|box|block|bar|"
-           r"area|lists?|items?|section|container|wrap|wrapper|inner|outer|panel|pane|widget|module|unit|slot|buttons?|links?|"
-           r"icons?|form|modal|dialog|overlay|signup|posts?|articles|stories|[0-9]+)")
+           r"area|users?|readers?|article|entry|thread|google|gdpr|content|this|lists?|items?|section|container|wrap|wrapper|inner|outer|panel|pane|widget|module|unit|slot|buttons?|links?|"
+           r"icons?|form|modal|dialog|overlay|signup|posts?|articles|stories|[0-9]+(?:x[0-9]+)?)")
 #: A class, id or role that as a whole names a part around the article; "related-posts" does, "related-work" doesn't.
 ASIDE = re.compile(rf"(?:^|\s)(?:{_LAYOUT}[_-]+)*+{_FURNITURE}(?:[_-]+(?:{_FURNITURE}|{_LAYOUT}))*+(?:$|\s)", re.I)
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -53,20 +53,22 @@ _SPACE = re.compile(r"\s+")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "score", "chars", "linked")
+    __slots__ = ("tag", "parent", "left_out", "children", "score", "chars", "linked")
 
-    def __init__(self, tag: str, parent: Element | None):
-        self.tag, self.parent = tag, parent
+    def __init__(self, tag: str, parent: Element | None, left_out: bool = False):
+        self.tag, self.parent, self.left_out = tag, parent, left_out
         self.children: list[Element | str] = []
         self.score, self.chars, self.linked = 0.0, 0, 0
 
 
 class Tree:
-    """The elements and texts of a page, without the parts that are never article text."""
+    """The elements and texts of a page, without the parts that are never article text.
+
+    A part that is left out is still opened and closed like any other, so that it ends where its element does.
+    """
 
     def __init__(self, html: str) -> None:
         self.root = self.at = Element("html", None)
-        self.skipping: list[str] = []  # open tags inside a part that is left out
         done = 0
         while found := _MARKUP.search(html, done):
             self.handle_data(html[done:found.start()])
@@ -85,32 +87,24 @@ class Tree:
         self.handle_data(_CUT_TAG.sub("", html[done:]))
 
     def handle_starttag(self, tag: str, attributes: str) -> None:
-        if self.skipping:
-            if tag not in VOID and tag == self.skipping[0]:
-                self.skipping.append(tag)
-            return
         if tag in BLOCKS:
             self._close({"p"} | ENDS.get(tag, set()))
-        if tag == "br" or tag in VOID:
-            self.at.children.append(" ")
+        if tag in VOID:
+            self.handle_data(" ")
             return
         known = {k.lower(): v for k, v in _ATTRIBUTE.findall(attributes)} if attributes.strip() else {}
         # Headings and inline elements are often named after what they say, for links to them.
         named = ("class", "id", "role") if tag in BLOCKS - HEADINGS else ("class", "role")
         marks = " ".join(known.get(k, "") for k in named)
-        if (tag in SKIPPED or "hidden" in known or tag not in ("html", "body", "article", "main") and ASIDE.search(marks)
-                or tag == "header" and not self._inside("article")):
-            self.skipping = [tag]
-            return
-        child = Element(tag, self.at)
-        self.at.children.append(child)
+        left_out = (self.at.left_out or tag in SKIPPED or "hidden" in known
+                    or tag not in ("html", "body", "article", "main") and bool(ASIDE.search(marks))
+                    or tag == "header" and not self._inside("article"))
+        child = Element(tag, self.at, left_out)
+        if not left_out:
+            self.at.children.append(child)
         self.at = child
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipping:
-            if tag == self.skipping[0]:
-                self.skipping.pop()
-            return
         node = self.at
         while node.parent and node.tag != tag:
             node = node.parent
@@ -118,7 +112,7 @@ class Tree:
             self.at = node.parent
 
     def handle_data(self, data: str) -> None:
-        if data and not self.skipping:
+        if data and not self.at.left_out:
             self.at.children.append(unescape(data) if "&" in data else data)
 
     def _inside(self, tag: str) -> bool:
