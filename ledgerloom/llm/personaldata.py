@@ -14,8 +14,10 @@ count once as seeds.  An empty table gives an empty result.  Only ``doc_id`` and
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +39,9 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+#: Candidates are pieces between white space that hold a digit or an at sign.
+_PIECE = re.compile(r"\S+")
+_MARKED = re.compile(r"[0-9@]")
 #: A group of digits that can be part of a longer number, what may stand between two groups, and the most digits in all.
 _GROUP = re.compile(r"[(+]*[0-9][0-9()/-]*")
 _BETWEEN = re.compile(r"[ \u00a0](?:[/-][ \u00a0])?")
@@ -113,14 +118,16 @@ def _numbers_joined(text: str, pieces: list[tuple[int, int]]) -> Iterator[tuple[
 def identifiers(text: str) -> list[dict]:
     """All fixed forms, and other pieces that look like identifiers (without a kind), with what introduces them."""
     found = fixed_forms(text)
-    spans = [(a, b) for _, a, b in found]
-    for a, b in _numbers_joined(text, [m.span() for m in re.finditer(r"\S*[0-9@]\S*", text)]):
+    starts = [a for _, a, _ in found]
+    ends = list(accumulate((b for _, _, b in found), max))
+    for a, b in _numbers_joined(text, [m.span() for m in _PIECE.finditer(text) if _MARKED.search(m[0])]):
         inner = text[a:b].strip(_EDGES)
         if sum(c.isdigit() for c in inner) < 5 and "@" not in inner[1:-1] or _PLAIN.fullmatch(inner):
             continue
         a += text[a:b].index(inner)
         b = a + len(inner)
-        if not any(x < b and a < y for x, y in spans):
+        before = bisect_left(starts, b)  # the fixed forms that begin before this piece ends
+        if not before or ends[before - 1] <= a:
             found.append((None, a, b))
     return [{"kind": k, "start": a, "end": b, "pattern": _pattern(text, a), "value": _hash(text[a:b])} for k, a, b in found]
 
