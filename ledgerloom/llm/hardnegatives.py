@@ -205,15 +205,17 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int =
     spark = vectors.sparkSession
     rows = usable(vectors)
     sample = rows.select("embedding").orderBy(F.xxhash64("vec_id")).limit(SAMPLE).toArrow()
-    table = stored(with_angles(rows, fit_directions(whole_numbers(sample["embedding"].combine_chunks()))))
+    directions = fit_directions(whole_numbers(sample["embedding"].combine_chunks()))
+    table = stored(with_angles(rows, directions))
     chosen = table.where(is_anchor)
+    # Hashing deals the anchors a little unevenly, so that a part is planned smaller than what may be broadcast.
     parts = max(1, -(-chosen.count() * 5 // (ANCHORS * 4)))
     out = None
     for part in range(parts):
         block = chosen.where(F.pmod(F.xxhash64("vec_id"), F.lit(parts)) == part).dropDuplicates(["vec_id"]).toArrow().combine_chunks()
         numbers = whole_numbers(block["embedding"].combine_chunks())
         anchors = {"vec_id": block["vec_id"].to_numpy(), "label": block["label"].to_numpy(), "norm": block["norm"].to_numpy(),
-                   "numbers": numbers, "angles": np.array(block["angles"].to_pylist()).reshape(len(block), -1)}
+                   "numbers": numbers, "angles": np.array(block["angles"].to_pylist()).reshape(len(block), len(directions))}
         n = len(block)
         everything = Windows(np.arange(n), np.full(n, LOWEST), np.full(n, HIGHEST), positives, True)
         # At most ``positives`` rows for each anchor of the block.

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -121,6 +122,45 @@ def test_repeated_passages_go_from_later_documents(spark, docs, texts):
     assert got == want and want[1] == [] and len(want[10]) == 300
 
 
+def test_rows_that_share_an_id_keep_their_own_text(spark, monkeypatch):
+    """Repeated rows and different texts under one id lose only what the rules take from each."""
+    line, passage = "A made-up line that stands in several of the documents.", prose("shared", 70)
+    rows = [(i, f"{line}\n{prose(i, 8)}") for i in range(6)]
+    rows += [(2, f"{prose('own', 9)}\nmore of it\n{line}"), rows[3], (9, f"{prose('a', 60)} {passage}"), (10, passage),
+             (10, f"{prose('b', 65)} {passage} end"), (10, "short"), (10, passage), (None, line)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = sorted((-1 if r.doc_id is None else r.doc_id, r.text, r.n_dropped) for r in linededup.drop_shared_lines(frame).collect())
+    assert got == sorted((-1 if i is None else i, t.replace(line, "").strip("\n") if i is not None and i < 5 else t, int(
+        i is not None and i < 5)) for i, t in rows)
+    want = sorted((i, t.replace(passage, " ").split()) for i, t in rows if i is not None and i > 9)
+    for frequent in (1_000, 2):
+        monkeypatch.setattr(passages, "FREQUENT", frequent)
+        kept = [(r.doc_id, r.kept_words) for r in passages.drop_repeated_passages(frame).collect()]
+        assert sorted(x for x in kept if x[0] > 9) == want
+        assert sorted(x for x in kept if x[0] <= 9) == sorted((i, t.split()) for i, t in rows if i is not None and i <= 9)
+
+
+def test_personal_data_takes_linear_time():
+    """Made-up texts: one without spaces, and one with very many addresses."""
+    begin = time.monotonic()
+    assert personaldata.identifiers("字" * 1_000_000) == []
+    assert len(personaldata.identifiers("a@b.cc x12345 " * 50_000)) == 100_000
+    assert time.monotonic() - begin < 30
+
+
+def test_main_text_loses_only_the_unclosed_part_itself():
+    assert maintext.main_text("<article><p>A<p class=ad>Buy<p>B<p>C</article>") == "A\n\nB\n\nC"
+    assert maintext.main_text("<article><ul><li>A<li class=share>Send<li>B</ul>C</article>") == "A\n\nB\n\nC"
+    assert maintext.main_text("<article><table><tr><td>A<td class=ad>Buy<td>B<tr><td>C</table>D</article>") == "A\n\nB\n\nC\n\nD"
+    assert maintext.main_text("<article><div><p class=ad>Buy</div>A</article>") == "A"
+
+
+@pytest.mark.parametrize("name", ["user-comments", "article-comments", "comment-thread", "reader-comments", "google-ads",
+                                  "ad-300x250", "gdpr-banner", "related-content", "share-this", "entry-footer"])
+def test_main_text_leaves_out_what_is_named_as_furniture(name):
+    assert maintext.main_text(f"<article><p>A<div class='{name}'><p>Not this</div><p>B</article>") == "A\n\nB"
+
+
 def test_patterns_use_every_length_and_fit():
     counts = {4096: 2, 4000: 3, 96: 2, 50: 5, 46: 1, 1: 7, 2048: 3}
     used = Counter()
