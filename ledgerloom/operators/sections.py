@@ -205,8 +205,6 @@ def feed_section_table(lines: DataFrame, dialect: str,
     ftr_text = texts.select("feed_file", F.col("line_no").alias("footer_line"), F.col("line").alias("_ftr_text"))
     facts = stats.join(col_text, ["feed_file", "column_line"], "left").join(ftr_text, ["feed_file", "footer_line"], "left")
     columns = split_fields(F.col("_col_text"))
-    if dialect == "dynamic":
-        columns = F.transform(columns, lambda c: strip(c))
     footer = F.col("_ftr_text")
     footer_count = F.when(footer.rlike(FTR_COUNT_RE),
                           F.regexp_extract(footer, FTR_COUNT_RE, 1).try_cast("bigint"))
@@ -308,8 +306,6 @@ def extract_column_headers(tagged: DataFrame, dialect: str) -> tuple[DataFrame,
     first = tagged.groupBy("feed_file", "hdr_line", "table_name").agg(
         F.min(F.struct("line_no", "line")).alias("_c"))
     columns = split_fields(F.col("_c.line"))
-    if dialect == "dynamic":
-        columns = F.transform(columns, lambda c: strip(c))
     sections = first.select("feed_file", "hdr_line", "table_name", F.col("_c.line_no").alias("column_line"),
                             columns.alias("columns"))
     keyed = sections.select("feed_file", "hdr_line", "column_line")

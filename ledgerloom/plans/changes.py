@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerloom.functions.text import strip
 from ledgerloom.functions.time import parse_timestamp, utc_date
@@ -105,19 +106,38 @@ def customers_day_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return day_diff(stored(snaps), CUSTOMER_COLUMNS, "CustomerID")
 
 
+def typed_value(text: Column, data_type: T.DataType) -> Column:
+    """A snapshot's text in its declared type; a failed cast is NULL."""
+    return parse_timestamp(text) if isinstance(data_type, T.TimestampType) else text.try_cast(data_type)
+
+
 def typed_account_values(snap: DataFrame) -> DataFrame:
     """Account snapshot text typed to the declared schema; failed casts are NULL."""
     schema = bank_registry()["ACCOUNTS"].schema
-    out = []
-    for f in schema.fields:
-        c = F.col(f.name)
-        if f.dataType.simpleString() == "timestamp":
-            out.append(parse_timestamp(c).alias(f.name))
-        elif f.dataType.simpleString() == "string":
-            out.append(c.alias(f.name))
-        else:
-            out.append(c.try_cast(f.dataType).alias(f.name))
-    return snap.select("feed_date", *out)
+    return snap.select("feed_date", *[typed_value(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
+
+
+SOURCE = ["feed_date", "feed_file", "line_no"]
+
+
+def exported_rows(records: DataFrame, section: str) -> DataFrame:
+    """Typed rows of one table with the export date, file and line they come from (``SOURCE``).
+
+    The table's first column is its key; lines whose key is not a whole number are ignored.
+    """
+    schema = bank_registry()[section].schema
+    values = [typed_value(field(F.col("record"), f.name), f.dataType).alias(f.name) for f in schema.fields]
+    return records.where(F.col("table_name") == section.lower()).select(
+        feed_date(F.col("feed_file")).alias("feed_date"), "feed_file", "line_no", *values).where(
+        F.col(schema.fields[0].name).isNotNull())
+
+
+def one_per_key(rows: DataFrame, key: str, newest: bool = True) -> DataFrame:
+    """The newest (or oldest) of the rows of each key, by ``SOURCE``."""
+    others = [c for c in rows.columns if c not in (key, *SOURCE)]
+    choose = F.max if newest else F.min
+    return rows.groupBy(key).agg(choose(F.struct(*SOURCE, *others)).alias("_r")).select(
+        *[F.col(c) if c == key else F.col(f"_r.{c}").alias(c) for c in rows.columns])
 
 
 def collapse_days(days: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -235,13 +255,21 @@ def merge_history(history: DataFrame, snapshots: DataFrame, key: str, columns: l
     return kept.unionByName(rebuilt.select(*history.columns))
 
 
-def _history_job(spark: SparkSession, store: Store, records: DataFrame, table: str, section: str, key: str,
-                 columns: list[str], out_columns: list[str]) -> DataFrame:
-    """Apply the export days not yet in ``table``'s day log, then record them."""
-    snaps = daily_snapshots(records, section, columns, key)
-    log = f"{table}_days"
+def history_of_files(spark: SparkSession, store: Store, lines: DataFrame, table: str, section: str, key: str,
+                     columns: list[str], out_columns: list[str]) -> DataFrame:
+    """Merge export files that are not in ``table``'s log yet, then record them.
+
+    A late file changes the snapshot of its day, so that day and the days after it are merged anew.
+    """
+    log = f"{table}_files"
+    files = lines.select("feed_file").distinct()
     if table_exists(spark, store, log):
-        snaps = snaps.join(scan_table(spark, store, log), "feed_date", "left_anti")
+        files = files.join(scan_table(spark, store, log), "feed_file", "left_anti")
+    files = stored(files)
+    since = files.select(F.min(feed_date(F.col("feed_file")))).first()[0]
+    if since is None and table_exists(spark, store, table):
+        return scan_table(spark, store, table)
+    snaps = daily_snapshots(dynamic_records(lines.where(feed_date(F.col("feed_file")) >= F.lit(since))), section, columns, key)
     if table_exists(spark, store, table):
         history = scan_table(spark, store, table)
     else:
@@ -251,8 +279,7 @@ def _history_job(spark: SparkSession, store: Store, records: DataFrame, table: s
             "is_current"), *[c for c in columns if c != key])
     merged = merge_history(history, snaps, key, columns).select(*out_columns)
     sink_overwrite(merged, store, table)
-    days = snaps.select("feed_date").distinct()
-    sink_append(days, store, log)
+    sink_append(files, store, log)
     return scan_table(spark, store, table)
 
 
@@ -260,8 +287,8 @@ def customers_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer version across export days, merged into the stored history."""
     out = ["CustomerID", "version", "valid_from", "valid_to", "is_current"] + [
         c for c in CUSTOMER_COLUMNS if c != "CustomerID"]
-    return _history_job(spark, job_store(spark, data_dir), _records(spark, data_dir), "customers_history",
-                        "customers", "CustomerID", CUSTOMER_COLUMNS, out)
+    return history_of_files(spark, job_store(spark, data_dir), feed_lines(spark, data_dir), "customers_history",
+                            "customers", "CustomerID", CUSTOMER_COLUMNS, out)
 
 
 def account_versions(records: DataFrame) -> DataFrame:
@@ -276,8 +303,8 @@ def accounts_history(spark: SparkSession, data_dir: str) -> DataFrame:
     store = job_store(spark, data_dir)
     out = ["AccountID", "version", "valid_from", "valid_to", "is_current"] + [
         c for c in ACCOUNT_COLUMNS if c != "AccountID"]
-    full = _history_job(spark, store, _records(spark, data_dir), "accounts_history_full", "accounts", "AccountID",
-                        ACCOUNT_COLUMNS, out)
+    full = history_of_files(spark, store, feed_lines(spark, data_dir), "accounts_history_full", "accounts", "AccountID",
+                            ACCOUNT_COLUMNS, out)
     return full.select("AccountID", "version", "valid_from", "valid_to", "is_current", "Status", "CloseDate",
                        F.col("CurrentBalance").try_cast("decimal(18,2)").alias("CurrentBalance"))
 

@@ -310,12 +310,16 @@ def rejected_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dynamic_sections(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES,
-                     broadcast_limit: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, int]:
-    """Dynamic sections with their column lists, stored for this run, and a bound on their count."""
+                     broadcast_limit: int = DEFAULT_BROADCAST_ROWS, any_case: bool = False) -> tuple[DataFrame, int]:
+    """Dynamic sections with their column lists, stored for this run, and a bound on their count.
+
+    ``keys`` are the names that fields are bound by: those of the column line, or with ``any_case`` the same in lower case.
+    """
     sections, n = feed_section_table(lines, "dynamic", block_lines, broadcast_limit)
+    keys = F.transform("columns", F.lower) if any_case else F.col("columns")
     return stored(sections.select(
-        "feed_file", "hdr_line", "table_name", "columns", "column_line", "data_end",
-        F.coalesce(has_repeated_names(F.col("columns")), F.lit(False)).alias("repeated_names"))), n
+        "feed_file", "hdr_line", "table_name", "columns", keys.alias("keys"), "column_line", "data_end",
+        F.coalesce(has_repeated_names(keys), F.lit(False)).alias("repeated_names"))), n
 
 
 def dynamic_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES,
@@ -324,7 +328,7 @@ def dynamic_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES,
     """Every bound data line: ``feed_file, line_no, table_name, record``."""
     secs, n = sections or dynamic_sections(lines, block_lines, broadcast_limit)
     rows = section_data_lines(lines, secs, "dynamic", block_lines, broadcast_limit, n)
-    record = bind_line(F.col("line"), F.col("columns"), F.col("repeated_names"))
+    record = bind_line(F.col("line"), F.col("keys"), F.col("repeated_names"))
     return rows.select("feed_file", "line_no", "table_name", record.alias("record"))
 
 
@@ -355,6 +359,14 @@ def ordered_columns(columns: DataFrame) -> dict[str, list[str]]:
     return out
 
 
+def names_by_key(names: list[str]) -> dict[str, str]:
+    """The first spelling of each column name by the name in lower case."""
+    found: dict[str, str] = {}
+    for name in names:
+        found.setdefault(name.lower(), name)
+    return found
+
+
 def merge_table_sections(records: DataFrame, table: str, names: list[str]) -> DataFrame:
     """Bag union by column name of all sections of one table; absent columns are NULL."""
     rec = records.where(F.col("table_name") == table)
@@ -378,8 +390,9 @@ def load_dynamic_feed(spark: SparkSession, lines: DataFrame, store: Store,
     in their own load folder, so a stopped load leaves nothing behind.  With
     ``detect_types=False`` every column is appended as the bound text, which
     suits loads that see one file at a time and cannot know later values.
+    Columns whose names differ only in case are one column.
     """
-    sections = dynamic_sections(lines, block_lines)
+    sections = dynamic_sections(lines, block_lines, any_case=True)
     records = dynamic_records(lines, block_lines, sections=sections).select("table_name", "feed_file", "line_no",
                                                                             "record")
     staged_path = _stage(records, store, "table_name")
@@ -390,8 +403,8 @@ def load_dynamic_feed(spark: SparkSession, lines: DataFrame, store: Store,
     tables = {}
     for table in sorted({t for t, _ in types}):
         rec = staged.where(F.col("table_name") == table)
-        tables[table] = rec.select(*[cast_detected(F.col("record").getItem(n), types.get((table, n), "string")).alias(n)
-                                     for n in columns[table]])
+        tables[table] = rec.select(*[cast_detected(F.col("record").getItem(key), types.get((table, key), "string")).alias(name)
+                                     for key, name in names_by_key(columns[table]).items()])
     appended = sink_route_tables(tables, store, "append", load_id)
     _drop_staged(spark, staged_path)
     return appended

@@ -32,6 +32,39 @@ class Store:
         return f"{self.root.rstrip('/')}/_staging/{table}-{uuid.uuid4().hex}"
 
 
+@dataclass(frozen=True)
+class CatalogStore(Store):
+    """Tables that are addressed by name in a database of the session's catalog.
+
+    Each version of a table lies in a folder of its own under ``root``.  Replacing a table points its name at the new
+    version, which is one change of the catalog; older versions stay until the store's retention policy takes them.
+    """
+
+    database: str = "default"
+
+    def name(self, table: str) -> str:
+        return f"`{self.database}`.`{table}`"
+
+
+def _point_name_at(spark: SparkSession, store: CatalogStore, table: str, staged: str) -> None:
+    """Make the complete version in ``staged`` the contents of the named table."""
+    path = store.path(f"{table}-{uuid.uuid4().hex}")
+    fs, target = _fs(spark, path)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staged), target):
+        raise OSError(f"could not move {staged} to {path}")
+    schema = spark.read.format(store.fmt).load(path).schema
+    name = store.name(table)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{store.database}`")
+    if table_exists(spark, store, table) and spark.table(name).schema != schema:
+        spark.sql(f"DROP TABLE {name}")
+    if table_exists(spark, store, table):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path, store.fmt, schema)
+
+
 def session_store(spark: SparkSession, name: str) -> Store:
     """A store named ``name`` under the session's warehouse folder."""
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
@@ -45,6 +78,8 @@ def _fs(spark: SparkSession, path: str):
 
 
 def table_exists(spark: SparkSession, store: Store, table: str) -> bool:
+    if isinstance(store, CatalogStore):
+        return spark.catalog.databaseExists(store.database) and spark.catalog.tableExists(store.name(table))
     _finish_replacement(spark, store, table)
     fs, p = _fs(spark, store.path(table))
     return bool(fs.exists(p))
@@ -52,16 +87,26 @@ def table_exists(spark: SparkSession, store: Store, table: str) -> bool:
 
 def scan_table(spark: SparkSession, store: Store, table: str) -> DataFrame:
     """Read a stored table with its stored schema."""
+    if isinstance(store, CatalogStore):
+        return spark.table(store.name(table))
     _finish_replacement(spark, store, table)
     return spark.read.format(store.fmt).load(store.path(table))
 
 
+def replace_folder(spark: SparkSession, store: Store, table: str, part: str, staged: str) -> None:
+    """Replace one folder of a table by a complete staged one, as recoverably as a whole table."""
+    _move_into_place(spark, store, f"{table}/{part}", staged)
+
+
 def _move_into_place(spark: SparkSession, store: Store, table: str, staged: str) -> None:
     """Make a complete staged version the table's next one, then put it in place.
 
     The first rename decides: before it the old version stands, after it the new one does, also
     when the job stops between the renames that follow, since the next access finishes them.
     """
+    if isinstance(store, CatalogStore):
+        _point_name_at(spark, store, table, staged)
+        return
     _finish_replacement(spark, store, table)
     fs, following = _fs(spark, _following(store, table))
     fs.mkdirs(following.getParent())
@@ -71,23 +116,31 @@ def _move_into_place(spark: SparkSession, store: Store, table: str, staged: str)
 
 
 def _following(store: Store, table: str) -> str:
-    return f"{store.root.rstrip('/')}/_next/{table}"
+    """Where the next version of a table, or of one folder ``<table>/<part>`` of it, waits for its place."""
+    return f"{store.root.rstrip('/')}/_next/{table.replace('/', '!')}"
 
 
 def _finish_replacement(spark: SparkSession, store: Store, table: str) -> None:
-    """Put a table's next version in place if there is one, moving the old version aside."""
+    """Put the next versions of a table and of its folders in place, if there are any, moving the old ones aside."""
+    fs, waiting = _fs(spark, f"{store.root.rstrip('/')}/_next")
+    if fs.exists(waiting):
+        own = table.replace("/", "!")
+        for name in sorted(s.getPath().getName() for s in fs.listStatus(waiting)):
+            if name == own or name.startswith(f"{own}!"):
+                _put_in_place(spark, store, name.replace("!", "/"))
+
+
+def _put_in_place(spark: SparkSession, store: Store, table: str) -> None:
     fs, following = _fs(spark, _following(store, table))
-    if not fs.exists(following):
-        return
     fs, target = _fs(spark, store.path(table))
     jvm = spark.sparkContext._jvm
     if fs.exists(target):
-        aside = jvm.org.apache.hadoop.fs.Path(f"{store.root.rstrip('/')}/_replaced/{table}-{uuid.uuid4().hex}")
+        aside = jvm.org.apache.hadoop.fs.Path(f"{store.root.rstrip('/')}/_replaced/{table.replace('/', '!')}-{uuid.uuid4().hex}")
         fs.mkdirs(aside.getParent())
         if not fs.rename(target, aside):
             raise OSError(f"could not move {store.path(table)} aside")
     fs.mkdirs(target.getParent())
-    if not fs.rename(following, target):
+    if not fs.rename(following, target) and fs.exists(following):  # else a reader has just finished the step
         raise OSError(f"could not move the next version into {store.path(table)}")
 
 
@@ -104,6 +157,21 @@ def sink_overwrite(df: DataFrame, store: Store, table: str) -> int:
     return int(obs.get["rows"])
 
 
+def sink_overwrite_parts(parts: dict[str, DataFrame], store: Store, table: str) -> None:
+    """Replace a table that is kept in several parts, such as its rows and what they were made from, all in one step."""
+    spark = next(iter(parts.values())).sparkSession
+    staged = store.staging(table)
+    for name, df in parts.items():
+        df.write.format(store.fmt).save(f"{staged}/{name}")
+    _move_into_place(spark, store, table, staged)
+
+
+def scan_part(spark: SparkSession, store: Store, table: str, part: str) -> DataFrame:
+    """One part of a table written by :func:`sink_overwrite_parts`."""
+    _finish_replacement(spark, store, table)
+    return spark.read.format(store.fmt).load(f"{store.path(table)}/{part}")
+
+
 def align_to_table(df: DataFrame, target_schema) -> DataFrame:
     """Order and cast ``df``'s columns by name to an existing table's schema.
 
@@ -155,20 +223,31 @@ def sink_append(df: DataFrame, store: Store, table: str, partition: str | None =
     obs = Observation(f"rows_{table}_{uuid.uuid4().hex[:8]}")
     observed = out.observe(obs, F.count(F.lit(1)).alias("rows"))
     staged = store.staging(table)
+    if partition is None and exists and isinstance(store, CatalogStore):
+        observed.write.insertInto(store.name(table))
+        return int(obs.get["rows"])
     if partition is None and exists:
         observed.write.format(store.fmt).mode("append").save(store.path(table))
         return int(obs.get["rows"])
-    observed.write.format(store.fmt).save(staged)
-    rows = int(obs.get["rows"])
-    jvm = spark.sparkContext._jvm
     if partition is None:
+        observed.write.format(store.fmt).save(staged)
         _move_into_place(spark, store, table, staged)
-        return rows
-    fs, target = _fs(spark, f"{store.path(table)}/load={partition}")
+    else:
+        write_load(observed, store, table, partition)
+    return int(obs.get["rows"])
+
+
+def write_load(df: DataFrame, store: Store, table: str, load: str) -> None:
+    """Write ``df`` as the load folder ``load`` of a table, put in place by one rename; a load already there stays."""
+    spark = df.sparkSession
+    if load_exists(spark, store, table, load):
+        return
+    staged = store.staging(table)
+    df.write.format(store.fmt).save(staged)
+    fs, target = _fs(spark, f"{store.path(table)}/load={load}")
     fs.mkdirs(target.getParent())
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staged), target):
+    if not fs.rename(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staged), target):
         raise OSError(f"could not move staged data into {table}")
-    return rows
 
 
 def sink_route_tables(tables: dict[str, DataFrame], store: Store, mode: str = "overwrite",

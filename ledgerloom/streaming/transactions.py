@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.functions.money import SUM_TYPE
-from ledgerloom.sources.sinks import Store, _fs, scan_table, sink_overwrite, table_exists
+from ledgerloom.sources.sinks import Store, _fs, replace_folder, scan_table, sink_overwrite, table_exists
 
 DEFAULT_BUCKETS = 64
 
@@ -64,6 +64,7 @@ def upsert_by_key(batch: DataFrame, store: Store, table: str, key: str, buckets:
     touched = [r["bucket"] for r in keyed.select("bucket").distinct().collect()]
     if not touched:
         return
+    table_exists(spark, store, table)  # finishes replacements that an earlier run has begun
     root = store.path(table)
     stored = [f"{root}/bucket={b}" for b in touched if _fs(spark, f"{root}/bucket={b}")[0].exists(
         _fs(spark, f"{root}/bucket={b}")[1])]
@@ -74,18 +75,8 @@ def upsert_by_key(batch: DataFrame, store: Store, table: str, key: str, buckets:
     staged = f"{store.root.rstrip('/')}/_staging/{table}-{uuid.uuid4().hex}"
     rows.withColumn("bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")) \
         .write.partitionBy("bucket").parquet(staged)
-    jvm = spark.sparkContext._jvm
     for b in touched:
-        fs, target = _fs(spark, f"{root}/bucket={b}")
-        src = jvm.org.apache.hadoop.fs.Path(f"{staged}/bucket={b}")
-        if not fs.exists(src):
-            continue
-        if fs.exists(target):
-            aside = jvm.org.apache.hadoop.fs.Path(f"{store.root.rstrip('/')}/_replaced/{table}-{uuid.uuid4().hex}")
-            fs.mkdirs(aside.getParent())
-            fs.rename(target, aside)
-        fs.mkdirs(target.getParent())
-        fs.rename(src, target)
+        replace_folder(spark, store, table, f"bucket={b}", f"{staged}/bucket={b}")
 
 
 def channel_windows(events: DataFrame) -> DataFrame:
