@@ -44,21 +44,25 @@ INSULTS = ("idiot", "moron", "scum", "stupid", "loser", "worthless", "pathetic",
            "idiota", "imbécil", "estúpido", "gilipollas")  # Spanish
 THREATS = ("kill you", "hurt you", "bring dich um", "vais te tuer", "voy a matarte")
 TARGET = "you your u du dich dir dein ihr euch tu toi te vous votre tú te ti usted vosotros"
-NEGATION = "not never isn't aren't nicht kein keine nie jamais pas nunca jamás"
+NEGATION = ("not never cannot isn't aren't wasn't weren't don't doesn't didn't won't wouldn't can't couldn't "
+            "nicht kein keine keinen nie niemals jamais pas nunca jamás")
 REPORTED = "said says wrote called quoted sagte schrieb nannte écrit appelé dijo escribió llamó"
 
 TERM, PERSON, NOT, SAID, OTHER = "term person not said other".split()
 _CUES = {w: k for k, cues in ((PERSON, TARGET), (NOT, NEGATION), (SAID, REPORTED)) for w in cues.split()}
 _CLAUSE_END = re.compile(r"[.!?;:\n]")
-_WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
+#: Only "n't" belongs to its word; other apostrophes part words, as in "you're" and "l'imbécile".
+_WORD = re.compile(r"[^\W\d_]+(?:(?<=n)'t(?!\w))?")
 
 #: A transducer maps (state, symbol) to (next state, weight); what it does not list keeps the state at weight 1.
 Transducer = dict[tuple[int, str], tuple[int, float]]
 TERMS: Transducer = {(0, s): (0, 0.0) for s in (PERSON, NOT, SAID, OTHER)}
 ADDRESSED: Transducer = {(0, PERSON): (1, 1.0), (1, TERM): (1, 1.3)}
-#: A negation reaches over the next two words.
-NEGATED: Transducer = {**{(k, NOT): (3, 1.0) for k in range(4)}, **{(k, s): (k - 1, 1.0) for k in (1, 2, 3)
-                       for s in (PERSON, SAID, OTHER)}, **{(k, TERM): (0, 0.25) for k in (1, 2, 3)}}
+#: A negation reaches over this many words.
+REACH = 4
+NEGATED: Transducer = {**{(k, NOT): (REACH + 1, 1.0) for k in range(REACH + 2)}, **{(k, s): (k - 1, 1.0)
+                       for k in range(1, REACH + 2) for s in (PERSON, SAID, OTHER)},
+                       **{(k, TERM): (0, 0.25) for k in range(1, REACH + 2)}}
 QUOTED: Transducer = {(0, SAID): (1, 1.0), (1, TERM): (1, 0.4)}
 
 
@@ -100,16 +104,16 @@ class Scorer:
         return hits
 
     def score(self, text: str) -> float:
-        text = text.lower()
+        text = text.lower().replace("’", "'")
         best: dict[str, float] = {}
         end = 0
         hits = self._hits(text) if len(self.terms) else {}
         for begin in sorted(hits):
             if begin < end:
                 continue  # its clause is read already
+            start = max(text.rfind(c, end, begin) for c in ".!?;:\n") + 1
             found = _CLAUSE_END.search(text, begin)
             end = found.start() if found else len(text)
-            start = max(text.rfind(c, 0, begin) for c in ".!?;:\n") + 1
             state = 0
             for word in _WORD.finditer(text, start, end):
                 term = hits.get(word.start())
