@@ -22,8 +22,10 @@ from ledgerloom.llm.words import text_or_empty
 from ledgerloom.operators.lineage import stored
 from ledgerloom.plans.common import read_table
 
-#: Exponents on the natural shares: below 1 small values of the column gain weight, 1 keeps the shares.
-TEMPERED = {"source": 0.7, "lang": 0.7, "topic": 1.0}
+#: What is wanted of each margin: shares by value, which sum to 1, or an exponent on the natural shares.  With an exponent below 1
+#: small values of the column gain weight, and 1 keeps the shares.
+Targets = dict[str, float | dict[str, float]]
+TEMPERED: Targets = {"source": 0.7, "lang": 0.7, "topic": 1.0}
 #: Share of all tokens to keep.
 BUDGET = 0.7
 #: Targets that contradict each other leave every cell at least this part of an even draw.
@@ -77,15 +79,20 @@ def rake(cells: DataFrame, weight: str, targets: dict[str, str], tolerance: floa
     return fitted
 
 
-def tempered_targets(cells: DataFrame, most: str, exponents: dict[str, float]) -> DataFrame:
-    """Adds ``_share_<margin>``: each value's natural share raised to an exponent and made to sum to 1.
+def target_shares(cells: DataFrame, most: str, targets: Targets) -> DataFrame:
+    """Adds ``_share_<margin>``: the share wanted of each value, made to sum to 1 over the values there are.
 
     ``most`` names the column with the greatest share that a cell can fill.  A value whose cells can't fill its
     share gets what they can, and the others share the rest.
     """
-    for margin, exponent in exponents.items():
+    for margin, wanted in targets.items():
+        if isinstance(wanted, dict):
+            named = F.create_map(*[F.lit(x) for pair in wanted.items() for x in pair]) if wanted else F.lit(None)
+            weight = F.coalesce(F.try_element_at(named, F.col(margin)), F.lit(0.0)).cast("double")
+        else:
+            weight = F.pow("_most", F.lit(wanted))
         values = stored(cells.groupBy(margin).agg(F.sum(most).alias("_most")).withColumn(
-            "_w", F.when(F.col("_most") > 0, F.pow("_most", F.lit(exponent))).otherwise(0.0)))
+            "_w", F.when(F.col("_most") > 0, weight).otherwise(0.0)))
         scale, n_full = 0.0, -1
         while True:
             full = F.col("_w") * scale >= F.col("_most")
@@ -100,21 +107,24 @@ def tempered_targets(cells: DataFrame, most: str, exponents: dict[str, float]) -
     return cells
 
 
-def mix_documents(docs: DataFrame, exponents: dict[str, float] | None = None, seed: int = SEED,
+def mix_documents(docs: DataFrame, targets: Targets | None = None, seed: int = SEED,
                   budget: float = BUDGET) -> DataFrame:
     """Every row with its ``tokens``, ``probability`` and whether it is ``selected``.
 
-    ``docs`` has ``doc_id``, ``tokens`` and the margin columns; ``budget`` is the share of all tokens to keep.
+    ``docs`` has ``doc_id``, ``tokens`` and the margin columns; ``budget`` is the share of all tokens to keep.  Given shares are
+    reached where the documents of each value can fill them at that budget; values without a share are left out.
     """
-    exponents = exponents or TEMPERED
-    margins = list(exponents)
+    targets = targets or TEMPERED
+    margins = list(targets)
     keyed = docs.withColumns({f"_by_{m}": F.coalesce(F.col(m).cast("string"), F.lit("")) for m in margins})
     keys = [f"_by_{m}" for m in margins]
     cells = stored(keyed.groupBy(*keys).agg(F.sum("tokens").alias("_tokens")))
     everything = cells.agg(F.sum("_tokens")).first()[0] or 1
     # Shares of the budget: what a cell holds, and what an even draw would take of it.
     parts = cells.withColumns({"_most": F.col("_tokens") / (everything * budget), "_even": F.col("_tokens") / everything})
-    wanted = stored(tempered_targets(parts, "_most", {f"_by_{m}": e for m, e in exponents.items()}))
+    wanted = target_shares(parts, "_most", {f"_by_{m}": t for m, t in targets.items()})
+    unwanted = F.least(*[F.col(f"_share_{k}") for k in keys], F.lit(1.0)) <= 0
+    wanted = stored(wanted.withColumn("_even", F.when(unwanted, 0.0).otherwise(F.col("_even"))))
     raked = rake(wanted, "_even", {k: f"_share_{k}" for k in keys}, most="_most")
     chances = raked.select(*keys, F.when(F.col("_tokens") > 0, F.col("raked") / F.col("_most")).otherwise(1.0).alias("probability"))
     # Rows without an id are drawn by what they hold, so that they don't all share one fate.

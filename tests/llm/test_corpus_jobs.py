@@ -8,6 +8,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from ledgerloom.llm import (fingerprints, linededup, maintext, mixing, neardup, packing, passages, personaldata, quality,
                             toxicity)
@@ -246,6 +248,27 @@ def test_main_text_keeps_all_sections_of_a_page_without_article(section):
     assert maintext.main_text(page).split("\n\n") == ["Title", *[body.strip()] * 6, "Next", "One", "Two", body.strip()]
 
 
+def test_common_speech_is_read_by_the_grammar():
+    scorer = toxicity.Scorer({"idiot$": 6.0, "imbécile$": 6.0}, -4.0)
+    said = {x: scorer.score(x) for x in (
+        "An idiot.", "You're an idiot", "You’re an idiot", "C'est l'imbécile du village", "You don't look like an idiot",
+        "You do not look like an idiot", "You didn’t act like an idiot", "Nothing here")}
+    plain, addressed, curled, elided, *negated, nothing = said.values()
+    assert plain == elided > 0.8 and addressed == curled > plain
+    assert all(x < 0.5 for x in negated) and nothing < 0.05
+
+
+def test_a_draw_reaches_the_shares_it_is_given(spark):
+    rows = [(i, ("web", "code", "mail")[i % 3], ("en", "de")[i % 2], 10 + i % 7) for i in range(12_000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, lang string, tokens bigint")
+    drawn = mixing.mix_documents(docs, {"source": {"web": 0.6, "code": 0.4}, "lang": {"en": 0.75, "de": 0.25}}, budget=0.3).where("selected")
+    tokens = {(r.source, r.lang): r.n for r in drawn.groupBy("source", "lang").agg(F.sum("tokens").alias("n")).collect()}
+    total = sum(tokens.values())
+    share = lambda name: sum(n for cell, n in tokens.items() if name in cell) / total
+    assert abs(share("web") - 0.6) < 0.03 and abs(share("en") - 0.75) < 0.03 and share("mail") == 0
+    assert abs(total / sum(r[3] for r in rows) - 0.3) < 0.02
+
+
 def test_toxic_clauses_weigh_less_when_negated_or_reported(spark):
     scorer = toxicity.Scorer({"idiot$": 6.0, "moro": 6.0}, -2.0)
     plain, negated, reported, other = (scorer.score(x) for x in (
