@@ -40,7 +40,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """A sample with the default weights of sources, languages and topics."""
-    return mixing.mix_documents(mixing.weighed(docs)).where("selected").select(COLUMNS)
+    # Stored, since weighing reads every text and the draw reads the weights twice.
+    return mixing.mix_documents(stored(mixing.weighed(docs))).where("selected").select(COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
