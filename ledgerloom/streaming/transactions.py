@@ -108,7 +108,11 @@ def run_account_totals(spark: SparkSession, source: str, schema: StructType, sto
                        files_per_batch: int | None = 1, table: str = "account_totals") -> None:
     """Running totals per account, upserted into a bucketed stored table each batch."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        upsert_by_key(df, store, table, "AccountID")
+        df.persist()  # the upsert reads it several times, and each time would update the state again
+        try:
+            upsert_by_key(df, store, table, "AccountID")
+        finally:
+            df.unpersist()
 
     agg = account_totals(transaction_stream(spark, source, schema, files_per_batch))
     _run(agg.writeStream.outputMode("update").foreachBatch(batch), checkpoint)
