@@ -1,4 +1,4 @@
-"""First loads of whole exports: tables that grow columns, and named tables filled from text files."""
+"""First loads of whole exports: tables that grow columns, resumable backfills, and named tables filled from text files."""
 
 from __future__ import annotations
 
@@ -10,16 +10,17 @@ from pyspark.sql import types as T
 
 from ledgerloom.operators.joins import customer_transaction_details_of
 from ledgerloom.operators.lineage import stored
-from ledgerloom.plans.common import job_store, read_table
+from ledgerloom.plans.common import feed_lines, job_store, read_table
 from ledgerloom.plans.loads import dynamic_records, dynamic_sections, load_typed_feed, names_by_key, ordered_columns, table_columns
 from ledgerloom.plans.roundtrip import utc_text
 from ledgerloom.plans.silver import SILVER_TABLE
 from ledgerloom.registry import bank_registry
 from ledgerloom.sources.commits import commit_load, committed_loads, load_name, new_files, scan_committed, scan_log
-from ledgerloom.sources.feed import scan_feed_lines
+from ledgerloom.sources.feed import feed_date, scan_feed_lines
 from ledgerloom.sources.sinks import CatalogStore, Store, scan_table, sink_overwrite, table_exists, write_load
 
-APPENDED = "feed_file string, table_name string, columns array<string>"
+# The log of appended files: a row per file with its rows, and a row per table with the columns it gained.
+APPENDED = "feed_file string, rows_loaded bigint, table_name string, columns array<string>"
 
 
 def stored_columns(spark: SparkSession, store: Store) -> dict[str, list[str]]:
@@ -30,27 +31,26 @@ def stored_columns(spark: SparkSession, store: Store) -> dict[str, list[str]]:
     return tables
 
 
-def append_export_file(spark: SparkSession, lines: DataFrame, feed_file: str, store: Store) -> None:
-    """Append the rows of every section of one export file to the table named after it.
+def append_export_files(spark: SparkSession, lines: DataFrame, files: list[str], store: Store) -> None:
+    """Append the rows of every section of some export files to the table named after it.
 
     A column belongs to the stored column of the same name, whatever the case of its letters, and is added to the table if there is
-    none.  All tables of the file, their new columns and the file's place in the log count in one step.
+    none.  All tables of the files, their new columns and the files' places in the log count in one step.
     """
-    one = lines.where(F.col("feed_file") == feed_file)
-    sections = dynamic_sections(one, any_case=True)
-    records = stored(dynamic_records(one, sections=sections))
+    chosen = lines.where(F.col("feed_file").isin(files))
+    sections = dynamic_sections(chosen, any_case=True)
+    records = stored(dynamic_records(chosen, sections=sections))
     known = stored_columns(spark, store)
-    load = load_name(committed_loads(spark, store), [feed_file])
-    filled = {r["table_name"] for r in records.select("table_name").distinct().collect()}
-    added = []
+    load = load_name(committed_loads(spark, store), files)
+    sizes = records.groupBy("feed_file", "table_name").count().collect()
+    log = [(f, sum(r["count"] for r in sizes if r["feed_file"] == f), None, None) for f in files]
     for table, names in sorted(ordered_columns(table_columns(sections[0])).items()):
         by_key = names_by_key(known.get(table, []) + names)
         values = [F.col("record").getItem(key).alias(name) for key, name in by_key.items()]
-        new = list(by_key.values())[len(known.get(table, [])):]
-        if table in filled:
+        log.append((None, None, table, list(by_key.values())[len(known.get(table, [])):]))
+        if any(r["table_name"] == table for r in sizes):
             write_load(records.where(F.col("table_name") == table).select("feed_file", "line_no", *values), store, table, load)
-        added.append((feed_file, table, new))
-    commit_load(store, load, spark.createDataFrame(added or [(feed_file, None, [])], APPENDED))
+    commit_load(store, load, spark.createDataFrame(log, APPENDED))
 
 
 def evolving_rows(spark: SparkSession, store: Store, table: str) -> DataFrame:
@@ -65,10 +65,40 @@ def evolving_table_append(spark: SparkSession, data_dir: str, table_name: str =
     store = Store(job_store(spark, data_dir).root + "/evolving")
     lines = read_table(spark, data_dir, "full_export_lines").select("feed_file", "line_no", "line")
     for feed_file in new_files(spark, store, lines):
-        append_export_file(spark, lines, feed_file, store)
+        append_export_files(spark, lines, [feed_file], store)
     return evolving_rows(spark, store, table_name)
 
 
+# ---------------------------------------------------------------------------
+# Resumable backfill
+
+
+def backfill_feed_files(spark: SparkSession, lines: DataFrame, store: Store, stop_after: int | None = None) -> None:
+    """Append every export file that no finished load has read, one export date after another.
+
+    The files of a date are one load: a run that stops within it leaves no row that :func:`evolving_rows` returns, and
+    the next run loads that date again.  ``stop_after`` ends the run after that many dates.
+    """
+    pending = spark.createDataFrame([(f,) for f in new_files(spark, store, lines)], "feed_file string")
+    dates = pending.groupBy(feed_date(F.col("feed_file")).alias("day")).agg(
+        F.sort_array(F.collect_list("feed_file")).alias("files")).orderBy("day").collect()
+    for r in dates[:stop_after]:
+        append_export_files(spark, lines, r["files"], store)
+
+
+def loaded_files(spark: SparkSession, store: Store) -> DataFrame:
+    """Each file of the finished loads, with its date and the rows it brought."""
+    return scan_log(spark, store, APPENDED).where("feed_file IS NOT NULL").select(
+        "feed_file", feed_date(F.col("feed_file")).alias("feed_date"), "rows_loaded")
+
+
+def resumable_feed_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill of every daily export in date order; restarting it loads nothing twice."""
+    store = Store(job_store(spark, data_dir).root + "/backfill")
+    backfill_feed_files(spark, feed_lines(spark, data_dir), store)
+    return loaded_files(spark, store)
+
+
 # ---------------------------------------------------------------------------
 # Named tables from text files
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.money import SUM_TYPE
 from ledgerloom.functions.time import utc_month, utc_timestamp_literal, whole_days_between
 from ledgerloom.operators.joins import join_measured
+from ledgerloom.operators.lineage import stored
 from ledgerloom.operators.sizing import materialize_small
 from ledgerloom.plans.common import job_store, read_table
 from ledgerloom.sources.sinks import Store, sink_overwrite
@@ -206,36 +207,51 @@ def customer_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame
 # Transaction anomalies
 
 
-def transaction_anomaly_scores_of(transactions: DataFrame, threshold: float = 3.5) -> DataFrame:
-    """How unusual each transaction is for its account: a robust z-score of its amount.
+def usual_amounts(transactions: DataFrame, key: str, name: str) -> DataFrame:
+    """Per value of ``key``: how many transactions there are, their median amount and how far they usually lie from it.
 
-    Per account, the median and the median absolute deviation come from
-    bounded quantile sketches (one pass, fixed memory per account, so a hot
-    account costs no more than any other); the score is
-    ``0.6745 * |amount - median| / MAD``.  Accounts whose amounts barely
-    vary fall back to the standard deviation.  The per-account table is
-    broadcast only when its measured size allows; beyond it, hot accounts are split.
+    The distance is the median absolute deviation, scaled to compare with a standard deviation, or the standard
+    deviation where most amounts are equal.  Both medians come from bounded quantile sketches (fixed memory
+    per key, combined before the shuffle), so a busy account costs no more than any other.
     """
-    t = transactions.where(F.col("AccountID").isNotNull() & F.col("Amount").isNotNull())
     amount = F.col("Amount").cast("double")
-    med = t.groupBy(F.col("AccountID").alias("_acc")).agg(F.percentile_approx(amount, 0.5, 1000).alias("_median"),
-                                     F.stddev_pop(amount).alias("_std"), F.count("*").alias("_n"))
-    with_med = join_measured(t, med, "AccountID", "_acc").drop("_acc")
-    mad = with_med.groupBy(F.col("AccountID").alias("_acc")).agg(
-        F.percentile_approx(F.abs(amount - F.col("_median")), 0.5, 1000).alias("_mad"))
-    j = join_measured(with_med, mad, "AccountID", "_acc")
-    dev = F.abs(amount - F.col("_median"))
-    robust = F.when(F.col("_mad") > 0, F.lit(0.6745) * dev / F.col("_mad"))
-    classic = F.when(F.col("_std") > 0, dev / F.col("_std"))
-    score = F.coalesce(robust, classic, F.lit(0.0))
-    return j.select("TransactionID", "AccountID", "TransactionDateTime", "Amount",
-                    F.col("_median").alias("account_median"), score.alias("anomaly_score"),
-                    (score >= F.lit(threshold)).alias("flagged"))
+    known = transactions.where(F.col(key).isNotNull())
+    middle = known.groupBy(F.col(key).alias("_key")).agg(
+        F.percentile_approx(amount, 0.5, 1000).alias("_median"), F.stddev_pop(amount).alias("_std"), F.count("*").alias("_n"))
+    around = join_measured(known, middle, key, "_key")
+    spread = F.percentile_approx(F.abs(amount - F.col("_median")), 0.5, 1000) / F.lit(0.6745)
+    return around.groupBy(F.col("_key").alias(f"_{name}")).agg(
+        F.first("_n").alias(f"{name}_transactions"), F.first("_median").alias(f"{name}_median"),
+        F.when(spread > 0, spread).otherwise(F.first("_std")).alias(f"{name}_spread"))
+
+
+def transaction_anomaly_scores_of(transactions: DataFrame, accounts: DataFrame, threshold: float = 3.5,
+                                  least_history: int = 10) -> DataFrame:
+    """How unusual each transaction is: the distance of its amount from the usual one, in usual distances.
+
+    The usual amount is that of its account.  An account with fewer than ``least_history`` transactions says little about
+    itself and is compared with all accounts of its type (the highest type where an account is stored twice);
+    ``compared_with`` tells which.  An unknown account has only its own transactions to go by.
+    """
+    t = transactions.where(F.col("AccountID").isNotNull() & F.col("Amount").isNotNull()).select(
+        "TransactionID", "AccountID", "TransactionDateTime", "Amount")
+    types = accounts.where(F.col("AccountID").isNotNull()).groupBy(F.col("AccountID").alias("_acc")).agg(
+        F.max("AccountTypeID").alias("AccountTypeID"))
+    typed = stored(join_measured(t, types, "AccountID", "_acc", "left").drop("_acc"))
+    scored = join_measured(typed, usual_amounts(typed, "AccountID", "account"), "AccountID", "_account")
+    scored = join_measured(scored, usual_amounts(typed, "AccountTypeID", "type"), "AccountTypeID", "_type", "left")
+    by_type = (F.col("account_transactions") < least_history) & F.col("type_median").isNotNull()
+    usual = F.when(by_type, F.col("type_median")).otherwise(F.col("account_median"))
+    spread = F.when(by_type, F.col("type_spread")).otherwise(F.col("account_spread"))
+    score = F.when(spread > 0, F.abs(F.col("Amount").cast("double") - usual) / spread).otherwise(F.lit(0.0))
+    return scored.select("TransactionID", "AccountID", "TransactionDateTime", "Amount", "account_median",
+                         F.when(by_type, "account type").otherwise("account").alias("compared_with"),
+                         usual.alias("usual_amount"), score.alias("anomaly_score"), (score >= threshold).alias("flagged"))
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every transaction scored for how unusual its amount is for its account."""
-    return transaction_anomaly_scores_of(read_table(spark, data_dir, "transactions"))
+    """Every transaction scored for how unusual its amount is for its account or, with little history, its account's type."""
+    return transaction_anomaly_scores_of(read_table(spark, data_dir, "transactions"), read_table(spark, data_dir, "accounts"))
 
 
 # ---------------------------------------------------------------------------
@@ -246,9 +262,9 @@ def balance_forecast_of(transactions: DataFrame, accounts: DataFrame, as_of: str
                         horizon: int = 3) -> DataFrame:
     """End-of-month balance forecasts for the next ``horizon`` months per account.
 
-    Monthly net flows before ``as_of`` are fitted with an ordinary least
-    squares line per account (closed form from five sums, so one keyed
-    aggregation does the fitting); the forecast adds the projected nets to the
+    The net flow of each month, from the account's first transaction to the month before ``as_of``, is fitted
+    with a least squares line; months without transactions count as zero.  The months are consecutive, so the fit
+    needs two sums per account and one keyed aggregation.  The forecast adds the projected nets to the
     account's stored balance.  An account with one month of history projects
     that month's net; one with none keeps its balance.
     """
@@ -256,16 +272,15 @@ def balance_forecast_of(transactions: DataFrame, accounts: DataFrame, as_of: str
     t = transactions.where(F.col("AccountID").isNotNull() & F.col("TransactionDateTime").isNotNull()
                            & F.col("Amount").isNotNull() & (F.col("TransactionDateTime") < cutoff))
     start_month = F.trunc(F.to_date(F.lit(as_of[:10])), "month")
-    monthly = t.groupBy("AccountID", utc_month(F.col("TransactionDateTime")).alias("month")).agg(
-        F.sum("Amount").cast("double").alias("net"))
-    x = F.months_between(F.col("month"), start_month).cast("double")
-    fit = monthly.select("AccountID", x.alias("x"), "net").groupBy("AccountID").agg(
-        F.count("*").alias("n"), F.sum("x").alias("sx"), F.sum("net").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("net")).alias("sxy"))
-    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    intercept = (F.col("sy") - slope * F.col("sx")) / F.col("n")
-    lines = fit.select("AccountID", slope.alias("slope"), intercept.alias("intercept"))
+    # Months are numbered from that of ``as_of``, which is 0.
+    month = F.round(F.months_between(utc_month(F.col("TransactionDateTime")), start_month)).cast("int")
+    sums = t.select("AccountID", "Amount", month.alias("x")).groupBy("AccountID").agg(
+        F.min("x").alias("first"), F.greatest(F.max("x"), F.lit(-1)).alias("last"),
+        F.sum("Amount").cast("double").alias("sy"), F.sum(F.col("x") * F.col("Amount")).cast("double").alias("sxy"))
+    n = F.col("last") - F.col("first") + 1
+    middle = (F.col("first") + F.col("last")) / F.lit(2.0)
+    slope = F.when(n > 1, (F.col("sxy") - middle * F.col("sy")) * 12 / (n * (n * n - 1))).otherwise(F.lit(0.0))
+    lines = sums.select("AccountID", slope.alias("slope"), (F.col("sy") / n - slope * middle).alias("intercept"))
     latest = accounts.where(F.col("AccountID").isNotNull()).groupBy("AccountID").agg(
         F.max(F.struct(F.col("OpenDate").isNotNull(), "OpenDate", "CurrentBalance")).alias("_a"))
     base = latest.select("AccountID", F.col("_a.CurrentBalance").alias("balance")).join(lines, "AccountID", "left")

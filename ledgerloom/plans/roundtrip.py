@@ -1,4 +1,4 @@
-"""Render stored tables as a multi-table export, and load many exports resumably.
+"""Render stored tables as a multi-table export, and load them back.
 
 ``render_feed`` writes tables in the export layout (``HDR``, column line,
 rows, ``FTR|RECORDCOUNT|n``, blank line) with line numbers taken from
@@ -9,18 +9,15 @@ loads the text back with the typed rules and counts rows that changed.
 
 from __future__ import annotations
 
-from hashlib import md5
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.functions.casts import blank_to_null
-from ledgerloom.plans.common import feed_lines, job_store, read_table
-from ledgerloom.plans.loads import dynamic_records, load_dynamic_feed, typed_kept_rows, typed_table
+from ledgerloom.plans.common import read_table
+from ledgerloom.plans.loads import typed_kept_rows, typed_table
 from ledgerloom.registry import TableSpec, bank_registry
-from ledgerloom.sources.feed import feed_date
-from ledgerloom.sources.sinks import Store, load_exists, scan_table, sink_append, table_exists
+
 
 def utc_text(ts: Column) -> Column:
     """A time as UTC text with microseconds, whatever the session's time zone."""
@@ -101,55 +98,3 @@ def feed_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return round_trip_report(spark, {name: read_table(spark, data_dir, stored) for name, stored in
                                      (("ACCOUNTS", "accounts"), ("CUSTOMERS", "customers"),
                                       ("TRANSACTIONS", "transactions"))})
-
-
-# ---------------------------------------------------------------------------
-# Resumable backfill
-
-LOADED_FILES = "_loaded_files"
-
-
-def _load_key(feed_file: str) -> str:
-    """A folder name for a file's load: readable, and different for different names."""
-    readable = "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in feed_file)
-    return f"{readable}-{md5(feed_file.encode()).hexdigest()[:10]}"
-
-
-def backfill_feed_files(spark: SparkSession, lines: DataFrame, store: Store, stop_after: int | None = None) -> None:
-    """Append-load every export file in date order, each exactly once across restarts.
-
-    The record of finished files (``_loaded_files``) is the commit point: a
-    file is recorded only after all its tables were appended under a load
-    folder named after it.  A restart skips recorded files; an interrupted
-    file is loaded again, and its table loads already in place are not
-    written twice, so the end state equals one uninterrupted run.
-    ``stop_after`` ends the run after that many files (to stop part way).
-    """
-    files = lines.select("feed_file").distinct().select("feed_file", feed_date(F.col("feed_file")).alias("feed_date"))
-    order = [(r["feed_date"], r["feed_file"]) for r in files.orderBy("feed_date", "feed_file").collect()]
-    done = 0
-    for day, name in order:
-        key = _load_key(name)
-        if load_exists(spark, store, LOADED_FILES, key):
-            continue
-        if stop_after is not None and done >= stop_after:
-            return
-        one = lines.where(F.col("feed_file") == name)
-        appended = load_dynamic_feed(spark, one, store, load_id=key, detect_types=False)
-        rows = dynamic_records(one).count() if any(v < 0 for v in appended.values()) else sum(appended.values())
-        record = spark.createDataFrame([(name, day, rows)], "feed_file string, feed_date date, rows_loaded long")
-        sink_append(record, store, LOADED_FILES, partition=key)
-        done += 1
-
-
-def loaded_files(spark: SparkSession, store: Store) -> DataFrame:
-    if not table_exists(spark, store, LOADED_FILES):
-        return spark.createDataFrame([], "feed_file string, feed_date date, rows_loaded long")
-    return scan_table(spark, store, LOADED_FILES).select("feed_file", "feed_date", "rows_loaded")
-
-
-def resumable_feed_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill of every daily export in date order; restarting it loads nothing twice."""
-    store = Store(job_store(spark, data_dir).root + "/backfill")
-    backfill_feed_files(spark, feed_lines(spark, data_dir), store)
-    return loaded_files(spark, store)

@@ -134,7 +134,7 @@ GROWING = {"1.txt": {"CARDS": ["Id|Kind", "1|a", "2"], "NOTES": ["x", "n"]},
 def test_tables_grow_columns_in_any_order_of_files(spark, scratch_dir, order):
     store = Store(scratch_dir)
     for name in order:
-        exports.append_export_file(spark, feed(spark, GROWING, GROWING), name, store)
+        exports.append_export_files(spark, feed(spark, GROWING, GROWING), [name], store)
     rows = exports.evolving_rows(spark, store, "cards")
     got = set(rows_of(rows.select("feed_file", "line_no", "id", "kind", "limit", "wallet")))
     assert len(rows.columns) == 6 and got == {
@@ -193,3 +193,28 @@ def test_exposure_counts_linked_customers_as_one(spark):
         "CurrentBalance", F.col("CurrentBalance").cast("decimal(18,2)"))
     got = {tuple(float(x) for x in r) for r in extracts.connected_exposure_of(customers, loans, accounts).collect()}
     assert got == {(1, 2, 2, 150, 10, 160, 0.8), (3, 1, 0, 0, 40, 40, 0.2)}
+
+
+def test_a_stopped_backfill_shows_no_part_of_a_day_and_goes_on(spark, scratch_dir, monkeypatch):
+    lines, store = feed(spark, EXPORTS), Store(f"{scratch_dir}/store")
+    tables = ["accounts", "customers", "transactions"]
+    exports.backfill_feed_files(spark, lines, store, stop_after=1)
+    assert {r["feed_file"] for r in exports.loaded_files(spark, store).collect()} == {"2026-06-23/a.txt", "2026-06-23/late.txt"}
+    before = [exports.evolving_rows(spark, store, t).count() for t in tables]
+
+    def stop(rows, to, table, load):
+        if table == "customers":
+            raise KeyboardInterrupt
+        sinks.write_load(rows, to, table, load)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(exports, "write_load", stop)
+        with pytest.raises(KeyboardInterrupt):
+            exports.backfill_feed_files(spark, lines, store)
+    assert [exports.evolving_rows(spark, store, t).count() for t in tables] == before
+    exports.backfill_feed_files(spark, lines, store)
+    exports.backfill_feed_files(spark, lines, store)
+    want = Counter((r["feed_file"], r["table_name"]) for r in loads.dynamic_records(lines).collect())
+    assert Counter((r["feed_file"], t) for t in tables for r in exports.evolving_rows(spark, store, t).collect()) == want
+    assert {r["feed_file"]: r["rows_loaded"] for r in exports.loaded_files(spark, store).collect()} == {
+        f: sum(n for (name, _), n in want.items() if name == f) for f in EXPORTS}

@@ -1,13 +1,12 @@
-"""Models meet their quality bars; round trips and restarted backfills lose and repeat nothing."""
+"""Models meet their quality bars; round trips lose and repeat nothing."""
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerloom.plans import models, roundtrip
-from ledgerloom.plans.common import feed_lines, read_table
-from ledgerloom.plans.loads import dynamic_records
-from ledgerloom.sources.sinks import Store
+from ledgerloom.plans.common import read_table
 from tests.conftest import data_root
 
 
@@ -29,16 +28,24 @@ def test_clusters_cover_every_customer(spark):
     assert out.select("segment").distinct().count() == 5
 
 
-def test_anomaly_flags_an_obvious_outlier(spark):
-    # Made-up transactions: steady small amounts and one large one on account 7.
-    base = dt.datetime(2026, 3, 1)
-    rows = [(i, 7, base + dt.timedelta(hours=i), -10.0 - (i % 3)) for i in range(1, 60)]
-    rows.append((999, 7, base, -5000.0))
-    df = spark.createDataFrame(rows, "TransactionID long, AccountID long, TransactionDateTime timestamp, Amount double") \
+def test_anomalies_are_judged_by_the_account_or_by_its_type(spark):
+    # Made-up transactions: accounts 7 and 8 pay about 10 and 1,000 each time, account 9 has only two payments.
+    at = dt.datetime(2026, 3, 1)
+    rows = [(i, 7, at, -10.0 - i % 3) for i in range(1, 60)] + [(999, 7, at, -5000.0)]
+    rows += [(100 + i, 8, at, -1000.0 - i % 7) for i in range(1, 60)]
+    rows += [(300, 9, at, -11.0), (301, 9, at, -900.0), (302, 5, at, -3.0), (303, None, at, -3.0)]
+    t = spark.createDataFrame(rows, "TransactionID long, AccountID long, TransactionDateTime timestamp, Amount double") \
         .withColumn("Amount", F.col("Amount").cast("decimal(18,2)"))
-    scores = {r["TransactionID"]: r for r in models.transaction_anomaly_scores_of(df).collect()}
-    assert scores[999]["flagged"]
-    assert sum(r["flagged"] for r in scores.values()) == 1
+    a = spark.createDataFrame([(7, 1), (7, None), (8, 2), (9, 1), (6, 1)], "AccountID long, AccountTypeID long")
+    scores = {r["TransactionID"]: r for r in models.transaction_anomaly_scores_of(t, a).collect()}
+    assert set(scores) == {r[0] for r in rows} - {303}
+    assert {i for i, r in scores.items() if r["flagged"]} == {999, 301}
+    assert {r["compared_with"] for r in scores.values() if r["AccountID"] == 9} == {"account type"}
+    amounts = np.array([r[3] for r in rows if r[1] == 8])
+    middle = np.median(amounts)
+    want = 0.6745 * abs(-1006.0 - middle) / np.median(abs(amounts - middle))
+    assert abs(scores[106]["anomaly_score"] - want) < 1e-9
+    assert scores[302]["anomaly_score"] == 0.0 and scores[302]["compared_with"] == "account"
 
 
 def test_balance_forecast_follows_a_linear_trend(spark):
@@ -52,6 +59,24 @@ def test_balance_forecast_follows_a_linear_trend(spark):
     assert got == {1: 900.0, 2: 790.0, 3: 670.0}
 
 
+def test_balance_forecast_counts_months_without_transactions_as_zero(spark):
+    # Made-up nets by month of 2026; the fit runs from an account's first month to June.
+    nets = {1: {1: 100.0, 4: -50.0}, 2: {6: 30.0}, 3: {2: 10.0, 3: 20.0, 5: -7.5, 6: 1.0}}
+    rows = [(a, dt.datetime(2026, m, 5), x / 2) for a, months in nets.items() for m, x in months.items() for _ in range(2)]
+    t = spark.createDataFrame(rows, "AccountID long, TransactionDateTime timestamp, Amount double") \
+        .withColumn("Amount", F.col("Amount").cast("decimal(18,2)"))
+    a = spark.createDataFrame([(i, None, 0.0) for i in (1, 2, 3, 4)], "AccountID long, OpenDate timestamp, CurrentBalance double") \
+        .withColumn("CurrentBalance", F.col("CurrentBalance").cast("decimal(18,2)"))
+    got = {(r["AccountID"], r["months_ahead"]): float(r["forecast_balance"]) for r in models.balance_forecast_of(t, a).collect()}
+    for account, months in nets.items():
+        x = np.arange(min(months), 7)
+        y = [months.get(m, 0.0) for m in x]
+        line = np.polyfit(x, y, 1) if len(x) > 1 else [0.0, y[0]]
+        ahead = np.cumsum(np.polyval(line, [7, 8, 9]))
+        assert all(abs(got[account, i + 1] - v) < 0.006 for i, v in enumerate(ahead))
+    assert [got[4, i] for i in (1, 2, 3)] == [0.0, 0.0, 0.0]
+
+
 def test_round_trip_is_lossless(spark):
     d = f"{data_root()}/odd"
     rows = {r["table_name"]: r for r in roundtrip.feed_round_trip(spark, d).collect()}
@@ -70,22 +95,6 @@ def test_round_trip_quotes_awkward_text(spark):
     assert (out["rows_in"], out["rows_out"], out["rows_differing"]) == (2, 2, 0)
 
 
-def test_backfill_restart_loads_each_file_once(spark, scratch_dir):
-    d = f"{data_root()}/sf0.01"
-    lines = feed_lines(spark, d)
-    store = Store(f"{scratch_dir}/store")
-    roundtrip.backfill_feed_files(spark, lines, store, stop_after=3)
-    assert roundtrip.loaded_files(spark, store).count() == 3
-    roundtrip.backfill_feed_files(spark, lines, store)
-    roundtrip.backfill_feed_files(spark, lines, store)
-    got = {r["feed_file"]: r["rows_loaded"] for r in roundtrip.loaded_files(spark, store).collect()}
-    want = {r["feed_file"]: r["count"] for r in dynamic_records(lines).groupBy("feed_file").count().collect()}
-    assert got == want
-    tables = dynamic_records(lines).groupBy("table_name").count().collect()
-    for r in tables:
-        assert spark.read.parquet(store.path(r["table_name"])).count() == r["count"]
-
-
 def test_loan_risk_by_branch_covers_every_labelled_loan(spark):
     d = f"{data_root()}/sf0.01"
     loans = read_table(spark, d, "loans")

@@ -2,8 +2,8 @@
 
 import pytest
 
-from ledgerloom.operators.joins import customer_transaction_details_of
-from ledgerloom.plans import activity, approx, changes, hierarchy, loads, quality, reports
+from ledgerloom.operators.joins import customer_transaction_details_of, join_transactions_accounts
+from ledgerloom.plans import activity, approx, byaccount, changes, hierarchy, loads, quality, reports
 from ledgerloom.plans.common import feed_lines, read_table
 from tests.conftest import data_root
 
@@ -69,3 +69,11 @@ def test_block_table_is_broadcast_only_within_its_measured_size(spark):
     assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
     assert "broadcast" not in not_hinted._jdf.queryExecution().analyzed().toString().lower()
     assert hinted.count() == not_hinted.count() == 2000
+
+
+def test_tables_stored_by_account_join_without_a_shuffle(spark, scratch_dir):
+    t, a = (read_table(spark, f"{data_root()}/sf0.01", n) for n in ("transactions", "accounts"))
+    tables = byaccount.store_by_account(t, a, scratch_dir, "plan_test", buckets=4)
+    assert tables.busy and tables.busy_transactions.count() + tables.transactions.count() == t.count()
+    joined = plan_of(join_transactions_accounts(tables.transactions.hint("merge"), tables.accounts))
+    assert "SortMergeJoin" in joined and "Exchange" not in joined

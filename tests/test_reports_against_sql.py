@@ -2,13 +2,14 @@
 
 import pytest
 
-from ledgerloom.plans import activity, loads, quality, reports, silver
+from ledgerloom.plans import activity, byaccount, loads, quality, reports, silver
 from ledgerloom.plans.common import statement, statement_names
 from tests.compare import assert_same, duck, duck_rows, spark_rows
 from tests.conftest import data_root
 
 JOBS = {
     "customer_transaction_details": silver.customer_transaction_details,
+    "transactions_with_accounts": byaccount.transactions_with_accounts,
     "branch_balances": reports.branch_balances,
     "branch_scorecard": reports.branch_scorecard,
     "monthly_account_activity": reports.monthly_account_activity,
