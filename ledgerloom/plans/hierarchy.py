@@ -29,7 +29,10 @@ def reporting_chains_of(employees: DataFrame) -> DataFrame:
     emp = employees.select("EmployeeID", "ManagerID").where(F.col("EmployeeID").isNotNull())
     n = emp.count()
     known = emp.select(F.col("EmployeeID").alias("_mid")).distinct().withColumn("_exists", F.lit(True))
-    e = emp.join(known, emp["ManagerID"] == known["_mid"], "left")
+    # Heads have no manager to look up; a join would send them all to one task.
+    led = emp.where(F.col("ManagerID").isNotNull())
+    e = led.join(known, led["ManagerID"] == known["_mid"], "left").unionByName(
+        emp.where(F.col("ManagerID").isNull()), allowMissingColumns=True)
     done = F.col("ManagerID").isNull() | F.col("_exists").isNull()
     state = stable(e.select(
         "EmployeeID",
@@ -46,18 +49,17 @@ def reporting_chains_of(employees: DataFrame) -> DataFrame:
         target = state.select(F.col("EmployeeID").alias("_t"), F.col("ptr").alias("_ptr"),
                               F.col("dist").alias("_dist"), F.col("status").alias("_status"),
                               F.col("top").alias("_top"), F.col("depth").alias("_depth"))
-        j = state.join(target, state["ptr"] == target["_t"], "left")
-        walking = F.col("status").isNull()
-        lands = walking & F.col("_status").isNotNull()
+        walking = state.where(F.col("status").isNull())
+        lands = F.col("_status").isNotNull()
         previous = state
-        state = stable(j.select(
+        state = stable(walking.join(target, walking["ptr"] == target["_t"], "left").select(
             "EmployeeID",
-            F.when(walking & ~lands, F.col("_ptr")).alias("ptr"),
-            F.when(walking & ~lands, F.col("dist") + F.col("_dist")).otherwise(F.col("dist")).alias("dist"),
-            F.when(lands, F.col("_status")).otherwise(F.col("status")).alias("status"),
-            F.when(lands, F.col("_top")).otherwise(F.col("top")).alias("top"),
-            F.when(lands, F.col("dist") + F.col("_depth")).otherwise(F.col("depth")).alias("depth"),
-        ))
+            F.when(~lands, F.col("_ptr")).alias("ptr"),
+            F.when(lands, F.col("dist")).otherwise(F.col("dist") + F.col("_dist")).alias("dist"),
+            F.col("_status").alias("status"),
+            F.col("_top").alias("top"),
+            F.when(lands, F.col("dist") + F.col("_depth")).alias("depth"),
+        ).unionByName(state.where(F.col("status").isNotNull())))
         previous.unpersist()
     cycle = F.col("status").isNull()
     return state.select(
