@@ -98,6 +98,11 @@ def replace_folder(spark: SparkSession, store: Store, table: str, part: str, sta
     _move_into_place(spark, store, f"{table}/{part}", staged)
 
 
+def replace_table(spark: SparkSession, store: Store, table: str, staged: str) -> None:
+    """Replace all folders of a table by a complete staged version in one step."""
+    _move_into_place(spark, store, table, staged)
+
+
 def _move_into_place(spark: SparkSession, store: Store, table: str, staged: str) -> None:
     """Make a complete staged version the table's next one, then put it in place.
 

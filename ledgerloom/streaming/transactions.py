@@ -9,14 +9,12 @@ query.  Hourly windows per channel grow with the time span, not the volume.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.functions.money import SUM_TYPE
-from ledgerloom.sources.sinks import Store, _fs, replace_folder, scan_table, sink_overwrite, table_exists
+from ledgerloom.sources.sinks import Store, _fs, replace_folder, replace_table, scan_table, sink_overwrite, table_exists
 
 DEFAULT_BUCKETS = 64
 
@@ -33,6 +31,22 @@ def _run(writer, checkpoint: str) -> None:
     writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
+def _run_with_state(spark: SparkSession, writer, checkpoint: str) -> None:
+    """Run an aggregation whose state has at most one part per core.
+
+    Every micro-batch restores and saves each part, even one without new rows, so many small parts cost far more than
+    their rows.  A checkpoint keeps the number of parts it began with.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(usual), spark.sparkContext.defaultParallelism)))
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(setting, usual)
+    query.awaitTermination()
+
+
 def _null_safe_key_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     cond = None
     for k in keys:
@@ -56,29 +70,40 @@ def merge_small_table(batch: DataFrame, store: Store, table: str, keys: list[str
 def upsert_by_key(batch: DataFrame, store: Store, table: str, key: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Upsert rows into a table hash-partitioned by ``key`` into ``buckets`` folders.
 
-    Only the buckets the batch touches are rewritten: each is rebuilt from
-    its stored rows and the batch, staged, then moved into place.
+    Only the buckets the batch touches are rewritten: each is rebuilt as one file from
+    its stored rows and the batch, staged, then moved into place.  A batch that touches every stored
+    bucket replaces the table in one step.
     """
     spark = batch.sparkSession
     keyed = batch.withColumn("bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-    touched = [r["bucket"] for r in keyed.select("bucket").distinct().collect()]
+    touched = {r["bucket"] for r in keyed.select("bucket").distinct().collect()}
     if not touched:
         return
-    table_exists(spark, store, table)  # finishes replacements that an earlier run has begun
-    root = store.path(table)
-    stored = [f"{root}/bucket={b}" for b in touched if _fs(spark, f"{root}/bucket={b}")[0].exists(
-        _fs(spark, f"{root}/bucket={b}")[1])]
-    current = spark.read.parquet(*stored) if stored else None
-    rows = keyed.drop("bucket")
-    if current is not None:
-        rows = current.join(rows.select(key), key, "left_anti").unionByName(rows)
-    staged = f"{store.root.rstrip('/')}/_staging/{table}-{uuid.uuid4().hex}"
-    rows.withColumn("bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")) \
+    stored = _stored_buckets(spark, store, table)
+    rows = keyed.withColumn("_new", F.lit(1))
+    if stored & touched:
+        current = spark.read.schema(keyed.schema).parquet(store.path(table)).where(F.col("bucket").isin(list(touched)))
+        rows = rows.unionByName(current.withColumn("_new", F.lit(0)))
+    newest = F.max("_new").over(Window.partitionBy("bucket", key))
+    staged = store.staging(table)
+    rows.repartition("bucket").withColumn("_newest", newest) \
+        .where((F.col("_new") == F.col("_newest")) | F.col(key).isNull()).drop("_new", "_newest") \
         .write.partitionBy("bucket").parquet(staged)
-    for b in touched:
+    if stored <= touched:
+        replace_table(spark, store, table, staged)
+        return
+    for b in sorted(touched):
         replace_folder(spark, store, table, f"bucket={b}", f"{staged}/bucket={b}")
 
 
+def _stored_buckets(spark: SparkSession, store: Store, table: str) -> set[int]:
+    if not table_exists(spark, store, table):  # this also finishes replacements that an earlier run has begun
+        return set()
+    fs, root = _fs(spark, store.path(table))
+    names = [s.getPath().getName() for s in fs.listStatus(root)]
+    return {int(n.removeprefix("bucket=")) for n in names if n.startswith("bucket=")}
+
+
 def channel_windows(events: DataFrame) -> DataFrame:
     """Hourly tumbling-window counts and values per channel by event time."""
     e = events.where(F.col("TransactionDateTime").isNotNull())
@@ -93,7 +118,7 @@ def run_channel_windows(spark: SparkSession, source: str, schema: StructType, st
         merge_small_table(out, store, table, ["window_start", "Channel"])
 
     agg = channel_windows(transaction_stream(spark, source, schema, files_per_batch))
-    _run(agg.writeStream.outputMode("update").foreachBatch(batch), checkpoint)
+    _run_with_state(spark, agg.writeStream.outputMode("update").foreachBatch(batch), checkpoint)
 
 
 def account_totals(events: DataFrame) -> DataFrame:
@@ -115,7 +140,7 @@ def run_account_totals(spark: SparkSession, source: str, schema: StructType, sto
             df.unpersist()
 
     agg = account_totals(transaction_stream(spark, source, schema, files_per_batch))
-    _run(agg.writeStream.outputMode("update").foreachBatch(batch), checkpoint)
+    _run_with_state(spark, agg.writeStream.outputMode("update").foreachBatch(batch), checkpoint)
 
 
 def large_transaction_alerts(events: DataFrame, accounts: DataFrame, threshold: str = "10000.00") -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import hmac
+import os
 from collections import Counter
 from hashlib import sha256
 
@@ -13,7 +14,7 @@ from ledgerloom.plans import changes, daily, exports, extracts, loads
 from ledgerloom.registry import bank_registry
 from ledgerloom.sources import sinks
 from ledgerloom.sources.sinks import CatalogStore, Store, scan_table, sink_overwrite, table_exists
-from ledgerloom.streaming.transactions import upsert_by_key
+from ledgerloom.streaming.transactions import run_account_totals, upsert_by_key
 
 ACCOUNTS = "AccountID|CustomerID|CurrentBalance|Status"
 CUSTOMERS = "CustomerID|FirstName"
@@ -218,3 +219,30 @@ def test_a_stopped_backfill_shows_no_part_of_a_day_and_goes_on(spark, scratch_di
     assert Counter((r["feed_file"], t) for t in tables for r in exports.evolving_rows(spark, store, t).collect()) == want
     assert {r["feed_file"]: r["rows_loaded"] for r in exports.loaded_files(spark, store).collect()} == {
         f: sum(n for (name, _), n in want.items() if name == f) for f in EXPORTS}
+
+
+def test_upsert_writes_one_file_for_each_bucket(spark, scratch_dir):
+    store = sinks.Store(scratch_dir)
+    totals = spark.range(200).select(F.col("id").alias("AccountID"), F.lit(1).alias("total")).repartition(6).persist()
+    upsert_by_key(totals, store, "totals", "AccountID", buckets=4)
+    upsert_by_key(totals.where("AccountID < 150").withColumn("total", F.lit(2)), store, "totals", "AccountID", buckets=4)
+    files = sinks.scan_table(spark, store, "totals").inputFiles()
+    assert len(files) == 4
+    got = {r["AccountID"]: r["total"] for r in sinks.scan_table(spark, store, "totals").collect()}
+    assert got == {i: 2 if i < 150 else 1 for i in range(200)}
+
+
+def test_running_totals_keep_one_part_of_state_per_core(spark, scratch_dir):
+    rows = spark.range(20).select(F.col("id").alias("AccountID"), F.lit(1).cast("decimal(18,2)").alias("Amount"),
+                                  F.timestamp_seconds(F.col("id")).alias("TransactionDateTime"))
+    rows.coalesce(1).write.parquet(f"{scratch_dir}/in")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        run_account_totals(spark, f"{scratch_dir}/in", rows.schema, sinks.Store(f"{scratch_dir}/store"), f"{scratch_dir}/checkpoint")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    parts = [p for p in os.listdir(f"{scratch_dir}/checkpoint/state/0") if p.isdigit()]
+    assert len(parts) == spark.sparkContext.defaultParallelism
+    assert sinks.scan_table(spark, sinks.Store(f"{scratch_dir}/store"), "account_totals").count() == 20
