@@ -383,25 +383,28 @@ def merged_table_sections(spark: SparkSession, data_dir: str, table: str = "tran
 
 def load_dynamic_feed(spark: SparkSession, lines: DataFrame, store: Store,
                       block_lines: int = DEFAULT_BLOCK_LINES, load_id: str | None = None,
-                      detect_types: bool = True) -> dict[str, int]:
+                      detect_types: bool = True,
+                      sections: tuple[DataFrame, int] | None = None) -> dict[str, int]:
     """Bind every section by its own column line, detect types and append each table.
 
     Returns rows appended per table.  With ``load_id`` each table's rows land
     in their own load folder, so a stopped load leaves nothing behind.  With
     ``detect_types=False`` every column is appended as the bound text, which
     suits loads that see one file at a time and cannot know later values.
-    Columns whose names differ only in case are one column.
+    Columns whose names differ only in case are one column.  ``sections`` are those of ``lines`` in any case, if the
+    caller has them.
     """
-    sections = dynamic_sections(lines, block_lines, any_case=True)
+    sections = sections or dynamic_sections(lines, block_lines, any_case=True)
     records = dynamic_records(lines, block_lines, sections=sections).select("table_name", "feed_file", "line_no",
                                                                             "record")
     staged_path = _stage(records, store, "table_name")
     staged = spark.read.schema(records.schema).parquet(staged_path)
-    types = {(r["table_name"], r["column_name"]): r["detected_type"] if detect_types else "string"
-             for r in infer_column_types(staged).collect()}
+    present = {r["table_name"] for r in staged.select("table_name").distinct().collect()}
+    types = {(r["table_name"], r["column_name"]): r["detected_type"]
+             for r in infer_column_types(staged).collect()} if detect_types else {}
     columns = ordered_columns(table_columns(sections[0]))
     tables = {}
-    for table in sorted({t for t, _ in types}):
+    for table in sorted(present):
         rec = staged.where(F.col("table_name") == table)
         tables[table] = rec.select(*[cast_detected(F.col("record").getItem(key), types.get((table, key), "string")).alias(name)
                                      for key, name in names_by_key(columns[table]).items()])

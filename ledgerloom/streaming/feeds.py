@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.time import parse_timestamp, utc_date
+from ledgerloom.operators.lineage import stored
 from ledgerloom.plans.changes import field
-from ledgerloom.plans.loads import dynamic_records, load_dynamic_feed
+from ledgerloom.plans.loads import dynamic_records, dynamic_sections, load_dynamic_feed
 from ledgerloom.sources.feed import feed_date, number_lines
 from ledgerloom.sources.sinks import Store, scan_table, sink_append
 
@@ -36,15 +37,24 @@ def _run(stream_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def batch_lines(spark: SparkSession, df: DataFrame, name_from: str) -> DataFrame:
+    """The numbered lines of a micro-batch, stored once and read by the caller's session.
+
+    Later steps read the lines several times, and a stream's own session doesn't fit their shuffles to the size of the data.
+    """
+    return stored(number_lines(df, name_from), reader=spark)
+
+
 def ingest_feed_files(spark: SparkSession, source: str, name_from: str, store: Store, checkpoint: str,
                       files_per_batch: int | None = None) -> None:
     """Append every newly landed export file to its tables, then stop when caught up."""
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        lines = number_lines(df, name_from)
+        lines = batch_lines(spark, df, name_from)
         load = f"batch-{batch_id:08d}"
-        load_dynamic_feed(spark, lines, store, load_id=load, detect_types=False)
-        counts = dynamic_records(lines).groupBy("table_name", "feed_file").agg(F.count("*").alias("rows"))
+        sections = dynamic_sections(lines, any_case=True)
+        load_dynamic_feed(spark, lines, store, load_id=load, detect_types=False, sections=sections)
+        counts = dynamic_records(lines, sections=sections).groupBy("table_name", "feed_file").agg(F.count("*").alias("rows"))
         sink_append(counts, store, INGEST_LOG, partition=load)
 
     _run(feed_file_stream(spark, source, files_per_batch).writeStream.foreachBatch(batch), checkpoint)

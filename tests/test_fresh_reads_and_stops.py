@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.plans import changes, loads
 from ledgerloom.plans.approx import transaction_audit_sample_of
-from ledgerloom.plans.roundtrip import _load_key, utc_text
+from ledgerloom.plans.roundtrip import utc_text
 from ledgerloom.sources import sinks
+from ledgerloom.sources.commits import load_name
 
 LINES = "feed_file string, line_no bigint, line string"
 
@@ -87,7 +88,7 @@ def test_audit_sample_does_not_depend_on_file_splits(spark, scratch_dir):
 
 
 def test_load_keys_differ_and_times_are_utc(spark):
-    assert _load_key("a/2026.txt") != _load_key("a_2026.txt")
+    assert load_name([], ["a/2026.txt"]) != load_name([], ["a_2026.txt"])
     zone = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")
@@ -95,3 +96,14 @@ def test_load_keys_differ_and_times_are_utc(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == "2026-03-08 07:00:00.000001"
+
+
+def test_load_of_plain_text_detects_no_types(spark, scratch_dir, monkeypatch):
+    def detect(*args):
+        raise AssertionError("types were detected")
+
+    monkeypatch.setattr(loads, "infer_column_types", detect)
+    lines = spark.createDataFrame(export("2026-01-01", ["1|Active", "2|"]), LINES)
+    store = sinks.Store(scratch_dir)
+    assert loads.load_dynamic_feed(spark, lines, store, load_id="a", detect_types=False) == {"accounts": 2}
+    assert sorted(tuple(r)[:2] for r in sinks.scan_table(spark, store, "accounts").collect()) == [("1", "Active"), ("2", "")]
