@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.functions.casts import blank_to_null
+from ledgerloom.operators.lineage import stored
 from ledgerloom.plans.common import read_table
 from ledgerloom.plans.loads import typed_kept_rows, typed_table
 from ledgerloom.registry import TableSpec, bank_registry
@@ -82,17 +83,27 @@ def round_trip_report(spark: SparkSession, tables: dict[str, DataFrame]) -> Data
     """Rows in, rows loaded back and input rows without an equal loaded row, per table."""
     registry = bank_registry()
     specs = [(registry[name], df.select(*registry[name].columns)) for name, df in tables.items()]
-    lines = render_feed(specs, "round_trip.txt")
-    kept = typed_kept_rows(lines, {s.section: s for s, _ in specs})
+    lines = stored(render_feed(specs, "round_trip.txt"))
+    kept = stored(typed_kept_rows(lines, {s.section: s for s, _ in specs}), by="section")
     reports = []
     for spec, df in specs:
-        loaded = typed_table(kept, spec)
-        source = _comparable(df, spec)
-        differing = source.exceptAll(loaded).count()
-        reports.append((spec.section.lower(), df.count(), loaded.count(), differing))
+        counts = compare_rows(_comparable(df, spec), typed_table(kept, spec))
+        reports.append((spec.section.lower(), *counts))
     return spark.createDataFrame(reports, "table_name string, rows_in long, rows_out long, rows_differing long")
 
 
+def compare_rows(source: DataFrame, loaded: DataFrame) -> tuple[int, int, int]:
+    """Rows of ``source``, rows of ``loaded``, and rows of ``source`` without an equal one in ``loaded``, in one pass.
+
+    Equal rows are counted on both sides, so repeated rows must come back as often as they went in.
+    """
+    sides = source.select("*", F.lit(1).alias("_in"), F.lit(0).alias("_out")).unionByName(
+        loaded.select("*", F.lit(0).alias("_in"), F.lit(1).alias("_out")))
+    equal = sides.groupBy(*source.columns).agg(F.sum("_in").alias("_in"), F.sum("_out").alias("_out"))
+    total = equal.agg(F.sum("_in"), F.sum("_out"), F.sum(F.greatest(F.col("_in") - F.col("_out"), F.lit(0)))).first()
+    return tuple(int(n or 0) for n in total)
+
+
 def feed_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts, customers and transactions rendered as an export and loaded back unchanged."""
     return round_trip_report(spark, {name: read_table(spark, data_dir, stored) for name, stored in

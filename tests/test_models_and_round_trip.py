@@ -95,6 +95,13 @@ def test_round_trip_quotes_awkward_text(spark):
     assert (out["rows_in"], out["rows_out"], out["rows_differing"]) == (2, 2, 0)
 
 
+def test_compared_rows_count_copies_and_nulls(spark):
+    source = spark.createDataFrame([(1, None), (1, None), (2, "a"), (3, "b")], "k long, v string")
+    loaded = spark.createDataFrame([(1, None), (2, "a"), (2, "a"), (3, "c"), (4, None)], "k long, v string")
+    assert roundtrip.compare_rows(source, loaded) == (4, 5, 2)
+    assert roundtrip.compare_rows(source.limit(0), loaded.limit(0)) == (0, 0, 0)
+
+
 def test_loan_risk_by_branch_covers_every_labelled_loan(spark):
     d = f"{data_root()}/sf0.01"
     loans = read_table(spark, d, "loans")
