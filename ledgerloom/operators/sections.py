@@ -69,6 +69,11 @@ def normalize_lines(lines: DataFrame, dialect: str) -> DataFrame:
     return stripped.where(F.col("line") != "")
 
 
+def _blank_line(dialect: str) -> Column:
+    """Whether a normalised line is blank; in the dynamic dialect those are gone."""
+    return is_blank(F.col("line")) if dialect == "typed" else F.lit(False)
+
+
 def mark_lines(norm: DataFrame, dialect: str) -> DataFrame:
     """Add ``is_hdr``, ``is_ftr`` and the opened ``table_name`` to normalised lines."""
     _check_dialect(dialect)
@@ -179,7 +184,7 @@ def feed_section_table(lines: DataFrame, dialect: str,
         bounds.select("feed_file", "hdr_line", "end_line"),
         "hdr_line", "end_line", block_lines, broadcast_limit, n_blocks,
     )
-    blank = is_blank(F.col("line"))
+    blank = _blank_line(dialect)
     ftr = F.col("is_ftr")
     if dialect == "typed":
         candidate = ~ftr
@@ -240,7 +245,7 @@ def section_data_lines(lines: DataFrame, sections: DataFrame, dialect: str,
     """
     norm = normalize_lines(lines, dialect)
     marked = mark_lines(norm, dialect)
-    candidates = marked.where(~F.col("is_hdr") & ~F.col("is_ftr") & ~is_blank(F.col("line")))
+    candidates = marked.where(~F.col("is_hdr") & ~F.col("is_ftr") & ~_blank_line(dialect))
     ranges = sections.where(F.col("column_line").isNotNull())
     extra = [c for c in ranges.columns if c not in ("feed_file",)]
     joined = attach_ranges(

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,7 +13,7 @@ from pyspark.sql import types as T
 from ledgerloom.operators.joins import customer_transaction_details_of
 from ledgerloom.operators.lineage import stored
 from ledgerloom.plans.common import feed_lines, job_store, read_table
-from ledgerloom.plans.loads import dynamic_records, dynamic_sections, load_typed_feed, names_by_key, ordered_columns, table_columns
+from ledgerloom.plans.loads import dynamic_records, dynamic_sections, load_typed_feed, names_by_key, table_columns
 from ledgerloom.plans.roundtrip import utc_text
 from ledgerloom.plans.silver import SILVER_TABLE
 from ledgerloom.registry import bank_registry
@@ -21,6 +23,9 @@ from ledgerloom.sources.sinks import CatalogStore, Store, scan_table, sink_overw
 
 # The log of appended files: a row per file with its rows, and a row per table with the columns it gained.
 APPENDED = "feed_file string, rows_loaded bigint, table_name string, columns array<string>"
+LOG_FIELDS = pa.schema({"feed_file": pa.string(), "rows_loaded": pa.int64(), "table_name": pa.string(), "columns": pa.list_(pa.string())})
+# Tables that are written at the same time.
+TABLES_AT_ONCE = 8
 
 
 def stored_columns(spark: SparkSession, store: Store) -> dict[str, list[str]]:
@@ -32,25 +37,66 @@ def stored_columns(spark: SparkSession, store: Store) -> dict[str, list[str]]:
 
 
 def append_export_files(spark: SparkSession, lines: DataFrame, files: list[str], store: Store) -> None:
-    """Append the rows of every section of some export files to the table named after it.
+    """Append the rows of every section of some export files, as one load, to the table named after it.
 
     A column belongs to the stored column of the same name, whatever the case of its letters, and is added to the table if there is
     none.  All tables of the files, their new columns and the files' places in the log count in one step.
     """
-    chosen = lines.where(F.col("feed_file").isin(files))
+    append_in_turn(spark, lines, [files], store)
+
+
+def append_in_turn(spark: SparkSession, lines: DataFrame, loads: list[list[str]], store: Store) -> None:
+    """Append several loads of export files one after another, each as :func:`append_export_files` does.
+
+    The lines of all loads are put in order and bound to their sections in one go, and kept by load and table.  A load then reads its own rows
+    only, so that its cost depends neither on the number of loads nor on the size of the others.  Tables of the next loads may
+    be written while one is finished; the loads count in their order all the same.
+    """
+    if not loads:
+        return
+    turns = F.broadcast(spark.createDataFrame([(f, i) for i, files in enumerate(loads) for f in files], "feed_file string, turn int"))
+    chosen = stored(lines.join(turns, "feed_file", "left_semi").repartitionByRange("feed_file", "line_no"))
     sections = dynamic_sections(chosen, any_case=True)
-    records = stored(dynamic_records(chosen, sections=sections))
+    records = stored(dynamic_records(chosen, sections=sections).join(turns, "feed_file"), by=["turn", "table_name"])
+    sizes = records.groupBy("turn", "table_name", "feed_file").count().collect()
+    rows: dict[int, dict[str, int]] = {}
+    tables: dict[int, set[str]] = {}
+    for r in sizes:
+        of_file = rows.setdefault(r["turn"], {})
+        of_file[r["feed_file"]] = of_file.get(r["feed_file"], 0) + r["count"]
+        tables.setdefault(r["turn"], set()).add(r["table_name"])
+    named: dict[int, dict[str, list[str]]] = {}
+    for r in table_columns(sections[0].join(turns, "feed_file"), order=["turn", "feed_file", "hdr_line"]).orderBy("_at").collect():
+        named.setdefault(r["_at"]["turn"], {}).setdefault(r["table_name"], []).append(r["column_name"])
+
     known = stored_columns(spark, store)
-    load = load_name(committed_loads(spark, store), files)
-    sizes = records.groupBy("feed_file", "table_name").count().collect()
-    log = [(f, sum(r["count"] for r in sizes if r["feed_file"] == f), None, None) for f in files]
-    for table, names in sorted(ordered_columns(table_columns(sections[0])).items()):
-        by_key = names_by_key(known.get(table, []) + names)
-        values = [F.col("record").getItem(key).alias(name) for key, name in by_key.items()]
-        log.append((None, None, table, list(by_key.values())[len(known.get(table, [])):]))
-        if any(r["table_name"] == table for r in sizes):
-            write_load(records.where(F.col("table_name") == table).select("feed_file", "line_no", *values), store, table, load)
-    commit_load(store, load, spark.createDataFrame(log, APPENDED))
+    done = committed_loads(spark, store)
+    pool = ThreadPoolExecutor(TABLES_AT_ONCE)
+    started = []
+    for turn, files in enumerate(loads):
+        log = [{"feed_file": f, "rows_loaded": rows.get(turn, {}).get(f, 0)} for f in files]
+        for table, names in sorted(named.get(turn, {}).items()):
+            had = known.get(table, [])
+            known[table] = list(names_by_key(had + names).values())
+            log.append({"table_name": table, "columns": known[table][len(had):]})
+        load = load_name(done, files)
+        done.append(load)
+        started.append((load, log, [pool.submit(_append_rows, records, turn, table, known[table], store, load)
+                                    for table in sorted(tables.get(turn, ()))]))
+    try:
+        for load, log, writes in started:
+            for write in writes:
+                write.result()
+            commit_load(store, load, spark.createDataFrame(pa.Table.from_pylist(log, LOG_FIELDS)))
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def _append_rows(records: DataFrame, turn: int, table: str, names: list[str], store: Store, load: str) -> None:
+    """Write the rows that one load brings to one table, with every column the table has by then."""
+    own = records.where((F.col("turn") == turn) & (F.col("table_name") == table))
+    values = [F.col("record").getItem(name.lower()).alias(name) for name in names]
+    write_load(own.select("feed_file", "line_no", *values), store, table, load)
 
 
 def evolving_rows(spark: SparkSession, store: Store, table: str) -> DataFrame:
@@ -64,8 +110,7 @@ def evolving_table_append(spark: SparkSession, data_dir: str, table_name: str =
     """One table (default cards) after all files of the full export were appended one by one."""
     store = Store(job_store(spark, data_dir).root + "/evolving")
     lines = read_table(spark, data_dir, "full_export_lines").select("feed_file", "line_no", "line")
-    for feed_file in new_files(spark, store, lines):
-        append_export_files(spark, lines, [feed_file], store)
+    append_in_turn(spark, lines, [[feed_file] for feed_file in new_files(spark, store, lines)], store)
     return evolving_rows(spark, store, table_name)
 
 
@@ -82,8 +127,7 @@ def backfill_feed_files(spark: SparkSession, lines: DataFrame, store: Store, sto
     pending = spark.createDataFrame([(f,) for f in new_files(spark, store, lines)], "feed_file string")
     dates = pending.groupBy(feed_date(F.col("feed_file")).alias("day")).agg(
         F.sort_array(F.collect_list("feed_file")).alias("files")).orderBy("day").collect()
-    for r in dates[:stop_after]:
-        append_export_files(spark, lines, r["files"], store)
+    append_in_turn(spark, lines, [r["files"] for r in dates[:stop_after]], store)
 
 
 def loaded_files(spark: SparkSession, store: Store) -> DataFrame:

@@ -9,6 +9,7 @@ types ever reach the driver.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -342,13 +343,13 @@ def detected_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_column_types(dynamic_records(feed_lines(spark, data_dir)))
 
 
-def table_columns(sections: DataFrame, table: str | None = None) -> DataFrame:
-    """Column names of each dynamic table in order of first appearance (file, then position)."""
+def table_columns(sections: DataFrame, table: str | None = None, order: Sequence[str] = ("feed_file", "hdr_line")) -> DataFrame:
+    """Column names of each dynamic table and where they first appear: by ``order`` (file, then line), then position."""
     s = sections.where(F.col("columns").isNotNull())
     if table is not None:
         s = s.where(F.col("table_name") == table)
-    cols = s.select("table_name", "feed_file", "hdr_line", F.posexplode("columns").alias("pos", "column_name"))
-    return cols.groupBy("table_name", "column_name").agg(F.min(F.struct("feed_file", "hdr_line", "pos")).alias("_at"))
+    cols = s.select("table_name", *order, F.posexplode("columns").alias("pos", "column_name"))
+    return cols.groupBy("table_name", "column_name").agg(F.min(F.struct(*order, "pos")).alias("_at"))
 
 
 def ordered_columns(columns: DataFrame) -> dict[str, list[str]]:

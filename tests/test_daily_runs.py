@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import customer_transaction_details_of
 from ledgerloom.plans import changes, daily, exports, extracts, loads
+from ledgerloom.plans.common import job_store
 from ledgerloom.registry import bank_registry
 from ledgerloom.sources import sinks
+from ledgerloom.sources.commits import committed_loads
 from ledgerloom.sources.sinks import CatalogStore, Store, scan_table, sink_overwrite, table_exists
 from ledgerloom.streaming.transactions import run_account_totals, upsert_by_key
 
@@ -144,6 +146,18 @@ def test_tables_grow_columns_in_any_order_of_files(spark, scratch_dir, order):
     assert exports.evolving_rows(spark, store, "notes").count() == 1
 
 
+def test_files_appended_in_turn_are_split_once(spark, scratch_dir, monkeypatch):
+    splits = []
+    monkeypatch.setattr(exports, "dynamic_sections", lambda *a, **k: splits.append(a) or loads.dynamic_sections(*a, **k))
+    feed(spark, GROWING, GROWING).write.parquet(f"{scratch_dir}/full_export_lines.parquet")
+    rows = exports.evolving_table_append(spark, scratch_dir)
+    assert len(splits) == 1 and rows.columns == ["feed_file", "line_no", "Id", "Kind", "Limit", "Wallet"]
+    assert set(rows_of(rows)) == {
+        ("1.txt", 3, "1", "a", None, None), ("1.txt", 4, "2", None, None, None), ("2.txt", 3, "3", "c", "9", None),
+        ("3.txt", 3, "4", None, None, "true"), ("3.txt", 4, "5", None, None, "")}
+    assert len(committed_loads(spark, Store(job_store(spark, scratch_dir).root + "/evolving"))) == 3
+
+
 def test_dynamic_load_takes_names_that_differ_in_case(spark, scratch_dir):
     store = Store(scratch_dir)
     assert loads.load_dynamic_feed(spark, feed(spark, GROWING, GROWING), store)["cards"] == 5
