@@ -103,7 +103,7 @@ def ingest_with_late_split(spark: SparkSession, source: str, name_from: str, sto
 
     def batch(df: DataFrame, batch_id: int) -> None:
         load = f"batch-{batch_id:08d}"
-        typed = typed_transaction_lines(number_lines(df, name_from))
+        typed = stored(typed_transaction_lines(batch_lines(spark, df, name_from)))
         on_time, late = split_late_transactions(typed)
         sink_append(on_time, store, "transactions", partition=load)
         sink_append(late.select("feed_file", "line_no", "TransactionID", "TransactionDateTime", "feed_date",

@@ -5,6 +5,7 @@ import hmac
 import os
 from collections import Counter
 from hashlib import sha256
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from ledgerloom.registry import bank_registry
 from ledgerloom.sources import sinks
 from ledgerloom.sources.commits import committed_loads
 from ledgerloom.sources.sinks import CatalogStore, Store, scan_table, sink_overwrite, table_exists
+from ledgerloom.streaming import feeds
 from ledgerloom.streaming.transactions import run_account_totals, upsert_by_key
 
 ACCOUNTS = "AccountID|CustomerID|CurrentBalance|Status"
@@ -158,6 +160,20 @@ def test_files_appended_in_turn_are_split_once(spark, scratch_dir, monkeypatch):
     assert len(committed_loads(spark, Store(job_store(spark, scratch_dir).root + "/evolving"))) == 3
 
 
+def test_late_lines_are_split_from_stored_rows(spark, scratch_dir, monkeypatch):
+    folder = Path(scratch_dir, "in/2026-06-23")
+    folder.mkdir(parents=True)
+    # Made-up transactions: one of the same day and one of nine days before.
+    (folder / "a.txt").write_text("HDR|TRANSACTIONS\nTransactionID|TransactionDateTime\n1|2026-06-23 08:00:00\n2|2026-06-14 08:00:00\n")
+    read, split = [], feeds.split_late_transactions
+    monkeypatch.setattr(feeds, "split_late_transactions", lambda typed: read.extend(typed.inputFiles()) or split(typed))
+    store = Store(f"{scratch_dir}/store")
+    feeds.ingest_with_late_split(spark, f"{scratch_dir}/in/*/*", f"{scratch_dir}/in", store, f"{scratch_dir}/checkpoint")
+    assert read and all(name.endswith(".parquet") for name in read)
+    assert [(r.TransactionID, r.days_late) for r in scan_table(spark, store, "late_transactions").collect()] == [(2, 9)]
+    assert [r.TransactionID for r in scan_table(spark, store, "transactions").collect()] == [1]
+
+
 def test_dynamic_load_takes_names_that_differ_in_case(spark, scratch_dir):
     store = Store(scratch_dir)
     assert loads.load_dynamic_feed(spark, feed(spark, GROWING, GROWING), store)["cards"] == 5
